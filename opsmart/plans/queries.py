@@ -8,6 +8,8 @@ read-only form of what the refresh jobs in ``opsmart.plans.refresh`` store.
 
 from __future__ import annotations
 
+import functools
+
 from pyspark.sql import DataFrame, SparkSession
 
 from opsmart.config import DEFAULT_AS_OF
@@ -16,7 +18,23 @@ from opsmart.operators import conform_network as CN
 from opsmart.operators import kpis as K
 from opsmart.operators import marts_endpoint as ME
 from opsmart.operators import marts_network as MN
+from opsmart.operators import workforce as W
+from opsmart.plans import refresh as RF
+from opsmart.session import apply_settings, scratch_root
+from opsmart.sources.tables import TableStore
 from opsmart.sources.feeds import ingest, parse_dns_log, read_parquet_feed
+from opsmart.sources.schemas import employee_schema, request_schema
+
+
+def query(fn):
+    """Mark an entry point: it runs with the session settings the operators assume (UTC and so on)."""
+
+    @functools.wraps(fn)
+    def run(spark: SparkSession, data_dir: str, *args, **kwargs) -> DataFrame:
+        apply_settings(spark)
+        return fn(spark, data_dir, *args, **kwargs)
+
+    return run
 
 
 def feed(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -25,126 +43,156 @@ def feed(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 # Bronze ----------------------------------------------------------------------
 
+@query
 def ingest_app_sessions(spark, data_dir):
     return ingest(feed(spark, data_dir, "app_sessions"))
 
 
+@query
 def ingest_segment_samples(spark, data_dir):
     return ingest(feed(spark, data_dir, "segment_samples"))
 
 
+@query
 def ingest_endpoint_reports(spark, data_dir):
     return ingest(feed(spark, data_dir, "endpoint_reports"))
 
 
+@query
 def ingest_tickets(spark, data_dir):
     return ingest(feed(spark, data_dir, "tickets"))
 
 
+@query
 def ingest_alarms(spark, data_dir):
     return ingest(feed(spark, data_dir, "alarms"))
 
 
+@query
 def ingest_device_polls(spark, data_dir):
     return ingest(feed(spark, data_dir, "device_polls"))
 
 
+@query
 def ingest_app_transactions(spark, data_dir):
     return ingest(feed(spark, data_dir, "app_transactions"))
 
 
+@query
 def ingest_throughput_samples(spark, data_dir):
     return ingest(feed(spark, data_dir, "throughput_samples"))
 
 
+@query
 def ingest_inventory_records(spark, data_dir):
     return ingest(feed(spark, data_dir, "inventory_records"))
 
 
+@query
 def parse_dns_log_lines(spark, data_dir):
     return parse_dns_log(feed(spark, data_dir, "dns_log_lines"))
 
 
 # Silver ----------------------------------------------------------------------
 
+@query
 def conform_app_sessions(spark, data_dir):
     return CE.conform_app_sessions(feed(spark, data_dir, "app_sessions"))
 
 
+@query
 def conform_segment_samples(spark, data_dir):
     return CE.conform_segment_samples(feed(spark, data_dir, "segment_samples"))
 
 
+@query
 def conform_endpoints(spark, data_dir, as_of=DEFAULT_AS_OF):
     return CE.conform_endpoints(feed(spark, data_dir, "endpoint_reports"), as_of)
 
 
+@query
 def conform_dns_queries(spark, data_dir):
     return CE.conform_dns_queries(parse_dns_log_lines(spark, data_dir))
 
 
+@query
 def conform_tickets(spark, data_dir):
     return CE.conform_tickets(feed(spark, data_dir, "tickets"))
 
 
+@query
 def conform_alarms(spark, data_dir):
     return CN.conform_alarms(feed(spark, data_dir, "alarms"))
 
 
+@query
 def conform_device_polls(spark, data_dir):
     return CN.conform_device_polls(feed(spark, data_dir, "device_polls"))
 
 
+@query
 def conform_app_transactions(spark, data_dir):
     return CN.conform_app_transactions(feed(spark, data_dir, "app_transactions"))
 
 
+@query
 def conform_throughput(spark, data_dir):
     return CN.conform_throughput(feed(spark, data_dir, "throughput_samples"))
 
 
+@query
 def conform_inventory(spark, data_dir, as_of=DEFAULT_AS_OF):
     return CN.conform_inventory(feed(spark, data_dir, "inventory_records"), as_of)
 
 
 # Gold: endpoint family ---------------------------------------------------------
 
+@query
 def app_health_from_sessions(spark, data_dir, as_of=DEFAULT_AS_OF):
     return ME.app_health_from_sessions(conform_app_sessions(spark, data_dir), as_of)
 
 
+@query
 def segment_health_from_samples(spark, data_dir, as_of=DEFAULT_AS_OF):
     return ME.segment_health_from_samples(conform_segment_samples(spark, data_dir), as_of)
 
 
+@query
 def segment_health_hourly(spark, data_dir, as_of=DEFAULT_AS_OF):
     return ME.segment_health_hourly(conform_segment_samples(spark, data_dir), as_of)
 
 
+@query
 def root_cause_from_anomalies(spark, data_dir, as_of=DEFAULT_AS_OF):
     return ME.root_cause_from_anomalies(conform_segment_samples(spark, data_dir), as_of)
 
 
+@query
 def device_health_from_endpoints(spark, data_dir, as_of=DEFAULT_AS_OF):
     return ME.device_health_from_endpoints(conform_endpoints(spark, data_dir, as_of), as_of)
 
 
+@query
 def dns_health_from_queries(spark, data_dir, as_of=DEFAULT_AS_OF):
     return ME.dns_health_from_queries(conform_dns_queries(spark, data_dir), as_of)
 
 
+@query
 def issues_from_tickets(spark, data_dir, as_of=DEFAULT_AS_OF):
     return ME.issues_from_tickets(conform_tickets(spark, data_dir), as_of)
 
 
+@query
 def version_sprawl_from_endpoints(spark, data_dir, as_of=DEFAULT_AS_OF):
     return ME.version_sprawl_from_endpoints(conform_endpoints(spark, data_dir, as_of), as_of)
 
 
+@query
 def app_health_hourly(spark, data_dir):
     return ME.app_health_hourly(conform_app_sessions(spark, data_dir))
 
 
+@query
 def issue_trends(spark, data_dir, as_of=DEFAULT_AS_OF):
     return ME.issue_trends(issues_from_tickets(spark, data_dir, as_of), as_of)
 
@@ -169,148 +217,183 @@ def _network_bronze(spark, data_dir):
     }
 
 
+@query
 def ingestion_status(spark, data_dir, as_of=DEFAULT_AS_OF):
     return ME.endpoint_ingestion_status(spark, _endpoint_bronze(spark, data_dir), as_of)
 
 
+@query
 def ingestion_status_network(spark, data_dir, as_of=DEFAULT_AS_OF):
     return ME.network_ingestion_status(spark, _network_bronze(spark, data_dir), as_of)
 
 
 # Gold: network family ----------------------------------------------------------
 
+@query
 def app_health_from_transactions(spark, data_dir, as_of=DEFAULT_AS_OF):
     return MN.app_health_from_transactions(conform_app_transactions(spark, data_dir), as_of)
 
 
+@query
 def segment_health_from_throughput(spark, data_dir, as_of=DEFAULT_AS_OF):
     return MN.segment_health_from_throughput(conform_throughput(spark, data_dir), as_of)
 
 
+@query
 def root_cause_from_congestion(spark, data_dir, as_of=DEFAULT_AS_OF):
     return MN.root_cause_from_congestion(conform_throughput(spark, data_dir), as_of)
 
 
+@query
 def device_health_from_inventory(spark, data_dir, as_of=DEFAULT_AS_OF):
     return MN.device_health_from_inventory(
         conform_inventory(spark, data_dir, as_of), conform_device_polls(spark, data_dir), as_of
     )
 
 
+@query
 def sensor_health_from_throughput(spark, data_dir, as_of=DEFAULT_AS_OF):
     return MN.sensor_health_from_throughput(conform_throughput(spark, data_dir), as_of)
 
 
+@query
 def issues_from_alarms(spark, data_dir, as_of=DEFAULT_AS_OF):
     return MN.issues_from_alarms(conform_alarms(spark, data_dir), as_of)
 
 
+@query
 def version_sprawl_from_inventory(spark, data_dir, as_of=DEFAULT_AS_OF):
     return MN.version_sprawl_from_inventory(conform_inventory(spark, data_dir, as_of), as_of)
 
 
 # KPI queries -------------------------------------------------------------------
 
+@query
 def app_kpis(spark, data_dir, as_of=DEFAULT_AS_OF):
     return K.app_kpis(app_health_from_sessions(spark, data_dir, as_of), as_of)
 
 
+@query
 def degraded_apps(spark, data_dir, as_of=DEFAULT_AS_OF, k=5):
     return K.degraded_apps(app_health_from_sessions(spark, data_dir, as_of), as_of, k)
 
 
+@query
 def app_list(spark, data_dir, as_of=DEFAULT_AS_OF, limit=100):
     return K.app_list(app_health_from_sessions(spark, data_dir, as_of), as_of, limit)
 
 
+@query
 def app_trend(spark, data_dir, app_name="Mission Portal", hours=24, as_of=DEFAULT_AS_OF):
     return K.app_trend(app_health_hourly(spark, data_dir), app_name, hours, as_of)
 
 
+@query
 def device_kpis(spark, data_dir, as_of=DEFAULT_AS_OF):
     return K.device_kpis(device_health_from_endpoints(spark, data_dir, as_of), as_of)
 
 
+@query
 def compliance_by_type(spark, data_dir, as_of=DEFAULT_AS_OF):
     return K.compliance_by_type(device_health_from_endpoints(spark, data_dir, as_of), as_of)
 
 
+@query
 def os_distribution(spark, data_dir, as_of=DEFAULT_AS_OF, k=20):
     return K.os_distribution(device_health_from_endpoints(spark, data_dir, as_of), as_of, k)
 
 
+@query
 def device_page(spark, data_dir, as_of=DEFAULT_AS_OF, compliance=None, page=0, size=50):
     return K.device_page(device_health_from_endpoints(spark, data_dir, as_of), as_of, compliance, page, size)
 
 
+@query
 def stale_noncompliant_devices(spark, data_dir, as_of=DEFAULT_AS_OF, k=10):
     return K.stale_noncompliant_devices(device_health_from_endpoints(spark, data_dir, as_of), k)
 
 
+@query
 def network_kpis(spark, data_dir, as_of=DEFAULT_AS_OF):
     return K.network_kpis(segment_health_from_samples(spark, data_dir, as_of), as_of)
 
 
+@query
 def top_root_causes(spark, data_dir, as_of=DEFAULT_AS_OF, k=10):
     return K.top_root_causes(root_cause_from_anomalies(spark, data_dir, as_of), as_of, k=k)
 
 
+@query
 def network_trend(spark, data_dir, as_of=DEFAULT_AS_OF):
     return K.network_trend(segment_health_hourly(spark, data_dir, as_of), as_of)
 
 
+@query
 def segment_list(spark, data_dir, as_of=DEFAULT_AS_OF, segment_type=None, limit=200):
     return K.segment_list(segment_health_from_samples(spark, data_dir, as_of), as_of, segment_type=segment_type, limit=limit)
 
 
+@query
 def dns_server_list(spark, data_dir, as_of=DEFAULT_AS_OF):
     return K.dns_server_list(dns_health_from_queries(spark, data_dir, as_of), as_of)
 
 
+@query
 def slowest_dns_servers(spark, data_dir, as_of=DEFAULT_AS_OF):
     return K.slowest_dns_servers(dns_health_from_queries(spark, data_dir, as_of))
 
 
+@query
 def issue_kpis(spark, data_dir, as_of=DEFAULT_AS_OF):
     return K.issue_kpis(issues_from_tickets(spark, data_dir, as_of), as_of)
 
 
+@query
 def issues_by_category(spark, data_dir, as_of=DEFAULT_AS_OF):
     return K.issues_by_category(issues_from_tickets(spark, data_dir, as_of), as_of)
 
 
+@query
 def trending_issues(spark, data_dir, as_of=DEFAULT_AS_OF, k=5):
     return K.trending_issues(issues_from_tickets(spark, data_dir, as_of), as_of, k=k)
 
 
+@query
 def top_issue_patterns(spark, data_dir, as_of=DEFAULT_AS_OF, k=5):
     return K.top_issue_patterns(issue_trends(spark, data_dir, as_of), as_of, k)
 
 
+@query
 def critical_open_issues(spark, data_dir, as_of=DEFAULT_AS_OF, k=10):
     return K.critical_open_issues(issues_from_tickets(spark, data_dir, as_of), k)
 
 
+@query
 def sprawl_kpis(spark, data_dir, as_of=DEFAULT_AS_OF):
     return K.sprawl_kpis(version_sprawl_from_endpoints(spark, data_dir, as_of), as_of)
 
 
+@query
 def worst_sprawl(spark, data_dir, as_of=DEFAULT_AS_OF, k=10):
     return K.worst_sprawl(version_sprawl_from_endpoints(spark, data_dir, as_of), as_of, k)
 
 
+@query
 def os_version_share(spark, data_dir, as_of=DEFAULT_AS_OF, k=15):
     return K.os_version_share(version_sprawl_from_endpoints(spark, data_dir, as_of), as_of, k)
 
 
+@query
 def versions_by_footprint(spark, data_dir, as_of=DEFAULT_AS_OF):
     return K.versions_by_footprint(version_sprawl_from_endpoints(spark, data_dir, as_of))
 
 
+@query
 def source_status_list(spark, data_dir, as_of=DEFAULT_AS_OF):
     return K.source_status_list(ingestion_status(spark, data_dir, as_of), as_of)
 
 
+@query
 def domain_status(spark, data_dir, as_of=DEFAULT_AS_OF):
     return K.domain_status(
         app_kpis(spark, data_dir, as_of),
@@ -321,6 +404,7 @@ def domain_status(spark, data_dir, as_of=DEFAULT_AS_OF):
     )
 
 
+@query
 def platform_summary(spark, data_dir, as_of=DEFAULT_AS_OF):
     apps = app_health_from_sessions(spark, data_dir, as_of)
     segments = segment_health_from_samples(spark, data_dir, as_of)
@@ -342,3 +426,136 @@ def platform_summary(spark, data_dir, as_of=DEFAULT_AS_OF):
         K.source_status_list(ingestion_status(spark, data_dir, as_of), as_of),
         as_of,
     )
+
+
+# Workforce -----------------------------------------------------------------------
+
+def employees_table(spark, data_dir):
+    return spark.read.schema(employee_schema()).parquet(f"{data_dir.rstrip('/')}/employees.parquet")
+
+
+def employee_requests_table(spark, data_dir):
+    return spark.read.schema(request_schema()).parquet(f"{data_dir.rstrip('/')}/employee_requests.parquet")
+
+
+@query
+def employee_page(spark, data_dir, department="OPS", page=0, size=25):
+    return W.employee_page(employees_table(spark, data_dir), department, page, size)
+
+
+@query
+def employee_lookup(spark, data_dir):
+    return W.employee_lookup(employees_table(spark, data_dir), employee_requests_table(spark, data_dir))
+
+
+@query
+def employee_search(spark, data_dir, keyword="an", department=None, location=None, band=None, limit=500):
+    return W.employee_search(employees_table(spark, data_dir), keyword, department, location, band, limit)
+
+
+@query
+def normalize_employees(spark, data_dir):
+    return W.normalize_requests(employee_requests_table(spark, data_dir))
+
+
+@query
+def validate_employees(spark, data_dir):
+    return W.validate_requests(employee_requests_table(spark, data_dir))
+
+
+@query
+def dept_salary_summary(spark, data_dir):
+    return W.dept_salary_summary(employees_table(spark, data_dir))
+
+
+@query
+def location_headcount(spark, data_dir):
+    return W.location_headcount(employees_table(spark, data_dir))
+
+
+@query
+def salary_band_distribution(spark, data_dir):
+    return W.salary_band_distribution(employees_table(spark, data_dir))
+
+
+@query
+def workforce_summary(spark, data_dir):
+    employees = employees_table(spark, data_dir)
+    return W.workforce_summary(W.dept_salary_summary(employees), W.location_headcount(employees))
+
+
+@query
+def upsert_employees(spark, data_dir):
+    return W.upsert_employees(employees_table(spark, data_dir), employee_requests_table(spark, data_dir))
+
+
+@query
+def create_employees(spark, data_dir):
+    return W.create_employees(employees_table(spark, data_dir), employee_requests_table(spark, data_dir))
+
+
+@query
+def update_employees(spark, data_dir):
+    return W.update_employees(employees_table(spark, data_dir), employee_requests_table(spark, data_dir))
+
+
+@query
+def deactivate_employees(spark, data_dir):
+    return W.deactivate_employees(employees_table(spark, data_dir), employee_requests_table(spark, data_dir))
+
+
+@query
+def transfer_employees(spark, data_dir):
+    return W.transfer_employees(employees_table(spark, data_dir), employee_requests_table(spark, data_dir))
+
+
+@query
+def transfer_audit(spark, data_dir):
+    return W.transfer_audit(employees_table(spark, data_dir), employee_requests_table(spark, data_dir))
+
+
+@query
+def batch_upsert_employees(spark, data_dir):
+    return W.batch_upsert_employees(employees_table(spark, data_dir), employee_requests_table(spark, data_dir))
+
+
+@query
+def batch_upload_report(spark, data_dir):
+    return W.batch_upload_report(employees_table(spark, data_dir), employee_requests_table(spark, data_dir))
+
+
+@query
+def employee_change_batch(spark, data_dir):
+    table, _ = W.apply_request_log(employees_table(spark, data_dir), employee_requests_table(spark, data_dir))
+    return table
+
+
+# Whole jobs ------------------------------------------------------------------------
+# Each run writes into a fresh folder under the session's shared checkpoint dir.
+
+@query
+def endpoint_refresh(spark, data_dir, as_of=DEFAULT_AS_OF):
+    store = TableStore(spark, scratch_root(spark, "endpoint-refresh"))
+    feeds = RF.parquet_feeds(data_dir, RF.ENDPOINT_FEEDS)
+    return RF.results_frame(spark, RF.endpoint_refresh(spark, store, feeds, as_of))
+
+
+@query
+def network_refresh(spark, data_dir, as_of=DEFAULT_AS_OF):
+    store = TableStore(spark, scratch_root(spark, "network-refresh"))
+    feeds = RF.parquet_feeds(data_dir, RF.NETWORK_FEEDS)
+    return RF.results_frame(spark, RF.network_refresh(spark, store, feeds, as_of))
+
+
+@query
+def refresh_single_source(spark, data_dir, source="ALL", as_of=DEFAULT_AS_OF):
+    store = TableStore(spark, scratch_root(spark, "refresh"))
+    feeds = RF.parquet_feeds(data_dir, RF.ENDPOINT_FEEDS + RF.NETWORK_FEEDS)
+    return RF.results_frame(spark, RF.refresh_source(spark, store, feeds, source, as_of))
+
+
+@query
+def mart_readiness(spark, data_dir, as_of=DEFAULT_AS_OF):
+    store = TableStore(spark, scratch_root(spark, "readiness"))
+    RF.endpoint_refresh(spark, store, RF.parquet_feeds(data_dir, RF.ENDPOINT_FEEDS), as_of)
+    return RF.mart_readiness(spark, store)

@@ -49,6 +49,14 @@ def checkpoint_dir(spark: SparkSession) -> str:
     return path.rstrip("/")
 
 
+def storage_root(spark: SparkSession) -> str:
+    """Where jobs keep their tables: the shared checkpoint dir, else the session's warehouse dir."""
+    path = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    if not path:
+        path = spark.conf.get("spark.sql.warehouse.dir")
+    return path.rstrip("/")
+
+
 def scratch_root(spark: SparkSession, purpose: str) -> str:
-    """A fresh folder under the shared checkpoint dir for one run's tables."""
-    return f"{checkpoint_dir(spark)}/opsmart-{purpose}-{uuid.uuid4().hex[:12]}"
+    """A fresh folder under the storage root for one run's tables."""
+    return f"{storage_root(spark)}/opsmart-{purpose}-{uuid.uuid4().hex[:12]}"
