@@ -378,7 +378,7 @@ def batch_upload_report(employees: DataFrame, requests: DataFrame) -> DataFrame:
         "batch_ref",
         "seq",
         accepted.alias("_ok"),
-        (accepted & (F.col("employee_id").isNull() | (F.col("seq") == F.col("_first")))).alias("_ins"),
+        (accepted & (F.col("employee_id").isNull() | F.coalesce(F.col("seq") == F.col("_first"), F.lit(False)))).alias("_ins"),
     )
     g = marked.groupBy("batch_ref").agg(
         F.count(F.lit(1)).alias("submitted"),
