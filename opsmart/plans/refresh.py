@@ -17,6 +17,7 @@ failing table stops the job with ``RefreshFailed``.
 from __future__ import annotations
 
 import hashlib
+from concurrent.futures import ThreadPoolExecutor
 from collections.abc import Callable, Iterable
 from dataclasses import dataclass, field
 
@@ -65,6 +66,12 @@ class Step:
     feeds: tuple[str, ...]
     build: Callable[[Context], DataFrame]
     keys: tuple[str, ...] = field(default_factory=tuple)
+    after: tuple[str, ...] = field(default_factory=tuple)
+
+    @property
+    def wave(self) -> int:
+        """Steps of one wave only read tables of earlier waves, so they can run at the same time."""
+        return {BRONZE: 0, SILVER: 1, GOLD: 2}[self.layer] + (1 if self.after else 0)
 
 
 class RefreshFailed(RuntimeError):
@@ -111,7 +118,7 @@ def _endpoint_steps() -> list[Step]:
         Step(GOLD, "segment_health_hourly", ("segment_samples",),
              lambda c: ME.segment_health_hourly(c.silver("conform_segment_samples"), c.as_of)),
         Step(GOLD, "issue_trends", ("tickets",),
-             lambda c: ME.issue_trends(c.store.read(GOLD, "issues_from_tickets"), c.as_of)),
+             lambda c: ME.issue_trends(c.store.read(GOLD, "issues_from_tickets"), c.as_of), after=("issues_from_tickets",)),
         Step(GOLD, "ingestion_status", ENDPOINT_FEEDS, _endpoint_status),
     ]
 
@@ -200,6 +207,15 @@ def run_id_for(feeds: dict[str, tuple[str, str]], as_of, family: str) -> str:
     return hashlib.sha256(text.encode()).hexdigest()[:16]
 
 
+def _write_step(ctx: Context, step: Step) -> int:
+    df = step.build(ctx)
+    if step.layer == BRONZE:
+        return ctx.store.write_bronze(df, step.name)
+    if step.keys:
+        return ctx.store.upsert(df, step.layer, step.name, list(step.keys))
+    return ctx.store.write(df, step.layer, step.name)
+
+
 def run_steps(
     spark: SparkSession,
     store: TableStore,
@@ -207,30 +223,35 @@ def run_steps(
     feeds: dict[str, tuple[str, str]],
     as_of=DEFAULT_AS_OF,
     run_id: str | None = None,
+    parallelism: int = 4,
 ) -> list[tuple[str, str, int]]:
-    """Run steps in order, skipping those the run log marks complete; returns (layer, table, rows)."""
+    """Run steps wave by wave, skipping those the run log marks complete; returns (layer, table, rows).
+
+    Steps of one wave are independent Spark jobs submitted from ``parallelism``
+    threads, so small tables do not leave the cluster idle. Results keep step
+    order; the first failing step (in step order) stops the job.
+    """
     ctx = Context(spark, store, feeds, as_of)
     done = store.completed(run_id) if run_id else {}
-    results: list[tuple[str, str, int]] = []
-    for step in steps:
-        key = (step.layer, step.name)
-        if key in done:
-            results.append((step.layer, step.name, done[key]))
-            continue
-        try:
-            df = step.build(ctx)
-            if step.layer == BRONZE:
-                rows = store.write_bronze(df, step.name)
-            elif step.keys:
-                rows = store.upsert(df, step.layer, step.name, list(step.keys))
-            else:
-                rows = store.write(df, step.layer, step.name)
-        except Exception as exc:
-            raise RefreshFailed(step.layer, step.name, exc, results) from exc
-        if run_id:
-            store.mark_done(run_id, step.layer, step.name, rows)
-        results.append((step.layer, step.name, rows))
-    return results
+    rows: dict[str, int] = {}
+    for wave in sorted({s.wave for s in steps}):
+        todo = [s for s in steps if s.wave == wave and (s.layer, s.name) not in done]
+        with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
+            futures = {s.name: pool.submit(_write_step, ctx, s) for s in todo}
+        for s in steps:
+            if s.wave != wave:
+                continue
+            if (s.layer, s.name) in done:
+                rows[s.name] = done[(s.layer, s.name)]
+                continue
+            exc = futures[s.name].exception()
+            if exc is not None:
+                completed = [(x.layer, x.name, rows[x.name]) for x in steps if x.name in rows]
+                raise RefreshFailed(s.layer, s.name, exc, completed) from exc
+            rows[s.name] = futures[s.name].result()
+            if run_id:
+                store.mark_done(run_id, s.layer, s.name, rows[s.name])
+    return [(s.layer, s.name, rows[s.name]) for s in steps]
 
 
 def results_frame(spark: SparkSession, results: list[tuple[str, str, int]]) -> DataFrame:

@@ -21,6 +21,7 @@ import uuid
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from opsmart.operators.merge import upsert
 
@@ -28,6 +29,8 @@ BRONZE = "bronze"
 SILVER = "silver"
 GOLD = "gold"
 COMMIT_MARKER = "_SUCCESS"
+# Widened schema of a bronze table, kept beside its data (names starting with "_" are not data files).
+BRONZE_SCHEMA_FILE = "_table_schema.json"
 
 
 class TableStore:
@@ -55,8 +58,13 @@ class TableStore:
             return []
         return [str(s.getPath().getName()) for s in self._fs(path).listStatus(self._path(path))]
 
-    def _write_text(self, path: str, text: str) -> None:
+    def _write_text(self, path: str, text: str, replace: bool = False) -> None:
         fs = self._fs(path)
+        if replace:
+            out = fs.create(self._path(path), True)
+            out.write(bytearray(text.encode("utf-8")))
+            out.close()
+            return
         tmp = f"{path}.{uuid.uuid4().hex}.tmp"
         out = fs.create(self._path(tmp), True)
         out.write(bytearray(text.encode("utf-8")))
@@ -84,11 +92,29 @@ class TableStore:
 
     # Bronze --------------------------------------------------------------------
 
+    def bronze_schema(self, name: str) -> StructType | None:
+        path = f"{self.location(BRONZE, name)}/{BRONZE_SCHEMA_FILE}"
+        if not self._exists(path):
+            return None
+        return StructType.fromJson(json.loads(self._read_text(path)))
+
     def write_bronze(self, df: DataFrame, name: str) -> int:
         """Write batches into a bronze table, replacing only the batch dates present in ``df``.
 
-        Returns the bronze table's row count after the write.
+        Columns new to the table are added to its stored schema (older batches read
+        them as NULL); an existing column keeps its type. Returns the table's row count.
         """
+        old = self.bronze_schema(name)
+        data_fields = [f for f in df.schema.fields if f.name != "_batch_date"]
+        if old is not None:
+            known = {f.name for f in old.fields}
+            fields = [f for f in old.fields if f.name != "_batch_date"] + [f for f in data_fields if f.name not in known]
+        else:
+            fields = data_fields
+        schema = StructType(fields + [StructField("_batch_date", StringType(), True)])
+        if old is None or schema != old:
+            # Record the widened schema first: an interrupted write then still reads with every column.
+            self._write_text(f"{self.location(BRONZE, name)}/{BRONZE_SCHEMA_FILE}", schema.json(), replace=True)
         (
             df.write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
@@ -102,6 +128,9 @@ class TableStore:
         path = self.location(BRONZE, name)
         if not self._exists(path):
             return None
+        schema = self.bronze_schema(name)
+        if schema is not None:
+            return self.spark.read.schema(schema).parquet(path)
         df = self.spark.read.option("mergeSchema", "true").parquet(path)
         return df.withColumn("_batch_date", F.col("_batch_date").cast("string"))
 
