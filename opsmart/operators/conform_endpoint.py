@@ -89,9 +89,20 @@ def clean_app_sessions(sessions: DataFrame, keep: tuple[str, ...] = ()) -> DataF
     )
 
 
-def conform_app_sessions(sessions: DataFrame, processed_at: Column | None = None) -> DataFrame:
-    """Silver session table: cleaned rows, one per session_id (latest event time wins)."""
+def conform_app_sessions(
+    sessions: DataFrame, processed_at: Column | None = None, columns: tuple[str, ...] | None = None
+) -> DataFrame:
+    """Silver session table: cleaned rows, one per session_id (latest event time wins).
+
+    ``columns`` limits the carried columns (key and event time are always kept) when only
+    some are needed downstream, so the scan reads only those.
+    """
     rows = clean_app_sessions(sessions)
+    if columns is not None:
+        wanted = {"session_id", "event_timestamp", *columns}
+        keep = [c for c in SESSION_COLUMNS if c in wanted]
+        latest = latest_per_key(rows.select(*keep), ["session_id"], [F.col("event_timestamp")])
+        return latest.select(*keep, _stamp(processed_at))
     latest = latest_per_key(rows, ["session_id"], [F.col("event_timestamp")])
     return latest.select(*SESSION_COLUMNS, _stamp(processed_at))
 

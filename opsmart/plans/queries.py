@@ -147,9 +147,14 @@ def conform_inventory(spark, data_dir, as_of=DEFAULT_AS_OF):
 
 # Gold: endpoint family ---------------------------------------------------------
 
+# Session columns the session marts read; the deduplication carries only these.
+APP_HEALTH_INPUT = ("app_name", "response_time_ms", "experience_score", "is_crash", "has_error", "user_email")
+
+
 @query
 def app_health_from_sessions(spark, data_dir, as_of=DEFAULT_AS_OF):
-    return ME.app_health_from_sessions(conform_app_sessions(spark, data_dir), as_of)
+    sessions = CE.conform_app_sessions(feed(spark, data_dir, "app_sessions"), columns=APP_HEALTH_INPUT)
+    return ME.app_health_from_sessions(sessions, as_of)
 
 
 @query
@@ -189,7 +194,8 @@ def version_sprawl_from_endpoints(spark, data_dir, as_of=DEFAULT_AS_OF):
 
 @query
 def app_health_hourly(spark, data_dir):
-    return ME.app_health_hourly(conform_app_sessions(spark, data_dir))
+    sessions = CE.conform_app_sessions(feed(spark, data_dir, "app_sessions"), columns=APP_HEALTH_INPUT)
+    return ME.app_health_hourly(sessions)
 
 
 @query
