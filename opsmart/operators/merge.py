@@ -46,7 +46,7 @@ def upsert(target: DataFrame | None, source: DataFrame, keys: Sequence[str]) ->
     source = reject_null_keys(source, keys)
     if target is None:
         return source
-    kept = target.join(source.select(*keys), list(keys), "left_anti")
+    kept = target.join(source.select(*keys), list(keys), "left_anti").select(*[F.col(f"`{c}`") for c in target.columns])
     return kept.unionByName(source, allowMissingColumns=True)
 
 

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) that states what some queries return.
+"""Oracle SQL (DuckDB dialect) stating what some queries return.
 
 Each ``operators/sql/<query>.sql`` file is a self-contained query over the
 feed tables registered as views under their own names; the tests compare

@@ -1,4 +1,4 @@
-"""Every query with reference SQL returns the same rows as that SQL run by DuckDB."""
+"""Every query with oracle SQL returns the same rows as that SQL run by DuckDB."""
 
 from __future__ import annotations
 
@@ -16,7 +16,7 @@ ORDERED = {"degraded_apps", "issues_by_category", "dept_salary_summary", "locati
 
 
 @pytest.mark.parametrize("name", sorted(ORACLES))
-def test_query_matches_reference_sql(spark, duck, sf001, name):
+def test_query_matches_oracle_sql(spark, duck, sf001, name):
     expected = duck.execute(ORACLES[name])
     columns = [d[0] for d in expected.description]
     rows = expected.fetchall()
