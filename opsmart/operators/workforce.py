@@ -8,8 +8,10 @@ DataFrame operations that return the new table:
   per employee_id (``min_by``/``max_by`` on ``seq``, combined map-side) and a
   join with the table;
 * transfers and the mixed request log depend on the state each earlier
-  request left behind, so each employee's requests are folded in ``seq``
-  order with the built-in ``aggregate`` function.
+  request left behind. The globally sorted log is cut into buckets of
+  bounded size; each bucket is folded with the built-in ``aggregate``
+  function under every entry state it can meet, and each employee then
+  chains only its bucket summaries (``fold_request_log``).
 """
 
 from __future__ import annotations
@@ -491,36 +493,204 @@ def _step(acc: Column, x: Column) -> Column:
     )
 
 
-def fold_request_log(employees: DataFrame, requests: DataFrame) -> DataFrame:
-    """Per employee_id named by a request: the state after applying its requests in log order.
-
-    Returns employee_id, the ``state`` struct (exists, fields, changed, applied and
-    inserted request seqs) and the stored ``_processed_at``.
-    """
-    keyed = _keyed_requests(requests)
+def _simple_fold(employees: DataFrame, keyed: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Fold each employee's whole request list in one array (small logs, and the test baseline)."""
     per_id = keyed.groupBy("employee_id").agg(F.array_sort(F.collect_list("r")).alias("log"))
-    table = employees.select(
+    joined = per_id.join(_state_table(employees), "employee_id", "left")
+    folded = joined.select(
+        "employee_id",
+        F.aggregate("log", _initial_state(), _step).alias("state"),
+        F.col("e__processed_at").alias("_processed_at"),
+    )
+    applied = folded.select(F.explode("state.applied").alias("seq"), F.lit(True).alias("_applied"))
+    inserted = folded.select(F.explode("state.inserted").alias("seq"), F.lit(True).alias("_inserted"))
+    return folded, applied.join(inserted, "seq", "left")
+
+
+def _state_table(employees: DataFrame) -> DataFrame:
+    return employees.select(
         "employee_id",
         F.col("employee_id").alias("employee_id_found"),
         *[F.col(c).alias(f"e_{c}") for c in EMPLOYEE_COLUMNS[1:]],
     )
-    joined = per_id.join(table, "employee_id", "left")
-    return joined.select(
+
+
+# Requests per bucket of the globally ordered log; bounds what one group holds.
+DEFAULT_BUCKET_SIZE = 4096
+
+
+def _scenario_init(scn: Column) -> Column:
+    """Bucket fold start for an assumed entry state: exists, active, and the department class."""
+    return F.struct(
+        scn["e"].alias("exists"),
+        scn["a"].alias("active"),
+        scn["c"].alias("cls"),
+        *[F.lit(False).alias(f"{c}_set") for c in _STATE_TYPES],
+        *[F.lit(None).cast(t).alias(c) for c, t in _STATE_TYPES.items()],
+        F.array().cast("array<bigint>").alias("applied"),
+        F.array().cast("array<bigint>").alias("inserted"),
+    )
+
+
+def _scenario_step(froms: Column):
+    def step(acc: Column, x: Column) -> Column:
+        kind = x["kind"]
+        exists = acc["exists"]
+        active = acc["active"]
+        known = F.coalesce(acc["department"] == x["from_dept"], F.lit(False))
+        assumed = (acc["cls"] > 0) & F.coalesce(
+            F.try_element_at(froms, F.greatest(acc["cls"], F.lit(1))) == x["from_dept"], F.lit(False)
+        )
+        in_from = F.when(acc["department_set"], known).otherwise(assumed)
+        set8 = kind.isin("upsert", "update") & exists
+        insert = kind.isin("upsert", "batch") & ~exists
+        set4 = (kind == "batch") & exists
+        deactivate = (kind == "deactivate") & exists & active
+        transfer = (kind == "transfer") & exists & active & in_from
+        applied = set8 | insert | set4 | deactivate | transfer
+        sets, values = [], []
+        for c in _STATE_TYPES:
+            cond = insert
+            value = F.when(insert, x[c])
+            if c in UPSERT_SET:
+                cond = cond | set8
+                value = value.when(set8, x[c])
+            if c in BATCH_SET:
+                cond = cond | set4
+                value = value.when(set4, x[c])
+            if c == "status":
+                cond = cond | deactivate
+                value = value.when(deactivate, F.lit("INACTIVE"))
+            if c == "department":
+                cond = cond | transfer
+                value = value.when(transfer, x["to_dept"])
+            sets.append((acc[f"{c}_set"] | cond).alias(f"{c}_set"))
+            values.append(value.otherwise(acc[c]).alias(c))
+        status_written = insert | set8 | set4
+        return F.struct(
+            (exists | insert).alias("exists"),
+            F.when(status_written, F.coalesce(x["status"] == "ACTIVE", F.lit(False)))
+            .when(deactivate, F.lit(False))
+            .otherwise(active)
+            .alias("active"),
+            acc["cls"].alias("cls"),
+            *sets,
+            *values,
+            F.when(applied, F.concat(acc["applied"], F.array(x["seq"]))).otherwise(acc["applied"]).alias("applied"),
+            F.when(insert, F.concat(acc["inserted"], F.array(x["seq"]))).otherwise(acc["inserted"]).alias("inserted"),
+        )
+
+    return step
+
+
+def _bucket_summaries(keyed: DataFrame, bucket_size: int) -> DataFrame:
+    """Per (employee, bucket): the bucket's outcome for every entry state it can meet.
+
+    The log is sorted globally (range partitioning) and numbered, and cut into
+    buckets of ``bucket_size`` consecutive requests, so no group holds more than
+    that many. Entry states are: not existing; or existing, active or not, with a
+    department equal to one of the bucket's transfer source departments or none.
+    """
+    ordered = keyed.orderBy(F.col("r.pos"), F.col("r.seq")).select(
+        "employee_id", "r", F.monotonically_increasing_id().alias("_oid")
+    )
+    groups = ordered.groupBy("employee_id", F.floor(F.col("_oid") / F.lit(bucket_size)).alias("bucket")).agg(
+        F.transform(F.array_sort(F.collect_list(F.struct("_oid", "r"))), lambda e: e["r"]).alias("log")
+    )
+    froms = F.array_distinct(
+        F.transform(F.filter("log", lambda x: x["kind"] == "transfer"), lambda x: x["from_dept"])
+    )
+    with_froms = groups.select("employee_id", "bucket", "log", froms.alias("froms"))
+    n = F.size("froms")
+    scenarios = F.concat(
+        F.array(F.struct(F.lit(False).alias("e"), F.lit(False).alias("a"), F.lit(0).alias("c"))),
+        F.transform(
+            F.sequence(F.lit(0), n * 2 + 1),
+            lambda i: F.struct(F.lit(True).alias("e"), (i > n).alias("a"), (i % (n + 1)).alias("c")),
+        ),
+    )
+    results = F.transform(scenarios, lambda scn: F.aggregate("log", _scenario_init(scn), _scenario_step(F.col("froms"))))
+    return with_froms.select("employee_id", "bucket", "froms", results.alias("results"))
+
+
+def _chain_init() -> Column:
+    return F.struct(
+        F.col("employee_id_found").isNotNull().alias("exists"),
+        *[F.col(f"e_{c}").cast(t).alias(c) for c, t in _STATE_TYPES.items()],
+        F.lit(False).alias("changed"),
+        F.array().cast("array<int>").alias("choices"),
+    )
+
+
+def _chain_step(acc: Column, b: Column) -> Column:
+    n = F.size(b["froms"])
+    cls = F.coalesce(F.array_position(b["froms"], acc["department"]).cast("int"), F.lit(0))
+    active = F.coalesce(acc["status"] == "ACTIVE", F.lit(False))
+    idx = F.when(~acc["exists"], F.lit(0)).otherwise(F.lit(1) + F.when(active, n + 1).otherwise(F.lit(0)) + cls)
+    res = F.element_at(b["results"], idx + 1)
+    return F.struct(
+        res["exists"].alias("exists"),
+        *[F.when(res[f"{c}_set"], res[c]).otherwise(acc[c]).alias(c) for c in _STATE_TYPES],
+        (acc["changed"] | (F.size(res["applied"]) > 0)).alias("changed"),
+        F.concat(acc["choices"], F.array(idx.cast("int"))).alias("choices"),
+    )
+
+
+def _bucketed_fold(employees: DataFrame, keyed: DataFrame, bucket_size: int) -> tuple[DataFrame, DataFrame]:
+    """Fold the log in bounded buckets, then chain each employee's bucket summaries.
+
+    The chain holds one small summary per bucket, so an employee named by n
+    requests contributes n / bucket_size entries to its single task.
+    """
+    buckets = _bucket_summaries(keyed, bucket_size)
+    chains = buckets.groupBy("employee_id").agg(
+        F.array_sort(F.collect_list(F.struct("bucket", "froms", "results"))).alias("chain")
+    )
+    joined = chains.join(_state_table(employees), "employee_id", "left")
+    folded = joined.select(
         "employee_id",
-        F.aggregate("log", _initial_state(), _step).alias("state"),
+        F.transform("chain", lambda b: b["bucket"]).alias("_buckets"),
+        F.aggregate("chain", _chain_init(), _chain_step).alias("state"),
         F.col("e__processed_at").alias("_processed_at"),
     )
+    chosen = folded.select(
+        "employee_id", F.explode(F.arrays_zip(F.col("_buckets").alias("bucket"), F.col("state.choices").alias("idx"))).alias("z")
+    ).select("employee_id", F.col("z.bucket").alias("bucket"), F.col("z.idx").alias("idx"))
+    picked = chosen.join(buckets, ["employee_id", "bucket"]).select(
+        F.element_at("results", F.col("idx") + 1).alias("res")
+    )
+    applied = picked.select(F.explode("res.applied").alias("seq"), F.lit(True).alias("_applied"))
+    inserted = picked.select(F.explode("res.inserted").alias("seq"), F.lit(True).alias("_inserted"))
+    return folded.drop("_buckets"), applied.join(inserted, "seq", "left")
+
+
+def fold_request_log(
+    employees: DataFrame, requests: DataFrame, bucket_size: int | None = DEFAULT_BUCKET_SIZE
+) -> tuple[DataFrame, DataFrame]:
+    """State of every employee named by a request after applying the log in order, and per-request outcomes.
+
+    Returns (employee_id, ``state`` (exists, fields, changed), stored ``_processed_at``) and
+    (seq, _applied, _inserted) for requests that applied. ``bucket_size=None`` folds each
+    employee's requests in one array instead of in bounded buckets.
+    """
+    keyed = _keyed_requests(requests).filter(F.col("r.ok"))
+    if bucket_size is None:
+        return _simple_fold(employees, keyed)
+    return _bucketed_fold(employees, keyed, bucket_size)
 
 
 def apply_request_log(
-    employees: DataFrame, requests: DataFrame, processed_at: Column | None = None
+    employees: DataFrame,
+    requests: DataFrame,
+    processed_at: Column | None = None,
+    bucket_size: int | None = DEFAULT_BUCKET_SIZE,
 ) -> tuple[DataFrame, DataFrame]:
     """Apply the whole request log in order; returns (new employee table, per-request outcomes).
 
     Outcomes have seq, kind, employee_id (the new id for created rows), applied and inserted.
     """
     now = _now(processed_at)
-    folded = fold_request_log(employees, requests)
+    folded, keyed_outcomes = fold_request_log(employees, requests, bucket_size)
     touched = folded.filter(F.col("state.exists")).select(
         "employee_id",
         *[F.col(f"state.{c}").alias(c) for c in FIELDS],
@@ -541,13 +711,10 @@ def apply_request_log(
     new_rows = created.unionByName(anon)
     table = touched.unionByName(untouched).unionByName(new_rows.drop("seq").withColumn("_processed_at", now))
 
-    applied = folded.select(F.explode("state.applied").alias("seq")).withColumn("_applied", F.lit(True))
-    inserted = folded.select(F.explode("state.inserted").alias("seq")).withColumn("_inserted", F.lit(True))
     fresh = new_rows.select("seq", F.col("employee_id").alias("_new_id"), F.lit(True).alias("_fresh"))
     outcomes = (
         requests.select("seq", "kind", "employee_id")
-        .join(applied, "seq", "left")
-        .join(inserted, "seq", "left")
+        .join(keyed_outcomes, "seq", "left")
         .join(fresh, "seq", "left")
         .select(
             "seq",

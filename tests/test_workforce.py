@@ -142,3 +142,30 @@ def test_search_keeps_like_wildcards(spark):
     e, _ = _frames(spark, [_emp(1), _emp(2)], [])
     assert W.employee_search(e, "f_ l").count() == 2 and W.employee_search(e, "f1%l1").count() == 1
     assert W.employee_search(e, None, department="HR").count() == 0
+
+
+def test_bucketed_fold_equals_one_array_fold(spark, sf001):
+    employees = Q.employees_table(spark, sf001)
+    requests = Q.employee_requests_table(spark, sf001)
+    base_table, base_outcomes = W.apply_request_log(employees, requests, bucket_size=None)
+    for size in (1, 3):
+        table, outcomes = W.apply_request_log(employees, requests, bucket_size=size)
+        assert _same_table(table, base_table)
+        assert outcomes.exceptAll(base_outcomes).count() == 0 and base_outcomes.exceptAll(outcomes).count() == 0
+
+
+def test_chained_transfers_across_buckets(spark):
+    reqs = [
+        _req(1, "transfer", "e1", from_dept="OPS", to_dept="CYBER"),
+        _req(2, "deactivate", "e1"),
+        _req(3, "transfer", "e1", from_dept="CYBER", to_dept="HR"),
+        _req(4, "update", "e1"),
+        _req(5, "transfer", "e1", from_dept="CYBER", to_dept="FIN"),
+        _req(6, "transfer", "e1", from_dept="FIN", to_dept="OPS"),
+    ]
+    e, r = _frames(spark, [_emp(1)], reqs)
+    for size in (1, 2, 4096):
+        table, outcomes = W.apply_request_log(e, r, bucket_size=size)
+        row = table.collect()[0]
+        assert row.department == "OPS" and row.status == "ACTIVE", size
+        assert {o.seq: o.applied for o in outcomes.collect()} == {1: True, 2: True, 3: False, 4: True, 5: True, 6: True}
