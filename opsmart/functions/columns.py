@@ -54,6 +54,22 @@ def batch_date_of(source_file: str | Column) -> Column:
     return F.nullif(F.regexp_extract(col_(source_file), r"(\d{8})", 1), F.lit(""))
 
 
+# Averages that are rounded for output are taken over exact decimals, so that a mean lying
+# exactly half-way (e.g. 14.65 from 14.6 and 14.7) rounds away from zero instead of
+# depending on binary floating-point sums.
+MEAN_TYPE = "decimal(28,10)"
+
+
+def exact_mean(c: str | Column) -> Column:
+    """Mean of a numeric column computed in decimal arithmetic (NULLs skipped)."""
+    return F.avg(col_(c).cast(MEAN_TYPE))
+
+
+def round_to(x: Column, digits: int) -> Column:
+    """Round half away from zero to ``digits`` decimals, as a double."""
+    return F.round(x, digits).cast("double")
+
+
 def ratio_pct(num: Column, den: Column) -> Column:
     """100 * num / den as a double, NULL when den is 0 or NULL."""
     return F.try_divide(num.cast("double") * F.lit(100.0), den.cast("double"))

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from opsmart.config import DEFAULT_AS_OF, as_of_value
-from opsmart.functions.columns import as_of_date, as_of_ts, count_true, ladder
+from opsmart.functions.columns import as_of_date, as_of_ts, count_true, exact_mean, ladder, round_to
 from opsmart.operators.marts_endpoint import recurrence_trend, window_start
 
 
@@ -49,8 +49,8 @@ def app_kpis(apps: DataFrame, as_of=DEFAULT_AS_OF) -> DataFrame:
     return _today(apps, as_of).agg(
         F.count_distinct("app_name").alias("total_apps"),
         *_state_counts("health_status", ("HEALTHY", "DEGRADED", "CRITICAL")),
-        F.round(F.avg("experience_score"), 1).alias("avg_score"),
-        F.round(F.avg("avg_response_time_ms"), 0).alias("avg_response_ms"),
+        round_to(exact_mean("experience_score"), 1).alias("avg_score"),
+        round_to(exact_mean("avg_response_time_ms"), 0).alias("avg_response_ms"),
         F.coalesce(F.sum("active_user_count"), F.lit(0)).cast("bigint").alias("total_users"),
     )
 
@@ -100,7 +100,7 @@ def device_kpis(devices: DataFrame, as_of=DEFAULT_AS_OF) -> DataFrame:
     g = _today(devices, as_of).agg(
         F.count(F.lit(1)).alias("total_devices"),
         *_state_counts("compliance_state", ("COMPLIANT", "NON_COMPLIANT", "UNKNOWN")),
-        F.round(F.avg("health_score"), 1).alias("avg_health"),
+        round_to(exact_mean("health_score"), 1).alias("avg_health"),
         F.count_if(F.col("days_since_checkin") > 7).alias("not_checked_in"),
         count_true("encryption_enabled").alias("encrypted"),
     )
@@ -188,9 +188,9 @@ def network_kpis(segments: DataFrame, as_of=DEFAULT_AS_OF, lookback: _dt.timedel
     return _since(segments, "snapshot_hour", as_of, lookback).agg(
         F.count_distinct("segment_id").alias("total_segments"),
         *_state_counts("health_status", ("HEALTHY", "DEGRADED", "CRITICAL")),
-        F.round(F.avg("packet_loss_rate"), 3).alias("avg_packet_loss"),
-        F.round(F.avg("avg_latency_ms"), 1).alias("avg_latency"),
-        F.round(F.avg("availability_rate"), 2).alias("avg_availability"),
+        round_to(exact_mean("packet_loss_rate"), 3).alias("avg_packet_loss"),
+        round_to(exact_mean("avg_latency_ms"), 1).alias("avg_latency"),
+        round_to(exact_mean("availability_rate"), 2).alias("avg_availability"),
         F.coalesce(F.sum("anomaly_count"), F.lit(0)).cast("bigint").alias("total_anomalies"),
     )
 
@@ -219,9 +219,9 @@ def network_trend(hourly: DataFrame, as_of=DEFAULT_AS_OF, lookback: _dt.timedelt
     """Average loss, latency and utilisation per time-of-day label (HH:mm) over the look-back."""
     rows = _since(hourly, "snapshot_hour", as_of, lookback)
     g = rows.groupBy(F.date_format("snapshot_hour", "HH:mm").alias("timestamp")).agg(
-        F.round(F.avg("packet_loss_rate"), 3).alias("packet_loss_rate"),
-        F.round(F.avg("avg_latency_ms"), 1).alias("avg_latency_ms"),
-        F.round(F.avg("bandwidth_utilization"), 1).alias("bandwidth_utilization"),
+        round_to(exact_mean("packet_loss_rate"), 3).alias("packet_loss_rate"),
+        round_to(exact_mean("avg_latency_ms"), 1).alias("avg_latency_ms"),
+        round_to(exact_mean("bandwidth_utilization"), 1).alias("bandwidth_utilization"),
     )
     return g.orderBy("timestamp")
 
@@ -286,7 +286,7 @@ def issue_kpis(issues: DataFrame, as_of=DEFAULT_AS_OF, window_days: int = 30) ->
         *[F.count_if(open_ & (F.col("severity") == p)).alias(f"{p.lower()}_open") for p in ("P1", "P2", "P3", "P4")],
         F.count_if(open_).alias("total_open"),
         F.count_if(_resolved() & (F.to_date("resolved_at") == as_of_date(as_of))).alias("resolved_today"),
-        F.round(F.avg(F.when(_resolved(), F.col("mttr_minutes"))) / 60, 1).alias("avg_mttr_hours"),
+        round_to(exact_mean(F.when(_resolved(), F.col("mttr_minutes"))) / 60, 1).alias("avg_mttr_hours"),
         F.round(F.try_divide(F.lit(100.0) * count_true("sla_breached"), F.count(F.lit(1))), 1).alias(
             "sla_breach_rate"
         ),
@@ -298,7 +298,7 @@ def issues_by_category(issues: DataFrame, as_of=DEFAULT_AS_OF, window_days: int
     g = _recent_issues(issues, as_of, window_days).groupBy("category").agg(
         F.count_if(_is_open()).alias("open_count"),
         F.count_if(_resolved()).alias("resolved_count"),
-        F.round(F.avg(F.when(_resolved(), F.col("mttr_minutes"))) / 60, 1).alias("avg_mttr"),
+        round_to(exact_mean(F.when(_resolved(), F.col("mttr_minutes"))) / 60, 1).alias("avg_mttr"),
     )
     return g.orderBy(_desc("open_count"), _asc("category"))
 
@@ -345,7 +345,7 @@ def sprawl_kpis(sprawl: DataFrame, as_of=DEFAULT_AS_OF) -> DataFrame:
     return _today(sprawl, as_of).agg(
         F.count_distinct("software_name").alias("total_products"),
         F.count_distinct(F.when(F.col("version_count") > 3, F.col("software_name"))).alias("with_sprawl"),
-        F.round(F.avg("version_count"), 1).alias("avg_versions"),
+        round_to(exact_mean("version_count"), 1).alias("avg_versions"),
         F.coalesce(
             F.sum(F.when(F.col("is_latest") & (F.col("software_type") == "OS"), F.col("device_count"))), F.lit(0)
         ).cast("bigint").alias("on_latest_os"),

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from opsmart.config import DEFAULT_AS_OF
 from opsmart.functions import rules as R
-from opsmart.functions.columns import as_of_date, as_of_ts, count_true, ladder, lookup
+from opsmart.functions.columns import as_of_date, as_of_ts, count_true, exact_mean, ladder, lookup, round_to
 from opsmart.operators.conform_endpoint import _stamp, loss_health, score_health
 
 # Relative accuracy of the percentile sketch: rank error at most n / 10000.
@@ -31,8 +31,8 @@ def app_health_from_sessions(
 ) -> DataFrame:
     """Per-application score, response percentiles, crash/error rates, users and health label."""
     g = sessions.groupBy("app_name").agg(
-        F.round(F.avg("experience_score"), 1).alias("experience_score"),
-        F.round(F.avg("response_time_ms"), 0).alias("avg_response_time_ms"),
+        round_to(exact_mean("experience_score"), 1).alias("experience_score"),
+        round_to(exact_mean("response_time_ms"), 0).alias("avg_response_time_ms"),
         F.percentile_approx("response_time_ms", [0.95, 0.99], PERCENTILE_ACCURACY).alias("_p"),
         F.round(pct_of_rows("is_crash"), 2).alias("crash_rate"),
         F.round(pct_of_rows("has_error"), 2).alias("error_rate"),
@@ -64,18 +64,18 @@ def app_health_from_sessions(
 
 def _segment_aggs() -> list[Column]:
     return [
-        F.avg("packet_loss_pct").alias("_loss"),
-        F.round(F.avg("latency_ms"), 1).alias("avg_latency_ms"),
+        exact_mean("packet_loss_pct").alias("_loss"),
+        round_to(exact_mean("latency_ms"), 1).alias("avg_latency_ms"),
         F.round(F.percentile_approx("latency_ms", 0.95, PERCENTILE_ACCURACY), 1).alias("p95_latency_ms"),
-        F.round(F.avg("jitter_ms"), 2).alias("jitter_ms"),
-        F.round(F.avg("bandwidth_util_pct"), 1).alias("bandwidth_utilization"),
+        round_to(exact_mean("jitter_ms"), 2).alias("jitter_ms"),
+        round_to(exact_mean("bandwidth_util_pct"), 1).alias("bandwidth_utilization"),
         F.count(F.lit(1)).alias("total_flows"),
         count_true("anomaly_flag").alias("anomaly_count"),
     ]
 
 
 def _segment_select(hour: Column | None, as_of) -> list[Column]:
-    loss = F.round(F.col("_loss"), 3)
+    loss = round_to(F.col("_loss"), 3)
     cols = [
         "segment_id",
         F.col("segment_id").alias("segment_name"),
@@ -86,7 +86,7 @@ def _segment_select(hour: Column | None, as_of) -> list[Column]:
         "p95_latency_ms",
         "jitter_ms",
         "bandwidth_utilization",
-        F.round(F.lit(100.0) - F.col("_loss"), 2).alias("availability_rate"),
+        round_to(F.lit(100) - F.col("_loss"), 2).alias("availability_rate"),
         "total_flows",
         "anomaly_count",
         loss_health(loss).alias("health_status"),
@@ -147,9 +147,9 @@ def root_cause_from_anomalies(samples: DataFrame, as_of=DEFAULT_AS_OF) -> DataFr
         F.col("anomaly_flag") & F.col("root_cause").isNotNull() & (F.col("root_cause") != "NONE")
     )
     g = anomalies.groupBy("segment_id", "segment_type", "location", "root_cause").agg(
-        F.round(F.avg("packet_loss_pct"), 3).alias("packet_loss_rate"),
+        round_to(exact_mean("packet_loss_pct"), 3).alias("packet_loss_rate"),
         F.count(F.lit(1)).alias("affected_flows"),
-        F.round(F.avg("bandwidth_util_pct"), 1).alias("avg_bw_util"),
+        round_to(exact_mean("bandwidth_util_pct"), 1).alias("avg_bw_util"),
     )
     loss = F.col("packet_loss_rate")
     return g.select(
@@ -195,7 +195,7 @@ def dns_health_from_queries(queries: DataFrame, as_of=DEFAULT_AS_OF) -> DataFram
     g = queries.groupBy(F.col("dns_server").alias("server")).agg(
         F.count(F.lit(1)).alias("total_queries"),
         count_true("is_failure").alias("failed_queries"),
-        F.round(F.avg("response_ms"), 2).alias("avg_response_ms"),
+        round_to(exact_mean("response_ms"), 2).alias("avg_response_ms"),
         F.count_if(F.col("response_code") == "NXDOMAIN").alias("nxdomain_count"),
         F.count_if(F.col("response_code") == "TIMEOUT").alias("timeout_count"),
         count_true("is_suspicious").alias("suspicious_queries"),
@@ -279,8 +279,8 @@ def app_health_hourly(sessions: DataFrame) -> DataFrame:
     """Per application and event hour: score, response time and error count."""
     hourly = sessions.filter(F.col("event_timestamp").isNotNull())
     return hourly.groupBy("app_name", F.date_trunc("hour", "event_timestamp").alias("timestamp")).agg(
-        F.round(F.avg("experience_score"), 1).alias("experience_score"),
-        F.round(F.avg("response_time_ms"), 0).alias("avg_response_time_ms"),
+        round_to(exact_mean("experience_score"), 1).alias("experience_score"),
+        round_to(exact_mean("response_time_ms"), 0).alias("avg_response_time_ms"),
         count_true("has_error").alias("error_count"),
     )
 

@@ -10,7 +10,7 @@ WITH kept AS (
     SELECT *, row_number() OVER (PARTITION BY session_id ORDER BY event_timestamp DESC NULLS LAST, app_name DESC NULLS LAST) AS rn
     FROM kept) WHERE rn = 1
 ), mart AS (
-  SELECT app_name, round(avg(experience_score), 1) AS experience_score, round(avg(response_time_ms), 0) AS avg_response_time_ms,
+  SELECT app_name, round(CAST(avg(CAST(experience_score AS DECIMAL(28,10))) AS DECIMAL(38,10)), 1) AS experience_score, round(CAST(avg(CAST(response_time_ms AS DECIMAL(28,10))) AS DECIMAL(38,10)), 0) AS avg_response_time_ms,
          round(100.0 * count(*) FILTER (WHERE is_crash) / count(*), 2) AS crash_rate,
          round(100.0 * count(*) FILTER (WHERE has_error) / count(*), 2) AS error_rate,
          count(DISTINCT user_email) AS active_user_count, count(*) AS total_session_count
@@ -22,6 +22,6 @@ WITH kept AS (
 )
 SELECT count(DISTINCT app_name) AS total_apps,
        count(*) FILTER (WHERE health_status = 'HEALTHY') AS healthy, count(*) FILTER (WHERE health_status = 'DEGRADED') AS degraded,
-       count(*) FILTER (WHERE health_status = 'CRITICAL') AS critical, round(avg(experience_score), 1) AS avg_score,
-       round(avg(avg_response_time_ms), 0) AS avg_response_ms, coalesce(sum(active_user_count), 0) AS total_users
+       count(*) FILTER (WHERE health_status = 'CRITICAL') AS critical, round(CAST(avg(CAST(experience_score AS DECIMAL(28,10))) AS DECIMAL(38,10)), 1) AS avg_score,
+       round(CAST(avg(CAST(avg_response_time_ms AS DECIMAL(28,10))) AS DECIMAL(38,10)), 0) AS avg_response_ms, coalesce(sum(active_user_count), 0) AS total_users
 FROM labelled

@@ -15,6 +15,6 @@ SELECT count(*) FILTER (WHERE status <> 'RESOLVED' AND priority = 'P1') AS p1_op
        count(*) FILTER (WHERE status <> 'RESOLVED' AND priority = 'P4') AS p4_open,
        count(*) FILTER (WHERE status <> 'RESOLVED') AS total_open,
        count(*) FILTER (WHERE status = 'RESOLVED' AND CAST(resolved_at AS DATE) = DATE '2026-04-01') AS resolved_today,
-       round(avg(mttr_minutes) FILTER (WHERE status = 'RESOLVED') / 60, 1) AS avg_mttr_hours,
+       round(CAST(CAST(avg(CAST(mttr_minutes AS DECIMAL(28,10))) FILTER (WHERE status = 'RESOLVED') AS DECIMAL(38,10)) / 60 AS DECIMAL(38,10)), 1) AS avg_mttr_hours,
        round(100.0 * count(*) FILTER (WHERE sla_breached) / nullif(count(*), 0), 1) AS sla_breach_rate
 FROM w

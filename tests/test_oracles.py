@@ -12,7 +12,11 @@ ORACLES = oracle_queries()
 # Entry point per oracle name where the names differ.
 ENTRY = {"parse_dns_log": "parse_dns_log_lines"}
 # Queries whose SQL fixes the row order.
-ORDERED = {"degraded_apps", "issues_by_category", "dept_salary_summary", "location_headcount", "salary_band_distribution", "employee_page"}
+ORDERED = {
+    "degraded_apps", "issues_by_category", "dept_salary_summary", "location_headcount", "salary_band_distribution",
+    "employee_page", "compliance_by_type", "os_distribution", "stale_noncompliant_devices", "worst_sprawl",
+    "os_version_share", "network_trend", "critical_open_issues", "employee_search",
+}
 
 
 @pytest.mark.parametrize("name", sorted(ORACLES))
