@@ -76,3 +76,20 @@ def test_unknown_source_writes_nothing(spark, sf001):
     assert RF.refresh_source(spark, store, feeds, "no_such_feed") == []
     out = RF.refresh_source(spark, store, feeds, " DNS_Log_Lines ")
     assert [t for _, t, _ in out] == ["parse_dns_log", "conform_dns_queries", "dns_health_from_queries", "ingestion_status"]
+
+
+def test_dashboard_reads_stored_marts_for_both_families(spark, sf001):
+    from opsmart.plans.serving import Dashboard
+
+    store = _store(spark)
+    RF.endpoint_refresh(spark, store, RF.parquet_feeds(sf001, RF.ENDPOINT_FEEDS))
+    endpoint = Dashboard(store, "endpoint")
+    assert sorted(map(tuple, endpoint.app_kpis().collect())) == sorted(map(tuple, Q.app_kpis(spark, sf001).collect()))
+    assert endpoint.platform_summary().count() == 1
+    net_store = _store(spark)
+    RF.network_refresh(spark, net_store, RF.parquet_feeds(sf001, RF.NETWORK_FEEDS))
+    network = Dashboard(net_store, "network")
+    for df in (network.app_kpis(), network.device_kpis(), network.network_kpis(), network.issue_kpis(),
+               network.sprawl_kpis(), network.domain_status()):
+        assert df.count() == 1
+    assert network.os_version_share().count() == 0
