@@ -6,15 +6,13 @@ import uuid
 
 from pyspark.sql import SparkSession
 
-# Settings every job relies on: UTC wall clock, adaptive re-planning with skew
-# handling, and partition overwrite that replaces only the batches being written.
+# Settings every job relies on: UTC wall clock and adaptive re-planning with skew handling.
+# (Bronze writes ask for dynamic partition overwrite per write, not session-wide.)
 SESSION_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
-    "spark.sql.sources.partitionOverwriteMode": "dynamic",
-    "spark.sql.parquet.mergeSchema": "false",
     "spark.ui.enabled": "false",
 }
 
