@@ -169,3 +169,21 @@ def test_chained_transfers_across_buckets(spark):
         row = table.collect()[0]
         assert row.department == "OPS" and row.status == "ACTIVE", size
         assert {o.seq: o.applied for o in outcomes.collect()} == {1: True, 2: True, 3: False, 4: True, 5: True, 6: True}
+
+
+def test_change_job_stores_table_audit_reports_and_rejections(spark, sf001):
+    import uuid
+
+    from opsmart.plans.workforce_job import apply_employee_changes
+    from opsmart.sources.tables import TableStore
+
+    store = TableStore(spark, f"{spark.conf.get('spark.checkpoint.dir')}/wf-{uuid.uuid4().hex[:8]}")
+    employees = Q.employees_table(spark, sf001)
+    requests = Q.employee_requests_table(spark, sf001)
+    first = dict(((l, t), n) for l, t, n in apply_employee_changes(spark, store, requests, employees=employees))
+    again = dict(((l, t), n) for l, t, n in apply_employee_changes(spark, store, requests, employees=employees))
+    assert first == again
+    transfers = requests.filter("kind = 'transfer'").count()
+    assert first[("silver", "department_transfers")] <= transfers
+    assert first[("silver", "employees")] == W.apply_request_log(employees, requests)[0].count()
+    assert first[("gold", "batch_upload_reports")] == requests.filter("kind = 'batch'").select("batch_ref").distinct().count()
