@@ -115,11 +115,10 @@ class TableStore:
         if old is None or schema != old:
             # Record the widened schema first: an interrupted write then still reads with every column.
             self._write_text(f"{self.location(BRONZE, name)}/{BRONZE_SCHEMA_FILE}", schema.json(), replace=True)
-        # Rebalance on the batch date: adaptive execution sizes the write tasks, splitting a date
-        # that holds most rows and merging small ones, so each date gets few, right-sized files.
+        # No shuffle before the write: a daily feed's input splits each carry one to a few batch
+        # dates, so every task writes a few split-sized files.
         (
-            df.hint("rebalance", "_batch_date")
-            .write.mode("overwrite")
+            df.write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy("_batch_date")
             .parquet(self.location(BRONZE, name))
