@@ -15,7 +15,8 @@ ENTRY = {"parse_dns_log": "parse_dns_log_lines"}
 ORDERED = {
     "degraded_apps", "issues_by_category", "dept_salary_summary", "location_headcount", "salary_band_distribution",
     "employee_page", "compliance_by_type", "os_distribution", "stale_noncompliant_devices", "worst_sprawl",
-    "os_version_share", "network_trend", "critical_open_issues", "employee_search",
+    "os_version_share", "network_trend", "critical_open_issues", "employee_search", "dns_server_list",
+    "slowest_dns_servers", "top_root_causes", "segment_list", "trending_issues", "top_issue_patterns",
 }
 
 
