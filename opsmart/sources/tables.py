@@ -185,3 +185,18 @@ class TableStore:
                 rec = json.loads(self._read_text(f"{base}/{child}"))
                 out[(rec["layer"], rec["table_name"])] = int(rec["row_count"])
         return out
+
+
+def append_evolving(store: TableStore, batches: DataFrame, name: str) -> int:
+    """Append daily batches to a bronze table whose schema may widen; a re-sent batch date replaces itself."""
+    return store.write_bronze(batches, name)
+
+
+def overwrite_snapshot(store: TableStore, df: DataFrame, layer: str, name: str) -> int:
+    """Replace a silver or gold table with ``df`` (as a new committed version)."""
+    return store.write(df, layer, name)
+
+
+def scan_table(store: TableStore, layer: str, name: str) -> DataFrame | None:
+    """Read a table by layer and name (the newest committed version; bronze with all batches)."""
+    return store.read(layer, name)

@@ -9,7 +9,6 @@ import os
 import tempfile
 import time
 
-import duckdb
 import pytest
 
 os.environ["TZ"] = "UTC"
@@ -46,15 +45,6 @@ def sf001():
     return data_dir("sf0.01")
 
 
-@pytest.fixture(scope="session")
-def duck(sf001):
-    con = duckdb.connect()
-    con.execute("SET TimeZone = 'UTC'")
-    for name in FEEDS:
-        con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{sf001}/{name}.parquet')")
-    return con
-
-
 def norm(v):
     """Comparable form of a result value across engines."""
     if isinstance(v, decimal.Decimal):
