@@ -67,6 +67,8 @@ class Step:
     build: Callable[[Context], DataFrame]
     keys: tuple[str, ...] = field(default_factory=tuple)
     after: tuple[str, ...] = field(default_factory=tuple)
+    # For large keyed tables: store by this partition so an upsert rewrites only touched partitions.
+    partition: tuple[str, Callable[[], object]] | None = None
 
     @property
     def wave(self) -> int:
@@ -90,7 +92,8 @@ def _endpoint_steps() -> list[Step]:
         Step(BRONZE, "parse_dns_log", ("dns_log_lines",), lambda c: parse_dns_log(c.feed("dns_log_lines"))),
         Step(BRONZE, "ingest_tickets", ("tickets",), lambda c: ingest(c.feed("tickets"))),
         Step(SILVER, "conform_app_sessions", ("app_sessions",),
-             lambda c: CE.conform_app_sessions(c.bronze("ingest_app_sessions")), ("session_id",)),
+             lambda c: CE.conform_app_sessions(c.bronze("ingest_app_sessions")), ("session_id",),
+             partition=("_event_date", lambda: F.to_date("event_timestamp"))),
         Step(SILVER, "conform_segment_samples", ("segment_samples",),
              lambda c: CE.conform_segment_samples(c.bronze("ingest_segment_samples"))),
         Step(SILVER, "conform_endpoints", ("endpoint_reports",),
@@ -211,6 +214,9 @@ def _write_step(ctx: Context, step: Step) -> int:
     df = step.build(ctx)
     if step.layer == BRONZE:
         return ctx.store.write_bronze(df, step.name)
+    if step.keys and step.partition is not None:
+        part_name, part = step.partition
+        return ctx.store.upsert_partitioned(df, step.layer, step.name, list(step.keys), part(), part_name)
     if step.keys:
         return ctx.store.upsert(df, step.layer, step.name, list(step.keys))
     return ctx.store.write(df, step.layer, step.name)

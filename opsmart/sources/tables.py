@@ -19,7 +19,7 @@ import json
 import time
 import uuid
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
@@ -31,6 +31,8 @@ GOLD = "gold"
 COMMIT_MARKER = "_SUCCESS"
 # Widened schema of a bronze table, kept beside its data (names starting with "_" are not data files).
 BRONZE_SCHEMA_FILE = "_table_schema.json"
+# Marks a keyed table stored by partition (rewritten partition by partition) instead of by version.
+PARTITIONED_MARKER = "_partitioned_by"
 
 
 class TableStore:
@@ -138,6 +140,54 @@ class TableStore:
 
     # Versioned tables ------------------------------------------------------------
 
+    # Keyed tables stored by partition -------------------------------------------------
+
+    def partition_column(self, layer: str, name: str) -> str | None:
+        marker = f"{self.location(layer, name)}/{PARTITIONED_MARKER}"
+        return self._read_text(marker).strip() if self._exists(marker) else None
+
+    def upsert_partitioned(self, df: DataFrame, layer: str, name: str, keys: list[str], partition: Column, part_name: str) -> int:
+        """Merge ``df`` (one row per key) into a table stored by ``partition``, rewriting only
+        the partitions that gain or lose rows.
+
+        Matched keys are found with a scan of the key and partition columns only. The rebuilt
+        partitions are staged first and then replace their old versions (dynamic partition
+        overwrite); re-running the same merge after an interruption gives the same table.
+        Returns the table's row count.
+        """
+        base = self.location(layer, name)
+        batch = df.withColumn(part_name, partition)
+        current = self.read_partitioned(layer, name, keep_partition=True)
+        if current is None:
+            batch.write.mode("overwrite").partitionBy(part_name).parquet(base)
+            self._write_text(f"{base}/{PARTITIONED_MARKER}", part_name, replace=True)
+            return self.read(layer, name).count()
+        old_parts = current.select(*keys, part_name).join(batch.select(*keys), keys, "left_semi").select(part_name)
+        touched = [r[0] for r in old_parts.union(batch.select(part_name)).distinct().collect()]
+        in_touched = F.col(part_name).isin(*[t for t in touched if t is not None])
+        if any(t is None for t in touched):
+            in_touched = in_touched | F.col(part_name).isNull()
+        kept = current.filter(in_touched).join(batch.select(*keys), keys, "left_anti").select(*current.columns)
+        rebuilt = kept.unionByName(batch.select(*current.columns))
+        staging = f"{base}/_staging-{uuid.uuid4().hex[:12]}"
+        rebuilt.write.partitionBy(part_name).parquet(staging)
+        staged = self.spark.read.schema(current.schema).parquet(staging)
+        (
+            staged.write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy(part_name)
+            .parquet(base)
+        )
+        self._fs(staging).delete(self._path(staging), True)
+        return self.read(layer, name).count()
+
+    def read_partitioned(self, layer: str, name: str, keep_partition: bool = False) -> DataFrame | None:
+        part = self.partition_column(layer, name)
+        if part is None:
+            return None
+        df = self.spark.read.parquet(self.location(layer, name))
+        return df if keep_partition else df.drop(part)
+
     def current_version(self, layer: str, name: str) -> str | None:
         base = self.location(layer, name)
         committed = [
@@ -149,11 +199,13 @@ class TableStore:
     def exists(self, layer: str, name: str) -> bool:
         if layer == BRONZE:
             return self._exists(self.location(BRONZE, name))
-        return self.current_version(layer, name) is not None
+        return self.partition_column(layer, name) is not None or self.current_version(layer, name) is not None
 
     def read(self, layer: str, name: str) -> DataFrame | None:
         if layer == BRONZE:
             return self.read_bronze(name)
+        if self.partition_column(layer, name) is not None:
+            return self.read_partitioned(layer, name)
         path = self.current_version(layer, name)
         return self.spark.read.parquet(path) if path else None
 

@@ -93,3 +93,23 @@ def test_dashboard_reads_stored_marts_for_both_families(spark, sf001):
                network.sprawl_kpis(), network.domain_status()):
         assert df.count() == 1
     assert network.os_version_share().count() == 0
+
+
+def test_partitioned_upsert_rewrites_only_touched_days(spark):
+    store = _store(spark)
+    part = F.col("d")
+    first = spark.createDataFrame([("a", 1, "2026-03-01"), ("b", 2, "2026-03-01"), ("c", 3, "2026-03-02")], "k string, v int, d string")
+    store.upsert_partitioned(first, SILVER, "p", ["k"], part, "_day")
+    untouched_day = f"{store.location(SILVER, 'p')}/_day=2026-03-02"
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(untouched_day)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    before = sorted(str(f.getPath().getName()) for f in fs.listStatus(path))
+    # "a" moves from 03-01 to 03-03; "d" is new on 03-03.
+    batch = spark.createDataFrame([("a", 10, "2026-03-03"), ("d", 4, "2026-03-03")], "k string, v int, d string")
+    n = store.upsert_partitioned(batch, SILVER, "p", ["k"], part, "_day")
+    store.upsert_partitioned(batch, SILVER, "p", ["k"], part, "_day")
+    out = sorted((r.k, r.v, r.d) for r in store.read(SILVER, "p").collect())
+    assert n == 4 and out == [("a", 10, "2026-03-03"), ("b", 2, "2026-03-01"), ("c", 3, "2026-03-02"), ("d", 4, "2026-03-03")]
+    assert sorted(str(f.getPath().getName()) for f in fs.listStatus(path)) == before
+    assert "_day" not in store.read(SILVER, "p").columns
