@@ -142,9 +142,16 @@ class TableStore:
 
     # Keyed tables stored by partition -------------------------------------------------
 
-    def partition_column(self, layer: str, name: str) -> str | None:
+    def _partition_info(self, layer: str, name: str) -> tuple[str, list[str]] | None:
         marker = f"{self.location(layer, name)}/{PARTITIONED_MARKER}"
-        return self._read_text(marker).strip() if self._exists(marker) else None
+        if not self._exists(marker):
+            return None
+        part, _, keys = self._read_text(marker).strip().partition("\n")
+        return part, [k for k in keys.split(",") if k]
+
+    def partition_column(self, layer: str, name: str) -> str | None:
+        info = self._partition_info(layer, name)
+        return info[0] if info else None
 
     def upsert_partitioned(self, df: DataFrame, layer: str, name: str, keys: list[str], partition: Column, part_name: str) -> int:
         """Merge ``df`` (one row per key) into a table stored by ``partition``, rewriting only
@@ -160,7 +167,7 @@ class TableStore:
         current = self.read_partitioned(layer, name, keep_partition=True)
         if current is None:
             batch.write.mode("overwrite").partitionBy(part_name).parquet(base)
-            self._write_text(f"{base}/{PARTITIONED_MARKER}", part_name, replace=True)
+            self._write_text(f"{base}/{PARTITIONED_MARKER}", part_name + "\n" + ",".join(keys), replace=True)
             return self.read(layer, name).count()
         old_parts = current.select(*keys, part_name).join(batch.select(*keys), keys, "left_semi").select(part_name)
         touched = [r[0] for r in old_parts.union(batch.select(part_name)).distinct().collect()]
@@ -169,6 +176,14 @@ class TableStore:
             in_touched = in_touched | F.col(part_name).isNull()
         kept = current.filter(in_touched).join(batch.select(*keys), keys, "left_anti").select(*current.columns)
         rebuilt = kept.unionByName(batch.select(*current.columns))
+        # A partition left without rows still has to be replaced: it gets one row whose key is NULL,
+        # which readers skip (keys are never NULL).
+        filled = {r[0] for r in rebuilt.select(part_name).distinct().collect()}
+        emptied = [t for t in touched if t not in filled]
+        if emptied:
+            part_type = current.schema[part_name].dataType
+            tombstones = self.spark.createDataFrame([(t,) for t in emptied], StructType([StructField(part_name, part_type)]))
+            rebuilt = rebuilt.unionByName(tombstones, allowMissingColumns=True)
         staging = f"{base}/_staging-{uuid.uuid4().hex[:12]}"
         rebuilt.write.partitionBy(part_name).parquet(staging)
         staged = self.spark.read.schema(current.schema).parquet(staging)
@@ -182,10 +197,13 @@ class TableStore:
         return self.read(layer, name).count()
 
     def read_partitioned(self, layer: str, name: str, keep_partition: bool = False) -> DataFrame | None:
-        part = self.partition_column(layer, name)
-        if part is None:
+        info = self._partition_info(layer, name)
+        if info is None:
             return None
+        part, keys = info
         df = self.spark.read.parquet(self.location(layer, name))
+        for k in keys:
+            df = df.filter(F.col(k).isNotNull())
         return df if keep_partition else df.drop(part)
 
     def current_version(self, layer: str, name: str) -> str | None:

@@ -65,18 +65,18 @@ def merge_session_batch(store: TableStore, batch: DataFrame, name: str = SESSION
     """Merge one micro-batch of raw session rows into the keyed session table.
 
     Rows are cleaned and reduced per session_id (latest file date, then latest
-    event time), then upserted; a session in the batch replaces its stored row.
-    Merging the same batch twice leaves the table unchanged.
+    event time); a stored row from a later file than the micro-batch is kept.
+    The table is stored by event date, so only the dates that gain or lose rows
+    are rewritten. Merging the same batch twice leaves the table unchanged.
     """
     rows = clean_app_sessions(batch, keep=(batch_date_of("source_file").alias("_batch"),))
     latest = latest_per_key(rows, ["session_id"], [F.col("_batch"), F.col("event_timestamp")])
     current = store.read(SILVER, name)
     if current is not None:
-        # Keep a stored row that comes from a later file than the micro-batch (files replayed out of order).
         stored = current.join(latest.select("session_id"), "session_id", "left_semi").select(*latest.columns)
         latest = latest_per_key(latest.unionByName(stored), ["session_id"], [F.col("_batch"), F.col("event_timestamp")])
-    merged = upsert(current, latest.select(*SESSION_COLUMNS, "_batch", F.current_timestamp().alias("_processed_at")), ["session_id"])
-    store.write(merged, SILVER, name)
+    merged = latest.select(*SESSION_COLUMNS, "_batch", F.current_timestamp().alias("_processed_at"))
+    store.upsert_partitioned(merged, SILVER, name, ["session_id"], F.to_date("event_timestamp"), "_event_date")
 
 
 def session_upsert_stream(

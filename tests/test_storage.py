@@ -113,3 +113,11 @@ def test_partitioned_upsert_rewrites_only_touched_days(spark):
     assert n == 4 and out == [("a", 10, "2026-03-03"), ("b", 2, "2026-03-01"), ("c", 3, "2026-03-02"), ("d", 4, "2026-03-03")]
     assert sorted(str(f.getPath().getName()) for f in fs.listStatus(path)) == before
     assert "_day" not in store.read(SILVER, "p").columns
+
+
+def test_partitioned_upsert_empties_a_partition(spark):
+    store = _store(spark)
+    part = F.col("d")
+    store.upsert_partitioned(spark.createDataFrame([("a", 1, "x"), ("b", 2, "y")], "k string, v int, d string"), SILVER, "q", ["k"], part, "_d")
+    store.upsert_partitioned(spark.createDataFrame([("a", 5, "y")], "k string, v int, d string"), SILVER, "q", ["k"], part, "_d")
+    assert sorted((r.k, r.v, r.d) for r in store.read(SILVER, "q").collect()) == [("a", 5, "y"), ("b", 2, "y")]
