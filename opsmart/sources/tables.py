@@ -166,7 +166,9 @@ class TableStore:
         batch = df.withColumn(part_name, partition)
         current = self.read_partitioned(layer, name, keep_partition=True)
         if current is None:
-            batch.write.mode("overwrite").partitionBy(part_name).parquet(base)
+            # Rebalance on the partition: adaptive execution sizes tasks per date (splitting a large
+            # date), so a shuffled input does not write one small file per task and date.
+            batch.hint("rebalance", part_name).write.mode("overwrite").partitionBy(part_name).parquet(base)
             self._write_text(f"{base}/{PARTITIONED_MARKER}", part_name + "\n" + ",".join(keys), replace=True)
             return self.read(layer, name).count()
         old_parts = current.select(*keys, part_name).join(batch.select(*keys), keys, "left_semi").select(part_name)
@@ -185,7 +187,7 @@ class TableStore:
             tombstones = self.spark.createDataFrame([(t,) for t in emptied], StructType([StructField(part_name, part_type)]))
             rebuilt = rebuilt.unionByName(tombstones, allowMissingColumns=True)
         staging = f"{base}/_staging-{uuid.uuid4().hex[:12]}"
-        rebuilt.write.partitionBy(part_name).parquet(staging)
+        rebuilt.hint("rebalance", part_name).write.partitionBy(part_name).parquet(staging)
         staged = self.spark.read.schema(current.schema).parquet(staging)
         (
             staged.write.mode("overwrite")
