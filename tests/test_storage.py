@@ -121,3 +121,29 @@ def test_partitioned_upsert_empties_a_partition(spark):
     store.upsert_partitioned(spark.createDataFrame([("a", 1, "x"), ("b", 2, "y")], "k string, v int, d string"), SILVER, "q", ["k"], part, "_d")
     store.upsert_partitioned(spark.createDataFrame([("a", 5, "y")], "k string, v int, d string"), SILVER, "q", ["k"], part, "_d")
     assert sorted((r.k, r.v, r.d) for r in store.read(SILVER, "q").collect()) == [("a", 5, "y"), ("b", 2, "y")]
+
+
+def test_single_feed_refresh_leaves_other_tables_alone(spark, sf001):
+    store = _store(spark)
+    feeds = RF.parquet_feeds(sf001, RF.ENDPOINT_FEEDS + RF.NETWORK_FEEDS)
+    RF.endpoint_refresh(spark, store, feeds, resume=False)
+    before = {name: store.current_version(layer, name) for layer, name in
+              (("silver", "conform_tickets"), ("gold", "issues_from_tickets"), ("gold", "app_health_from_sessions"))}
+    written = RF.refresh_source(spark, store, feeds, "segment_samples")
+    assert [t for _, t, _ in written] == [
+        "ingest_segment_samples", "conform_segment_samples", "segment_health_from_samples",
+        "root_cause_from_anomalies", "segment_health_hourly", "ingestion_status",
+    ]
+    after = {name: store.current_version(layer, name) for layer, name in
+             (("silver", "conform_tickets"), ("gold", "issues_from_tickets"), ("gold", "app_health_from_sessions"))}
+    assert after == before
+
+
+def test_readiness_reports_missing_marts_as_unreadable(spark, sf001):
+    store = _store(spark)
+    steps = [s for s in RF._endpoint_steps() if s.name not in ("dns_health_from_queries", "ingestion_status")]
+    RF.run_steps(spark, store, steps, RF.parquet_feeds(sf001, RF.ENDPOINT_FEEDS))
+    rows = {r.table_name: (r.readable, r.row_count) for r in RF.mart_readiness(spark, store).collect()}
+    assert len(rows) == 8
+    assert rows["dns_metrics"] == (False, None) and rows["data_source_ingestion_status"] == (False, None)
+    assert sum(1 for readable, _ in rows.values() if readable) == 6
