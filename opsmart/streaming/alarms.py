@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from opsmart.operators.conform_network import ALARM_COLUMNS, flatten_alarms
-from opsmart.operators.merge import latest_per_key, upsert
+from opsmart.operators.merge import latest_per_key
 from opsmart.sources.schemas import feed_schema
 from opsmart.sources.tables import SILVER, TableStore
 
@@ -24,14 +24,18 @@ def alarm_file_stream(spark: SparkSession, feed_dir: str, files_per_batch: int =
 
 def merge_alarm_batch(store: TableStore, batch: DataFrame, name: str = ALARM_STATE) -> None:
     """Merge a micro-batch: per alert key the row with the latest event time (then last occurrence) wins,
-    whether it is stored or new, so a late update never replaces a newer state."""
+    whether it is stored or new, so a late update never replaces a newer state.
+
+    The state is stored by event date, so only the dates that gain or lose rows are rewritten.
+    """
     rows = flatten_alarms(batch).select(*ALARM_COLUMNS, F.current_timestamp().alias("_processed_at"))
     order = [F.col(c) for c in ALARM_ORDER]
     current = store.read(SILVER, name)
     if current is not None:
         stored = current.join(rows.select("alert_key").distinct(), "alert_key", "left_semi")
         rows = rows.unionByName(stored.select(*rows.columns))
-    store.write(upsert(current, latest_per_key(rows, ["alert_key"], order), ["alert_key"]), SILVER, name)
+    best = latest_per_key(rows, ["alert_key"], order)
+    store.upsert_partitioned(best, SILVER, name, ["alert_key"], F.to_date("event_timestamp"), "_event_date")
 
 
 def alarm_state_stream(
