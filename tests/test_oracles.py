@@ -21,7 +21,7 @@ ORDERED = {
     "employee_page", "compliance_by_type", "os_distribution", "stale_noncompliant_devices", "worst_sprawl",
     "os_version_share", "network_trend", "critical_open_issues", "employee_search", "dns_server_list",
     "slowest_dns_servers", "top_root_causes", "segment_list", "trending_issues", "top_issue_patterns",
-    "app_trend", "device_page", "app_list",
+    "app_trend", "device_page", "app_list", "versions_by_footprint",
 }
 SCALES = ("sf0.01", "odd")
 
