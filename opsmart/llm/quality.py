@@ -153,14 +153,15 @@ def _with_score(statistics: DataFrame, model: QualityModel) -> DataFrame:
 
 
 def fit_quality_model(statistics: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_ROWS) -> QualityModel:
-    """Grow the forest on at most `sample_rows` documents and calibrate the threshold on all labelled ones.
+    """Grow the forest on about `sample_rows` documents and calibrate the threshold on all labelled ones.
 
     labels: doc_id, quality (1 good, 0 bad). The threshold is the one that rejects most bad rows beyond the good ones
     that it rejects, among those that lose at most GOOD_ROWS_LOST of the good rows; of equally good ones, the middle. Without labels or documents, only
     the fixed rules decide.
     """
     usable = statistics.where(F.col("n_words") >= MIN_WORDS)
-    sample = usable.orderBy(F.xxhash64("doc_id"), *COUNTS).limit(sample_rows).toPandas()
+    share = min(1.0, sample_rows / max(usable.count(), 1))
+    sample = usable.where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) < int(share * (1 << 30))).toPandas()
     if len(sample) < 2:
         return QualityModel(None, math.inf)
     forest = IsolationForest.fit(_features({k: sample[k].to_numpy() for k in COUNTS}))
