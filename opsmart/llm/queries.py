@@ -10,8 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 import opsmart
 
-from opsmart.llm import exact_dedup, quality, url_rules
-from opsmart.session import storage_root
+from opsmart.llm import exact_dedup, packing, pii, quality, url_rules, warc
+from opsmart.session import scratch_root, storage_root
 
 CRAWL_RULES = [
     ("org", "/", "allow"),
@@ -52,3 +52,21 @@ def document_quality(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Quality statistics and verdict of each document."""
     return quality.rate_documents(table(spark, sf_dir, "documents"), table(spark, sf_dir, "labels")).select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "score")
+
+
+def personal_data(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Personal data in each document."""
+    return pii.personal_data(table(spark, sf_dir, "documents"))
+
+
+def packed_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Where each document's tokens stand in training sequences of 4096 tokens."""
+    return packing.pack_documents(table(spark, sf_dir, "documents"))
+
+
+def archived_pages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The pages as found in WARC archives that were written from them."""
+    archives = warc.write_archives(table(spark, sf_dir, "pages"), scratch_root(spark, "warc"))
+    return warc.read_archives(archives, with_payload=False).select(
+        warc.page_of("record_id").alias("page_id"), "payload_bytes", "payload_digest", "record_type",
+        warc.page_of("refers_to").alias("refers_to"))
