@@ -13,6 +13,8 @@ import os
 import zlib
 from bisect import bisect_left, insort
 from collections.abc import Iterator
+from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -21,31 +23,64 @@ from pyspark.sql import functions as F
 
 CAPACITY = 4096
 END_ID = 1
-CACHE_WORDS = 400_000
+CACHE_WORDS = 500_000
+LONGEST_KEPT_WORD = 64
+WORDS_PER_CALL = 200
+TEXTS_PER_CALL = 256
 RANK_GROUP_ROWS = 20_000
 PIECE_SCHEMA = "doc_id long, piece int, start long, length long, ids_crc32 long"
 
 
 class WordIds(dict):
-    """The ids of a word as little-endian bytes, from the tokenizer on first sight.
+    """The ids of a word as little-endian bytes, as the tokenizer gives them.
 
-    The vocabulary's words end at white space, which it drops, so a text's ids are those of its words in a row.
+    The vocabulary's words end at white space, which it drops, so a text's ids are those of its words in a row. A
+    worker process keeps the words that it has met lately, also from one task to the next.
     """
 
     def __init__(self, path: str):
         from tokenizers import Tokenizer
 
         super().__init__()
+        self._older: dict[str, bytes] = {}
         self._tokenizer = Tokenizer.from_file(path)
 
     def __missing__(self, word: str) -> bytes:
+        ids = self._older.get(word)
+        if ids is None:
+            ids = np.array(self._tokenizer.encode(word, add_special_tokens=False).ids, "<u4").tobytes()
+        if len(word) <= LONGEST_KEPT_WORD:
+            self._keep(word, ids)
+        return ids
+
+    def _keep(self, word: str, ids: bytes) -> None:
         if len(self) >= CACHE_WORDS:
+            self._older = dict(self)
             self.clear()
-        ids = self[word] = np.array(self._tokenizer.encode(word, add_special_tokens=False).ids, "<u4").tobytes()
-        return ids
+        self[word] = ids
+
+    def _learn(self, words: list[str]) -> None:
+        """Tokenize many new words in one call each; a token belongs to the word in which it starts."""
+        for at in range(0, len(words), WORDS_PER_CALL):
+            part = words[at : at + WORDS_PER_CALL]
+            found = self._tokenizer.encode(" ".join(part), add_special_tokens=False)
+            ends = np.cumsum([len(w) + 1 for w in part])
+            cuts = np.searchsorted(np.array([start for start, _ in found.offsets], np.int64), ends) * 4
+            ids, start = np.array(found.ids, "<u4").tobytes(), 0
+            for word, end in zip(part, cuts.tolist()):
+                self._keep(word, ids[start:end])
+                start = end
 
-    def of(self, text: str) -> bytes:
-        return b"".join(map(self.__getitem__, text.replace("\n", " ").split(" ")))
+    def of(self, texts: list[str]) -> Iterator[bytes]:
+        split = [text.replace("\n", " ").split(" ") for text in texts]
+        self._learn([w for w in set(chain.from_iterable(split)) if w not in self and w not in self._older and len(w) <= LONGEST_KEPT_WORD])
+        for words in split:
+            yield b"".join(map(self.__getitem__, words))
+
+
+@lru_cache(maxsize=1)
+def _word_ids(path: str) -> WordIds:
+    return WordIds(path)
 
 
 def token_pieces(docs: DataFrame, tokenizer: str, capacity: int = CAPACITY, with_ids: bool = False,
@@ -57,12 +92,13 @@ def token_pieces(docs: DataFrame, tokenizer: str, capacity: int = CAPACITY, with
     end = np.array([END_ID], "<u4").tobytes()
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words = WordIds(tokenizer)
-        for batch in batches:
+        words = _word_ids(tokenizer)
+        parts = (batch.slice(at, TEXTS_PER_CALL) for batch in batches for at in range(0, batch.num_rows, TEXTS_PER_CALL))
+        for batch in parts:
             rows: list[tuple] = []
             ids: list[np.ndarray] = []
-            for key, body in zip(batch.column(0).to_pylist(), batch.column(1)):
-                data = words.of(body.as_py() or "") + end
+            for key, data in zip(batch.column(0).to_pylist(), words.of([x or "" for x in batch.column(1).to_pylist()])):
+                data += end
                 for piece, at in enumerate(range(0, len(data), 4 * capacity)):
                     part = data[at : at + 4 * capacity]
                     rows.append((key, piece, at // 4, len(part) // 4, zlib.crc32(part)))
