@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 import opsmart
 
-from opsmart.llm import exact_dedup, packing, pii, quality, url_rules, warc
+from opsmart.llm import exact_dedup, main_text, ngram_join, packing, pii, quality, url_rules, warc
 from opsmart.session import scratch_root, storage_root
 
 CRAWL_RULES = [
@@ -70,3 +70,13 @@ def archived_pages(spark: SparkSession, sf_dir: str) -> DataFrame:
     return warc.read_archives(archives, with_payload=False).select(
         warc.page_of("record_id").alias("page_id"), "payload_bytes", "payload_digest", "record_type",
         warc.page_of("refers_to").alias("refers_to"))
+
+
+def near_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Groups of documents whose sets of three-word shingles agree to nine tenths."""
+    return ngram_join.similar_documents(table(spark, sf_dir, "documents"), width=3, percent=90)
+
+
+def page_texts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The main text of each page."""
+    return main_text.extract_main_text(table(spark, sf_dir, "pages"))
