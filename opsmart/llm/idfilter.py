@@ -22,8 +22,8 @@ class IdFilter:
     def of(cls, rows: DataFrame, column: str) -> IdFilter:
         """At most BITS / 32 words reach the driver, whatever the number of ids."""
         slot = F.pmod(F.col(column), F.lit(BITS))
-        found = rows.select(F.floor(slot / 32).cast("int").alias("word"), F.shiftleft(F.lit(1).cast("long"), 0).alias("one"), (slot % 32).cast("int").alias("bit")).groupBy(
-            "word").agg(F.expr("bit_or(shiftleft(one, bit))").alias("bits")).toPandas()
+        found = rows.select(F.floor(slot / 32).cast("int").alias("word"), (slot % 32).cast("int").alias("bit")).groupBy(
+            "word").agg(F.expr("bit_or(shiftleft(1L, bit))").alias("bits")).toPandas()
         words = np.zeros(BITS // 32, np.int64)
         words[found["word"]] = found["bits"]
         return cls(rows.sparkSession.sparkContext.broadcast(words))

@@ -6,7 +6,7 @@ pass the size filter are expanded to documents and verified on the whole sets.
 
 Not every pair of a large group of copies is compared. First each shared shingle's documents are compared with one of
 them only; the links found join documents into components. Later rounds take only shingles whose documents still lie in
-different components: two more rounds with other centres, then all remaining pairs across components. So no link
+different components: once more with other centres, then all remaining pairs across components. So no link
 between components is lost, and a group of near copies costs about as many comparisons as it has documents.
 """
 
@@ -16,17 +16,17 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from opsmart.llm.components import components
+from opsmart.llm.idfilter import IdFilter
 from opsmart.llm.textarrays import mixed, shingle_sets
 
 FREQUENT_SHINGLES = 1 << 18
 COUNTED_TOGETHER = 2_000_000
 LEAST_COUNT = 3
-CENTRE_ROUNDS = 3
-FILTER_BITS = 1 << 23
+CENTRE_ROUNDS = 2
 MEMBERS_PER_TASK_KEY = 256
 
 
@@ -114,23 +114,17 @@ def _sizes_fit(a: Column, b: Column, percent: int) -> Column:
 def verified_links(docs: DataFrame, pairs: DataFrame, width: int, percent: int) -> DataFrame:
     """Those of the pairs (a, b) whose whole shingle sets are similar enough.
 
-    Only documents in pairs send their sets, found by a filter of FILTER_BITS bits. The pairs of one `a` are spread
+    Only documents in pairs send their sets, found by a filter of fixed size. The pairs of one `a` are spread
     over several keys if they are many.
     """
     asked = pairs.groupBy("a").count().select("a", F.ceil(F.col("count") / MEMBERS_PER_TASK_KEY).cast("int").alias("keys"))
     wanted = pairs.join(asked, "a").select("a", F.pmod(F.xxhash64("b"), F.col("keys")).cast("int").alias("key"), F.col("b").alias("doc_id"), F.lit(1).alias("part")).union(
         asked.select("a", F.explode(F.sequence(F.lit(0), F.col("keys") - 1)), F.col("a"), F.lit(0))).checkpoint()
-    slot = F.pmod("doc_id", F.lit(FILTER_BITS))
-    bits = wanted.select(slot.alias("slot")).groupBy(F.floor(F.col("slot") / 32).cast("int").alias("word")).agg(
-        F.expr("bit_or(shiftleft(1L, cast(slot % 32 as int)))").alias("bits")).toPandas()
-    words = np.zeros(FILTER_BITS // 32, np.int64)
-    words[bits["word"]] = bits["bits"]
-    words = docs.sparkSession.sparkContext.broadcast(words)
+    known = IdFilter.of(wanted, "doc_id")
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            at = batch.column(0).to_numpy() % FILTER_BITS
-            batch = batch.filter(pa.array((words.value[at // 32] >> (at % 32)) & 1 == 1))
+            batch = batch.filter(pa.array(known.mask(batch.column(0).to_numpy())))
             for start in range(0, batch.num_rows, 1000):
                 part = batch.slice(start, 1000)
                 yield pa.RecordBatch.from_arrays([part.column(0), pa.array([x.tobytes() for x in shingle_sets(part.column(1), width)], pa.binary())], ["doc_id", "shingles"])
@@ -173,23 +167,19 @@ def similar_documents(docs: DataFrame, width: int = 5, percent: int = 80, doc_id
     described = shingle_prefixes(docs, width, percent).checkpoint()
     same = ["n", "first", "second"]
     classes = described.where("n > 0").groupBy(*same).agg(F.min("doc_id").alias("rep"), F.first("prefix").alias("prefix"))
-    classes = classes.select(*same, "rep", F.min("rep").over(_window("n", "prefix")).alias("group"), "prefix").checkpoint()
+    classes = classes.select(*same, "rep", F.min("rep").over(Window.partitionBy("n", "prefix")).alias("group"), "prefix").checkpoint()
 
-    groups = classes.where("rep = group").select(F.col("rep").alias("doc_id"), "n", F.col("rep").alias("component"), F.explode("prefix").alias("shingle"))
-    shared = groups.join(groups.groupBy("shingle").count().where("count > 1"), "shingle", "left_semi")
+    every = classes.select("rep", "n", "group", F.explode("prefix").alias("shingle")).repartition("shingle")
+    shared = every.join(every.groupBy("shingle").count().where("count > 1"), "shingle", "left_semi").checkpoint()
+    leading = shared.where("rep = group").select("shingle", F.col("rep").alias("doc_id"), "n", F.col("rep").alias("component"))
     members = classes.where("rep != group").select(F.col("group").alias("a"), F.col("rep").alias("b"))
-    links = verified_links(docs, _centre_pairs(shared, 0, percent).union(members), width, percent)
-
-    every = classes.select("rep", "n", F.explode("prefix").alias("shingle"))
-    every = every.join(every.groupBy("shingle").count().where("count > 1"), "shingle", "left_semi")
+    links = verified_links(docs, _centre_pairs(leading, 0, percent).union(members), width, percent)
     for turn in range(1, CENTRE_ROUNDS + 1):
-        found = components(links)
-        placed = every.join(found.withColumnRenamed("node", "rep"), "rep", "left").select(
-            "shingle", F.col("rep").alias("doc_id"), "n", F.coalesce("component", "rep").alias("component"))
+        found = components(links).withColumnRenamed("node", "rep")
+        placed = shared.join(found, "rep", "left").select(
+            "shingle", F.col("rep").alias("doc_id"), "n", F.coalesce("component", "rep").alias("component")).checkpoint()
         split = placed.groupBy("shingle").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
-        every = placed.join(split, "shingle", "left_semi").select("shingle", F.col("doc_id").alias("rep"), "n").checkpoint()
-        placed = every.join(found.withColumnRenamed("node", "rep"), "rep", "left").select(
-            "shingle", F.col("rep").alias("doc_id"), "n", F.coalesce("component", "rep").alias("component"))
+        placed = placed.join(split, "shingle", "left_semi").checkpoint()
         pairs = _centre_pairs(placed, turn, percent) if turn < CENTRE_ROUNDS else _pairs_across(placed, percent)
         links = links.union(verified_links(docs, pairs, width, percent))
     found = components(links).select(F.col("node").alias("rep"), "component")
@@ -198,12 +188,6 @@ def similar_documents(docs: DataFrame, width: int = 5, percent: int = 80, doc_id
         "doc_id", F.col("n").alias("n_shingles"), F.coalesce("component", "doc_id").alias("component_id"))
 
 
-def _window(*columns: str):
-    from pyspark.sql import Window
-
-    return Window.partitionBy(*columns)
-
-
 def _pairs_across(shared: DataFrame, percent: int) -> DataFrame:
     """All pairs of a shingle's documents that lie in different components and whose sizes fit."""
     left, right = (shared.select("shingle", *[F.col(c).alias(f"{c}_{side}") for c in ("doc_id", "n", "component")]) for side in "ab")

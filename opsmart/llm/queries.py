@@ -7,10 +7,11 @@ import shutil
 import tempfile
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 import opsmart
 
-from opsmart.llm import exact_dedup, main_text, ngram_join, packing, pii, quality, url_rules, warc
+from opsmart.llm import exact_dedup, main_text, ngram_join, packing, pieces, pii, quality, repeats, url_rules, warc
 from opsmart.session import scratch_root, storage_root
 
 CRAWL_RULES = [
@@ -80,3 +81,14 @@ def near_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:
 def page_texts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The main text of each page."""
     return main_text.extract_main_text(table(spark, sf_dir, "pages"))
+
+
+def encoded_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's SentencePiece ids, with the digest of the text that they decode to."""
+    return pieces.decode(pieces.encode(table(spark, sf_dir, "documents"))).select(
+        "doc_id", "ids", F.size("ids").cast("long").alias("n_ids"), F.sha2("text", 256).alias("text_sha256"))
+
+
+def repeated_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """What is left of each document without byte strings of 200 bytes that occur elsewhere."""
+    return repeats.without_repeats(table(spark, sf_dir, "documents")).drop("kept")
