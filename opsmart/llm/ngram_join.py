@@ -114,7 +114,7 @@ def _sizes_fit(a: Column, b: Column, percent: int) -> Column:
 def verified_links(docs: DataFrame, pairs: DataFrame, width: int, percent: int) -> DataFrame:
     """Those of the pairs (a, b) whose whole shingle sets are similar enough.
 
-    Only documents in pairs send their sets, found by a filter of fixed size. The pairs of one `a` are spread
+    Only documents in pairs send their texts, found by a filter of fixed size. The pairs of one `a` are spread
     over several keys if they are many.
     """
     asked = pairs.groupBy("a").count().select("a", F.ceil(F.col("count") / MEMBERS_PER_TASK_KEY).cast("int").alias("keys"))
@@ -122,19 +122,11 @@ def verified_links(docs: DataFrame, pairs: DataFrame, width: int, percent: int)
         asked.select("a", F.explode(F.sequence(F.lit(0), F.col("keys") - 1)), F.col("a"), F.lit(0))).checkpoint()
     known = IdFilter.of(wanted, "doc_id")
 
-    def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            batch = batch.filter(pa.array(known.mask(batch.column(0).to_numpy())))
-            for start in range(0, batch.num_rows, 1000):
-                part = batch.slice(start, 1000)
-                yield pa.RecordBatch.from_arrays([part.column(0), pa.array([x.tobytes() for x in shingle_sets(part.column(1), width)], pa.binary())], ["doc_id", "shingles"])
-
     def compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         centre, own = None, np.empty(0, np.uint64)
         for batch in batches:
             links: list[tuple[int, int]] = []
-            for a, doc_id, part, data in zip(*(batch.column(k).to_pylist() for k in ("a", "doc_id", "part", "shingles"))):
-                other = np.frombuffer(data, np.uint64)
+            for a, doc_id, part, other in zip(*(batch.column(k).to_pylist() for k in ("a", "doc_id", "part")), shingle_sets(batch.column("text"), width)):
                 if part == 0:
                     centre, own = a, other
                 elif centre == a and len(own) and len(other):
@@ -143,8 +135,8 @@ def verified_links(docs: DataFrame, pairs: DataFrame, width: int, percent: int)
                         links.append((a, doc_id))
             yield pa.RecordBatch.from_arrays([pa.array([x[i] for x in links], pa.int64()) for i in (0, 1)], ["a", "b"])
 
-    found = docs.mapInArrow(sets, "doc_id long, shingles binary").join(wanted, "doc_id")
-    return found.repartition("a", "key").sortWithinPartitions("a", "key", "part").select("a", "doc_id", "part", "shingles").mapInArrow(
+    found = known.keep(docs, "doc_id").join(wanted, "doc_id")
+    return found.repartition("a", "key").sortWithinPartitions("a", "key", "part").select("a", "doc_id", "part", "text").mapInArrow(
         compared, "a long, b long").checkpoint()
 
 
@@ -173,7 +165,8 @@ def similar_documents(docs: DataFrame, width: int = 5, percent: int = 80, doc_id
     shared = every.join(every.groupBy("shingle").count().where("count > 1"), "shingle", "left_semi").checkpoint()
     leading = shared.where("rep = group").select("shingle", F.col("rep").alias("doc_id"), "n", F.col("rep").alias("component"))
     members = classes.where("rep != group").select(F.col("group").alias("a"), F.col("rep").alias("b"))
-    links = verified_links(docs, _centre_pairs(leading, 0, percent).union(members), width, percent)
+    done = _centre_pairs(leading, 0, percent).union(members).checkpoint()
+    links = verified_links(docs, done, width, percent)
     for turn in range(1, CENTRE_ROUNDS + 1):
         found = components(links).withColumnRenamed("node", "rep")
         placed = shared.join(found, "rep", "left").select(
@@ -181,7 +174,9 @@ def similar_documents(docs: DataFrame, width: int = 5, percent: int = 80, doc_id
         split = placed.groupBy("shingle").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
         placed = placed.join(split, "shingle", "left_semi").checkpoint()
         pairs = _centre_pairs(placed, turn, percent) if turn < CENTRE_ROUNDS else _pairs_across(placed, percent)
-        links = links.union(verified_links(docs, pairs, width, percent))
+        seen = done.union(done.select("b", "a"))
+        pairs = pairs.join(seen, ["a", "b"], "left_anti").checkpoint()
+        done, links = done.union(pairs), links.union(verified_links(docs, pairs, width, percent))
     found = components(links).select(F.col("node").alias("rep"), "component")
     known = classes.select(*same, "rep").join(found, "rep", "left").select(*same, F.coalesce("component", "rep").alias("component"))
     return described.select("doc_id", *same).join(known, same, "left").select(
