@@ -114,7 +114,7 @@ def _sizes_fit(a: Column, b: Column, percent: int) -> Column:
 def verified_links(docs: DataFrame, pairs: DataFrame, width: int, percent: int) -> DataFrame:
     """Those of the pairs (a, b) whose whole shingle sets are similar enough.
 
-    Only documents in pairs send their texts, found by a filter of fixed size. The pairs of one `a` are spread
+    Only documents in pairs send their texts, compressed; a filter of fixed size finds them. The pairs of one `a` are spread
     over several keys if they are many.
     """
     asked = pairs.groupBy("a").count().select("a", F.ceil(F.col("count") / MEMBERS_PER_TASK_KEY).cast("int").alias("keys"))
@@ -123,10 +123,11 @@ def verified_links(docs: DataFrame, pairs: DataFrame, width: int, percent: int)
     known = IdFilter.of(wanted, "doc_id")
 
     def compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        centre, own = None, np.empty(0, np.uint64)
+        centre, own, codec = None, np.empty(0, np.uint64), pa.Codec("zstd")
         for batch in batches:
             links: list[tuple[int, int]] = []
-            for a, doc_id, part, other in zip(*(batch.column(k).to_pylist() for k in ("a", "doc_id", "part")), shingle_sets(batch.column("text"), width)):
+            texts = pa.array([codec.decompress(x, n, asbytes=True) for x, n in zip(*(batch.column(k).to_pylist() for k in ("packed", "size")))], pa.binary())
+            for a, doc_id, part, other in zip(*(batch.column(k).to_pylist() for k in ("a", "doc_id", "part")), shingle_sets(texts.cast(pa.string()), width)):
                 if part == 0:
                     centre, own = a, other
                 elif centre == a and len(own) and len(other):
@@ -135,8 +136,16 @@ def verified_links(docs: DataFrame, pairs: DataFrame, width: int, percent: int)
                         links.append((a, doc_id))
             yield pa.RecordBatch.from_arrays([pa.array([x[i] for x in links], pa.int64()) for i in (0, 1)], ["a", "b"])
 
-    found = known.keep(docs, "doc_id").join(wanted, "doc_id")
-    return found.repartition("a", "key").sortWithinPartitions("a", "key", "part").select("a", "doc_id", "part", "text").mapInArrow(
+    def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        codec = pa.Codec("zstd")
+        for batch in batches:
+            texts = [x.encode() for x in batch.column(1).to_pylist()]
+            yield pa.RecordBatch.from_arrays(
+                [batch.column(0), pa.array(map(len, texts), pa.int64()), pa.array([codec.compress(x, asbytes=True) for x in texts], pa.binary())],
+                ["doc_id", "size", "packed"])
+
+    found = known.keep(docs, "doc_id").where("text is not null").mapInArrow(packed, "doc_id long, size long, packed binary").join(wanted, "doc_id")
+    return found.repartition("a", "key").sortWithinPartitions("a", "key", "part").select("a", "doc_id", "part", "size", "packed").mapInArrow(
         compared, "a long, b long").checkpoint()
 
 
@@ -161,8 +170,9 @@ def similar_documents(docs: DataFrame, width: int = 5, percent: int = 80, doc_id
     classes = described.where("n > 0").groupBy(*same).agg(F.min("doc_id").alias("rep"), F.first("prefix").alias("prefix"))
     classes = classes.select(*same, "rep", F.min("rep").over(Window.partitionBy("n", "prefix")).alias("group"), "prefix").checkpoint()
 
-    every = classes.select("rep", "n", "group", F.explode("prefix").alias("shingle")).repartition("shingle")
-    shared = every.join(every.groupBy("shingle").count().where("count > 1"), "shingle", "left_semi").checkpoint()
+    every = classes.select("rep", F.explode("prefix").alias("shingle")).repartition("shingle")
+    shared = every.join(every.groupBy("shingle").agg(F.min("rep").alias("low"), F.max("rep").alias("high")).where("low < high"), "shingle", "left_semi")
+    shared = shared.join(classes.select("rep", "n", "group"), "rep").checkpoint()
     leading = shared.where("rep = group").select("shingle", F.col("rep").alias("doc_id"), "n", F.col("rep").alias("component"))
     members = classes.where("rep != group").select(F.col("group").alias("a"), F.col("rep").alias("b"))
     done = _centre_pairs(leading, 0, percent).union(members).checkpoint()
