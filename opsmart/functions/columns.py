@@ -35,8 +35,8 @@ def is_blank(c: str | Column) -> Column:
 
 
 def parse_iso_ts(c: str | Column) -> Column:
-    """ISO-8601 text to a timestamp; no zone means UTC, a bare date is midnight, junk is NULL."""
-    return col_(c).try_cast("timestamp")
+    """ISO-8601 text to a timestamp; no zone means UTC, a bare date is midnight, a bare time or junk is NULL."""
+    return F.when(col_(c).rlike(r"^\s*\d{4}"), col_(c).try_cast("timestamp"))
 
 
 def parse_ts(c: str | Column, fmt: str) -> Column:
@@ -61,8 +61,11 @@ MEAN_TYPE = "decimal(28,10)"
 
 
 def exact_mean(c: str | Column) -> Column:
-    """Mean of a numeric column computed in decimal arithmetic (NULLs skipped)."""
-    return F.avg(col_(c).cast(MEAN_TYPE))
+    """Mean of a numeric column computed in decimal arithmetic.
+
+    NULLs are skipped, and so are values beyond the decimal's range, which are no measurements.
+    """
+    return F.avg(col_(c).try_cast(MEAN_TYPE))
 
 
 def round_to(x: Column, digits: int) -> Column:

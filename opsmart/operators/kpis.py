@@ -455,6 +455,12 @@ def platform_summary(
     worst: DataFrame,
     statuses: DataFrame,
     as_of=DEFAULT_AS_OF,
+    *,
+    trend: DataFrame,
+    os_distribution: DataFrame,
+    by_category: DataFrame,
+    trending: DataFrame,
+    os_share: DataFrame,
 ) -> DataFrame:
     """One record: the five KPI documents (headline figures plus their bounded top-k lists),
     the feed statuses and the as-of time."""
@@ -472,15 +478,23 @@ def platform_summary(
         doc(
             network_kpi,
             "network",
-            [(top_causes, "top_root_causes", [_desc("packet_loss_rate"), _desc("confidence"), _asc("segment_name"), _asc("root_cause")])],
+            [(top_causes, "top_root_causes", [_desc("packet_loss_rate"), _desc("confidence"), _asc("segment_name"), _asc("root_cause")]),
+             (trend, "trend", [_asc("timestamp")])],
         ),
-        doc(device_kpi, "devices", [(by_type, "compliance_by_type", [_desc("total"), _asc("device_type")])]),
+        doc(device_kpi, "devices", [
+            (by_type, "compliance_by_type", [_desc("total"), _asc("device_type")]),
+            (os_distribution, "os_distribution", [
+                _desc("device_count"), _asc("os_name"), _asc("os_version"), _asc("is_supported"), _asc("is_latest")])]),
         doc(
             issue_kpi,
             "issues",
-            [(critical, "critical_open", [_asc("severity"), _asc("opened_at"), _asc("issue_id")])],
+            [(critical, "critical_open", [_asc("severity"), _asc("opened_at"), _asc("issue_id")]),
+             (by_category, "by_category", [_desc("open_count"), _asc("category")]),
+             (trending, "trending", [_desc("occurrences"), _asc("pattern")])],
         ),
-        doc(sprawl_kpi, "version_sprawl", [(worst, "worst_sprawl", [_desc("version_count"), _asc("software_name")])]),
+        doc(sprawl_kpi, "version_sprawl", [
+            (worst, "worst_sprawl", [_desc("version_count"), _asc("software_name")]),
+            (os_share, "os_version_share", [_desc("count"), _asc("name"), _asc("version"), _asc("is_supported")])]),
     ]
     out = docs[0]
     for d in docs[1:]:

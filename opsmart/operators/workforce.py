@@ -289,6 +289,7 @@ def create_employees(employees: DataFrame, requests: DataFrame, processed_at: Co
         *[F.lit("ACTIVE").alias(c) if c == "status" else F.col(c) for c in FIELDS],
         _now(processed_at).alias("_processed_at"),
     )
+    created = created.join(employees.select("employee_id"), "employee_id", "left_anti")
     return employees.select(*EMPLOYEE_COLUMNS).unionByName(created)
 
 
@@ -360,6 +361,7 @@ def batch_upsert_employees(employees: DataFrame, requests: DataFrame, processed_
         *[F.lit("ACTIVE").alias(c) if c == "status" else F.col(c) for c in FIELDS],
         _now(processed_at).alias("_processed_at"),
     )
+    anonymous = anonymous.join(employees.select("employee_id"), "employee_id", "left_anti")
     return merged.unionByName(anonymous).select(*EMPLOYEE_COLUMNS)
 
 
@@ -708,7 +710,8 @@ def apply_request_log(
         _content_id("batch").alias("employee_id"),
         *[F.lit("ACTIVE").alias(c) if c == "status" else F.col(c) for c in FIELDS],
     )
-    new_rows = created.unionByName(anon)
+    # A request's id derives from its content, so one that an earlier run created is there already.
+    new_rows = created.unionByName(anon).join(employees.select("employee_id"), "employee_id", "left_anti").select("seq", *EMPLOYEE_COLUMNS[:-1])
     table = touched.unionByName(untouched).unionByName(new_rows.drop("seq").withColumn("_processed_at", now))
 
     fresh = new_rows.select("seq", F.col("employee_id").alias("_new_id"), F.lit(True).alias("_fresh"))

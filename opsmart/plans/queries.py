@@ -20,8 +20,9 @@ from opsmart.operators import marts_endpoint as ME
 from opsmart.operators import marts_network as MN
 from opsmart.operators import workforce as W
 from opsmart.plans import refresh as RF
+from opsmart.plans.workforce_job import EMPLOYEES, apply_employee_changes
 from opsmart.session import apply_settings, scratch_root
-from opsmart.sources.tables import TableStore
+from opsmart.sources.tables import SILVER, TableStore
 from opsmart.sources.feeds import ingest, parse_dns_log, read_parquet_feed
 from opsmart.sources.schemas import employee_schema, request_schema
 
@@ -431,6 +432,11 @@ def platform_summary(spark, data_dir, as_of=DEFAULT_AS_OF):
         K.worst_sprawl(sprawl, as_of),
         K.source_status_list(ingestion_status(spark, data_dir, as_of), as_of),
         as_of,
+        trend=K.network_trend(segment_health_hourly(spark, data_dir, as_of), as_of),
+        os_distribution=K.os_distribution(devices, as_of),
+        by_category=K.issues_by_category(issues, as_of),
+        trending=K.trending_issues(issues, as_of),
+        os_share=K.os_version_share(sprawl, as_of),
     )
 
 
@@ -532,8 +538,10 @@ def batch_upload_report(spark, data_dir):
 
 @query
 def employee_change_batch(spark, data_dir):
-    table, _ = W.apply_request_log(employees_table(spark, data_dir), employee_requests_table(spark, data_dir))
-    return table
+    """The employee table as stored by the change job, beside its transfer audit, upload reports and rejections."""
+    store = TableStore(spark, scratch_root(spark, "employee-changes"))
+    apply_employee_changes(spark, store, employee_requests_table(spark, data_dir), employees_table(spark, data_dir))
+    return store.read(SILVER, EMPLOYEES)
 
 
 # Whole jobs ------------------------------------------------------------------------

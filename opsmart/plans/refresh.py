@@ -67,6 +67,8 @@ class Step:
     build: Callable[[Context], DataFrame]
     keys: tuple[str, ...] = field(default_factory=tuple)
     after: tuple[str, ...] = field(default_factory=tuple)
+    # Silver tables of other feeds without which the step can't run.
+    needs: tuple[str, ...] = ()
     # For large keyed tables: store by this partition so an upsert rewrites only touched partitions.
     partition: tuple[str, Callable[[], object]] | None = None
 
@@ -151,7 +153,8 @@ def _network_steps() -> list[Step]:
              lambda c: MN.root_cause_from_congestion(c.silver("conform_throughput"), c.as_of)),
         Step(GOLD, "device_health_from_inventory", ("inventory_records", "device_polls"),
              lambda c: MN.device_health_from_inventory(
-                 c.silver("conform_inventory"), c.store.read(SILVER, "conform_device_polls"), c.as_of)),
+                 c.silver("conform_inventory"), c.silver("conform_device_polls"), c.as_of),
+             needs=("conform_inventory", "conform_device_polls")),
         Step(GOLD, "sensor_health_from_throughput", ("throughput_samples",),
              lambda c: MN.sensor_health_from_throughput(c.silver("conform_throughput"), c.as_of)),
         Step(GOLD, "issues_from_alarms", ("alarms",),
@@ -205,8 +208,15 @@ def parquet_feeds(data_dir: str, names: Iterable[str]) -> dict[str, tuple[str, s
 
 
 def run_id_for(feeds: dict[str, tuple[str, str]], as_of, family: str) -> str:
-    """A run id fixed by the inputs and as-of time, so a restart continues the same run."""
-    text = "|".join([family, str(as_of_value(as_of))] + [f"{k}={v[0]}:{v[1]}" for k, v in sorted(feeds.items())])
+    """A run id fixed by the inputs and as-of time, so a restart continues the same run.
+
+    The inputs are the feeds' files with their sizes and modification times: a corrected file starts a new run.
+    """
+    files = SparkSession.active().read.format("binaryFile").option("recursiveFileLookup", "true").load(
+        sorted({path for path, _ in feeds.values()}))
+    state = files.select(F.struct("path", "length", "modificationTime").cast("string").alias("file")).agg(
+        F.count("file"), F.sum(F.pmod(F.xxhash64("file"), F.lit(1 << 40)))).first()
+    text = "|".join([family, str(as_of_value(as_of)), str(tuple(state))] + [f"{k}={v[0]}:{v[1]}" for k, v in sorted(feeds.items())])
     return hashlib.sha256(text.encode()).hexdigest()[:16]
 
 
@@ -296,7 +306,10 @@ def refresh_source(
     for family_feeds, steps in ((ENDPOINT_FEEDS, _endpoint_steps()), (NETWORK_FEEDS, _network_steps())):
         if name in family_feeds:
             # The family status table lists every feed of the family, so it is always included.
+            # A mart that also reads another feed's table waits until that table exists.
             chosen = [s for s in steps if name in s.feeds]
+            built = {s.name for s in chosen}
+            chosen = [s for s in chosen if all(t in built or store.read(SILVER, t) is not None for t in s.needs)]
             return run_steps(spark, store, chosen, feeds, as_of)
     return []
 

@@ -8,6 +8,7 @@ silver or gold. Either family's marts serve the same queries.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from opsmart.config import DEFAULT_AS_OF
 from opsmart.operators import kpis as K
@@ -96,4 +97,22 @@ class Dashboard:
             self.app_kpis(), self.degraded_apps(), self.network_kpis(), self.top_root_causes(), self.device_kpis(),
             self.compliance_by_type(), self.issue_kpis(), self.critical_open_issues(), self.sprawl_kpis(),
             self.worst_sprawl(), self.source_status_list(), self.as_of,
+            trend=self.network_trend(), os_distribution=self.os_distribution(), by_category=self.issues_by_category(),
+            trending=self.trending_issues(), os_share=self.os_version_share(),
         )
+
+    def network_trend(self) -> DataFrame:
+        """Loss, latency and use by time of day; the network family keeps one point for each run."""
+        hourly = self.store.read(GOLD, "segment_health_hourly")
+        if hourly is None:
+            hourly = self.mart("network_performance_summary").withColumn("snapshot_hour", F.date_trunc("hour", "last_updated"))
+        return K.network_trend(hourly, self.as_of)
+
+    def stale_noncompliant_devices(self) -> DataFrame:
+        return K.stale_noncompliant_devices(self.mart("device_health_summary"))
+
+    def slowest_dns_servers(self) -> DataFrame:
+        return K.slowest_dns_servers(self.mart("dns_metrics"))
+
+    def versions_by_footprint(self) -> DataFrame:
+        return K.versions_by_footprint(self.mart("version_sprawl_summary"))

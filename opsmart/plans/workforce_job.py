@@ -4,7 +4,7 @@ Writes, under a ``TableStore``:
 
 * ``silver/employees``: the new employee table, as a new committed version;
 * ``silver/department_transfers``: every valid transfer request with whether it applied,
-  appended (re-running the same log replaces, not duplicates, its rows);
+  appended under the log's id;
 * ``gold/batch_upload_reports``: one row per uploaded batch;
 * ``gold/rejected_requests``: requests that changed nothing, with the reason.
 """
@@ -29,23 +29,39 @@ def apply_employee_changes(
     requests: DataFrame,
     employees: DataFrame | None = None,
     kinds: tuple[str, ...] | None = None,
+    log_id: str | None = None,
 ) -> list[tuple[str, str, int]]:
     """Apply ``requests`` (optionally only some kinds) to the stored employee table, or to
-    ``employees`` when given, and store the results; returns (layer, table, rows) per table written."""
+    ``employees`` when given, and store the results; returns (layer, table, rows) per table written.
+
+    A log is applied once: a second run with the same ``log_id`` (by default an id of its content) changes nothing.
+    """
     base = employees if employees is not None else store.read(SILVER, EMPLOYEES)
     if base is None:
         raise FileNotFoundError("no employee table: pass one or store it first")
     log = requests if kinds is None else requests.filter(F.col("kind").isin(*kinds))
+    log_id = log_id or _content_id(log)
+    run_id = f"employee-changes-{log_id}"
+    steps = [(SILVER, TRANSFERS), (GOLD, UPLOAD_REPORTS), (GOLD, REJECTED), (SILVER, EMPLOYEES)]
+    done = store.completed(run_id)
+    if all(step in done for step in steps):
+        return [(*step, done[step]) for step in steps]
+
     now = F.current_timestamp()
     table, outcomes = W.apply_request_log(base, log, processed_at=now)
-    written = [(SILVER, EMPLOYEES, store.write(table, SILVER, EMPLOYEES))]
-
-    audit = W.transfer_audit(base, log, processed_at=now, outcomes=outcomes)
+    audit = W.transfer_audit(base, log, processed_at=now, outcomes=outcomes).withColumn("log_id", F.lit(log_id))
     previous = store.read(SILVER, TRANSFERS)
     if previous is not None:
-        audit = previous.join(audit.select("seq"), "seq", "left_anti").unionByName(audit)
-    written.append((SILVER, TRANSFERS, store.write(audit, SILVER, TRANSFERS)))
-
-    written.append((GOLD, UPLOAD_REPORTS, store.write(W.batch_upload_report(base, log), GOLD, UPLOAD_REPORTS)))
-    written.append((GOLD, REJECTED, store.write(W.rejected_requests(log, outcomes), GOLD, REJECTED)))
+        audit = previous.filter(F.col("log_id") != log_id).unionByName(audit)
+    results = dict(zip(steps, (audit, W.batch_upload_report(base, log), W.rejected_requests(log, outcomes), table)))
+    # The employee table comes last: until it is written, a restart finds the employees that the log applies to.
+    written = [(*step, store.write(results[step], *step)) for step in steps]
+    for layer, name, rows in written:
+        store.mark_done(run_id, layer, name, rows)
     return written
+
+
+def _content_id(log: DataFrame) -> str:
+    """An id that equal request logs share."""
+    rows, total = log.agg(F.count(F.lit(1)), F.sum(F.pmod(F.xxhash64(*log.columns), F.lit(1 << 40)))).first()
+    return f"{rows}-{total or 0:x}"
