@@ -1,14 +1,16 @@
 """Table storage under one root folder, without a table format.
 
-* Bronze tables are parquet partitioned by ``_batch_date``. A write replaces
-  exactly the batch dates present in the new data (dynamic partition
-  overwrite), so re-ingesting a day never duplicates it, and other days are
-  untouched. New columns are allowed; reads merge the schemas of all batches.
-* Silver and gold tables are written as immutable versions
+* Bronze tables and large keyed tables are stored by partition. A write puts
+  the partitions that it replaces into a folder of its own and then commits a
+  manifest, a small file that names the folder holding each partition. Readers
+  follow the newest manifest, so a cut-off write is never visible, other
+  partitions keep their files, and running the write again completes it.
+* Bronze tables are partitioned by ``_batch_date``: re-ingesting a day replaces
+  that day. New columns are allowed; older batches read them as NULL.
+* The other silver and gold tables are written as immutable versions
   (``<table>/v<millis>-<id>/``). A version counts only once its job has
   committed (the ``_SUCCESS`` marker), and readers take the newest committed
-  version, so a cut-off write is never visible and the table being read is
-  never the one being written.
+  version.
 * A run log records which tables a run has completed, so a restarted run
   can skip them.
 """
@@ -18,21 +20,30 @@ from __future__ import annotations
 import json
 import time
 import uuid
+from collections.abc import Iterable, Sequence
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from opsmart.operators.merge import upsert
+from opsmart.operators.merge import latest_per_key, reject_null_keys, upsert
 
 BRONZE = "bronze"
 SILVER = "silver"
 GOLD = "gold"
 COMMIT_MARKER = "_SUCCESS"
-# Widened schema of a bronze table, kept beside its data (names starting with "_" are not data files).
-BRONZE_SCHEMA_FILE = "_table_schema.json"
-# Marks a keyed table stored by partition (rewritten partition by partition) instead of by version.
-PARTITIONED_MARKER = "_partitioned_by"
+# Manifests of a table stored by partition, numbered from 1, beside the folders of its writes.
+MANIFESTS = "_manifests"
+WRITE_COLUMN = "_write"
+BATCH_DATE = "_batch_date"
+NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+
+
+def _partition_value(folder: str) -> str | None:
+    """The value in a partition folder's name (column=value), as text."""
+    value = unquote(folder.partition("=")[2])
+    return None if value == NULL_PARTITION else value
 
 
 class TableStore:
@@ -60,20 +71,17 @@ class TableStore:
             return []
         return [str(s.getPath().getName()) for s in self._fs(path).listStatus(self._path(path))]
 
-    def _write_text(self, path: str, text: str, replace: bool = False) -> None:
+    def _write_text(self, path: str, text: str) -> bool:
+        """Write a small file in one step. False if it already exists."""
         fs = self._fs(path)
-        if replace:
-            out = fs.create(self._path(path), True)
-            out.write(bytearray(text.encode("utf-8")))
-            out.close()
-            return
         tmp = f"{path}.{uuid.uuid4().hex}.tmp"
         out = fs.create(self._path(tmp), True)
         out.write(bytearray(text.encode("utf-8")))
         out.close()
-        if not fs.rename(self._path(tmp), self._path(path)):
-            # The record already exists (an earlier attempt of the same run wrote it); drop our copy.
-            fs.delete(self._path(tmp), False)
+        if not self._exists(path) and fs.rename(self._path(tmp), self._path(path)):
+            return True
+        fs.delete(self._path(tmp), False)
+        return False
 
     def _read_text(self, path: str) -> str:
         fs = self._fs(path)
@@ -92,121 +100,113 @@ class TableStore:
     def location(self, layer: str, name: str) -> str:
         return f"{self.root}/{layer}/{name}"
 
-    # Bronze --------------------------------------------------------------------
+    # Tables stored by partition --------------------------------------------------
 
-    def bronze_schema(self, name: str) -> StructType | None:
-        path = f"{self.location(BRONZE, name)}/{BRONZE_SCHEMA_FILE}"
-        if not self._exists(path):
+    def _manifest(self, layer: str, name: str) -> dict | None:
+        """The newest manifest: its number, the table's schema, and each partition folder's write and row count."""
+        base = f"{self.location(layer, name)}/{MANIFESTS}"
+        numbers = [int(c.removesuffix(".json")) for c in self._children(base) if c.endswith(".json")]
+        if not numbers:
             return None
-        return StructType.fromJson(json.loads(self._read_text(path)))
+        return json.loads(self._read_text(f"{base}/{max(numbers)}.json")) | {"number": max(numbers)}
 
-    def write_bronze(self, df: DataFrame, name: str) -> int:
-        """Write batches into a bronze table, replacing only the batch dates present in ``df``.
+    def replace_partitions(
+        self, df: DataFrame, layer: str, name: str, part_name: str, replaced: Iterable = (), schema: StructType | None = None
+    ) -> int:
+        """Make the rows of ``df`` the whole content of their partitions; returns the table's row count.
 
-        Columns new to the table are added to its stored schema (older batches read
-        them as NULL); an existing column keeps its type. Returns the table's row count.
+        ``part_name`` is a date or text column. Partitions in ``replaced`` without rows in ``df`` become empty.
+        ``schema`` is the table's, if it has more columns than ``df``.
         """
-        old = self.bronze_schema(name)
-        data_fields = [f for f in df.schema.fields if f.name != "_batch_date"]
-        if old is not None:
-            known = {f.name for f in old.fields}
-            fields = [f for f in old.fields if f.name != "_batch_date"] + [f for f in data_fields if f.name not in known]
-        else:
-            fields = data_fields
-        schema = StructType(fields + [StructField("_batch_date", StringType(), True)])
-        if old is None or schema != old:
-            # Record the widened schema first: an interrupted write then still reads with every column.
-            self._write_text(f"{self.location(BRONZE, name)}/{BRONZE_SCHEMA_FILE}", schema.json(), replace=True)
-        # No shuffle before the write: a daily feed's input splits each carry one to a few batch
-        # dates, so every task writes a few split-sized files.
-        (
-            df.write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("_batch_date")
-            .parquet(self.location(BRONZE, name))
-        )
-        return self.read_bronze(name).count()
-
-    def read_bronze(self, name: str) -> DataFrame | None:
-        """The bronze table with the union of all batches' columns (NULL where a batch lacks one)."""
-        path = self.location(BRONZE, name)
-        if not self._exists(path):
-            return None
-        schema = self.bronze_schema(name)
-        if schema is not None:
-            return self.spark.read.schema(schema).parquet(path)
-        df = self.spark.read.option("mergeSchema", "true").parquet(path)
-        return df.withColumn("_batch_date", F.col("_batch_date").cast("string"))
-
-    # Versioned tables ------------------------------------------------------------
-
-    # Keyed tables stored by partition -------------------------------------------------
+        base = self.location(layer, name)
+        old = self._manifest(layer, name) or {"number": 0, "partitions": {}}
+        own = StructType([f for f in df.schema.fields if f.name != part_name] + [df.schema[part_name]])
+        write = f"w{uuid.uuid4().hex[:12]}"
+        path = f"{base}/{WRITE_COLUMN}={write}"
+        df.write.partitionBy(part_name).parquet(path)
+        # Only footers are read to count: the partition's value comes from the folder name.
+        rows = dict(map(tuple, self.spark.read.schema(own).parquet(path).groupBy(F.col(part_name).cast("string")).count().collect()))
+        gone = {None if v is None else str(v) for v in replaced}
+        partitions = {folder: held for folder, held in old["partitions"].items() if _partition_value(folder) not in gone}
+        for folder in self._children(path):
+            if folder.startswith(f"{part_name}="):
+                partitions[folder] = [write, rows[_partition_value(folder)]]
+        manifest = {"schema": json.loads((schema or own).json()), "partitions": partitions}
+        if not self._write_text(f"{base}/{MANIFESTS}/{old['number'] + 1}.json", json.dumps(manifest)):
+            raise RuntimeError(f"{layer}.{name} was changed by another write at the same time; run this one again")
+        return sum(n for _, n in partitions.values())
 
-    def _partition_info(self, layer: str, name: str) -> tuple[str, list[str]] | None:
-        marker = f"{self.location(layer, name)}/{PARTITIONED_MARKER}"
-        if not self._exists(marker):
+    def read_partitioned(self, layer: str, name: str, keep_partition: bool = False) -> DataFrame | None:
+        """The table as of its newest manifest; the partition column comes last or is left out."""
+        manifest = self._manifest(layer, name)
+        if manifest is None:
             return None
-        part, _, keys = self._read_text(marker).strip().partition("\n")
-        return part, [k for k in keys.split(",") if k]
-
-    def partition_column(self, layer: str, name: str) -> str | None:
-        info = self._partition_info(layer, name)
-        return info[0] if info else None
+        schema = StructType.fromJson(manifest["schema"])
+        base = self.location(layer, name)
+        paths = [f"{base}/{WRITE_COLUMN}={write}/{folder}" for folder, (write, _) in manifest["partitions"].items()]
+        if paths:
+            df = self.spark.read.schema(schema).option("basePath", base).parquet(*paths)
+        else:
+            df = self.spark.createDataFrame([], schema)
+        return df.select(*(schema.names if keep_partition else schema.names[:-1]))
 
-    def upsert_partitioned(self, df: DataFrame, layer: str, name: str, keys: list[str], partition: Column, part_name: str) -> int:
-        """Merge ``df`` (one row per key) into a table stored by ``partition``, rewriting only
-        the partitions that gain or lose rows.
+    def merged_partitions(
+        self, df: DataFrame, layer: str, name: str, keys: list[str], partition: Column, part_name: str, newest: Sequence[Column] = ()
+    ) -> tuple[DataFrame, list]:
+        """What a merge of ``df`` (one row per key) makes of the partitions that it touches: their rows, and their values.
 
-        Matched keys are found with a scan of the key and partition columns only. The rebuilt
-        partitions are staged first and then replace their old versions (dynamic partition
-        overwrite); re-running the same merge after an interruption gives the same table.
-        Returns the table's row count.
+        Matched keys are found with a scan of the key and partition columns only. A matched row takes the values in
+        ``df`` or, with ``newest``, those of the row that comes last in this order. Rows with a NULL key are left out.
         """
-        base = self.location(layer, name)
-        batch = df.withColumn(part_name, partition)
+        batch = reject_null_keys(df, keys).withColumn(part_name, partition)
         current = self.read_partitioned(layer, name, keep_partition=True)
         if current is None:
-            # Rebalance on the partition: adaptive execution sizes tasks per date (splitting a large
-            # date), so a shuffled input does not write one small file per task and date.
-            batch.hint("rebalance", part_name).write.mode("overwrite").partitionBy(part_name).parquet(base)
-            self._write_text(f"{base}/{PARTITIONED_MARKER}", part_name + "\n" + ",".join(keys), replace=True)
-            return self.read(layer, name).count()
-        old_parts = current.select(*keys, part_name).join(batch.select(*keys), keys, "left_semi").select(part_name)
-        touched = [r[0] for r in old_parts.union(batch.select(part_name)).distinct().collect()]
+            return batch, []
+        batch = batch.select(*current.columns)
+        matched = current.select(*keys, part_name).join(batch.select(*keys), keys, "left_semi").select(part_name)
+        touched = [r[0] for r in matched.union(batch.select(part_name)).distinct().collect()]
         in_touched = F.col(part_name).isin(*[t for t in touched if t is not None])
-        if any(t is None for t in touched):
+        if None in touched:
             in_touched = in_touched | F.col(part_name).isNull()
-        kept = current.filter(in_touched).join(batch.select(*keys), keys, "left_anti").select(*current.columns)
-        rebuilt = kept.unionByName(batch.select(*current.columns))
-        # A partition left without rows still has to be replaced: it gets one row whose key is NULL,
-        # which readers skip (keys are never NULL).
-        filled = {r[0] for r in rebuilt.select(part_name).distinct().collect()}
-        emptied = [t for t in touched if t not in filled]
-        if emptied:
-            part_type = current.schema[part_name].dataType
-            tombstones = self.spark.createDataFrame([(t,) for t in emptied], StructType([StructField(part_name, part_type)]))
-            rebuilt = rebuilt.unionByName(tombstones, allowMissingColumns=True)
-        staging = f"{base}/_staging-{uuid.uuid4().hex[:12]}"
-        rebuilt.hint("rebalance", part_name).write.partitionBy(part_name).parquet(staging)
-        staged = self.spark.read.schema(current.schema).parquet(staging)
-        (
-            staged.write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(part_name)
-            .parquet(base)
-        )
-        self._fs(staging).delete(self._path(staging), True)
-        return self.read(layer, name).count()
+        stored = current.filter(in_touched)
+        kept = stored.join(batch.select(*keys), keys, "left_anti")
+        if newest:
+            batch = latest_per_key(batch.unionByName(stored.join(batch.select(*keys), keys, "left_semi")), keys, newest)
+        return batch.unionByName(kept), touched
+
+    def upsert_partitioned(
+        self, df: DataFrame, layer: str, name: str, keys: list[str], partition: Column, part_name: str, newest: Sequence[Column] = ()
+    ) -> int:
+        """Merge ``df`` into a table stored by ``partition``, rewriting only the partitions that gain or lose rows.
+
+        See ``merged_partitions`` for which row wins. Returns the table's row count.
+        """
+        merged, touched = self.merged_partitions(df, layer, name, keys, partition, part_name, newest)
+        # Rebalance on the partition: adaptive execution sizes tasks per date (splitting a large
+        # date), so a shuffled input does not write one small file per task and date.
+        return self.replace_partitions(merged.hint("rebalance", part_name), layer, name, part_name, touched)
 
-    def read_partitioned(self, layer: str, name: str, keep_partition: bool = False) -> DataFrame | None:
-        info = self._partition_info(layer, name)
-        if info is None:
-            return None
-        part, keys = info
-        df = self.spark.read.parquet(self.location(layer, name))
-        for k in keys:
-            df = df.filter(F.col(k).isNotNull())
-        return df if keep_partition else df.drop(part)
+    # Bronze --------------------------------------------------------------------
+
+    def write_bronze(self, df: DataFrame, name: str) -> int:
+        """Write batches into a bronze table, replacing only the batch dates present in ``df``.
+
+        Columns new to the table are added to its schema (older batches read them as NULL); an existing
+        column keeps its type. Returns the table's row count.
+        """
+        manifest = self._manifest(BRONZE, name)
+        old = StructType.fromJson(manifest["schema"]).fields[:-1] if manifest else []
+        known = {f.name for f in old} | {BATCH_DATE}
+        schema = StructType(old + [f for f in df.schema.fields if f.name not in known] + [StructField(BATCH_DATE, StringType(), True)])
+        # No shuffle before the write: a daily feed's input splits each carry one to a few batch
+        # dates, so every task writes a few split-sized files.
+        return self.replace_partitions(df.withColumn(BATCH_DATE, F.col(BATCH_DATE).cast("string")), BRONZE, name, BATCH_DATE, schema=schema)
+
+    def read_bronze(self, name: str) -> DataFrame | None:
+        """The bronze table with the union of all batches' columns (NULL where a batch lacks one)."""
+        return self.read_partitioned(BRONZE, name, keep_partition=True)
+
+    # Versioned tables ------------------------------------------------------------
 
     def current_version(self, layer: str, name: str) -> str | None:
         base = self.location(layer, name)
@@ -217,15 +217,14 @@ class TableStore:
         return f"{base}/{committed[0]}" if committed else None
 
     def exists(self, layer: str, name: str) -> bool:
-        if layer == BRONZE:
-            return self._exists(self.location(BRONZE, name))
-        return self.partition_column(layer, name) is not None or self.current_version(layer, name) is not None
+        return self._manifest(layer, name) is not None or self.current_version(layer, name) is not None
 
     def read(self, layer: str, name: str) -> DataFrame | None:
         if layer == BRONZE:
             return self.read_bronze(name)
-        if self.partition_column(layer, name) is not None:
-            return self.read_partitioned(layer, name)
+        df = self.read_partitioned(layer, name)
+        if df is not None:
+            return df
         path = self.current_version(layer, name)
         return self.spark.read.parquet(path) if path else None
 

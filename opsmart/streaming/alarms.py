@@ -30,12 +30,8 @@ def merge_alarm_batch(store: TableStore, batch: DataFrame, name: str = ALARM_STA
     """
     rows = flatten_alarms(batch).select(*ALARM_COLUMNS, F.current_timestamp().alias("_processed_at"))
     order = [F.col(c) for c in ALARM_ORDER]
-    current = store.read(SILVER, name)
-    if current is not None:
-        stored = current.join(rows.select("alert_key").distinct(), "alert_key", "left_semi")
-        rows = rows.unionByName(stored.select(*rows.columns))
     best = latest_per_key(rows, ["alert_key"], order)
-    store.upsert_partitioned(best, SILVER, name, ["alert_key"], F.to_date("event_timestamp"), "_event_date")
+    store.upsert_partitioned(best, SILVER, name, ["alert_key"], F.to_date("event_timestamp"), "_event_date", order)
 
 
 def alarm_state_stream(

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from opsmart.functions.columns import batch_date_of
 from opsmart.operators.conform_endpoint import SESSION_COLUMNS, clean_app_sessions
 from opsmart.operators.marts_endpoint import app_health_hourly
-from opsmart.operators.merge import latest_per_key, upsert
+from opsmart.operators.merge import latest_per_key
 from opsmart.sources.feeds import add_audit_columns
 from opsmart.sources.schemas import feed_schema
 from opsmart.sources.tables import GOLD, SILVER, TableStore
@@ -19,6 +19,7 @@ SESSION_STATE = "conform_app_sessions"
 HOURLY_TABLE = "app_health_hourly"
 SEEN_TABLE = "app_health_hourly_seen"
 STREAM_SESSIONS = "stream_sessions"
+EVENT_DATE = "_event_date"
 
 
 def session_file_stream(spark: SparkSession, feed_dir: str, files_per_batch: int = 1) -> DataFrame:
@@ -69,14 +70,11 @@ def merge_session_batch(store: TableStore, batch: DataFrame, name: str = SESSION
     The table is stored by event date, so only the dates that gain or lose rows
     are rewritten. Merging the same batch twice leaves the table unchanged.
     """
+    newest = [F.col("_batch"), F.col("event_timestamp")]
     rows = clean_app_sessions(batch, keep=(batch_date_of("source_file").alias("_batch"),))
-    latest = latest_per_key(rows, ["session_id"], [F.col("_batch"), F.col("event_timestamp")])
-    current = store.read(SILVER, name)
-    if current is not None:
-        stored = current.join(latest.select("session_id"), "session_id", "left_semi").select(*latest.columns)
-        latest = latest_per_key(latest.unionByName(stored), ["session_id"], [F.col("_batch"), F.col("event_timestamp")])
-    merged = latest.select(*SESSION_COLUMNS, "_batch", F.current_timestamp().alias("_processed_at"))
-    store.upsert_partitioned(merged, SILVER, name, ["session_id"], F.to_date("event_timestamp"), "_event_date")
+    latest = latest_per_key(rows, ["session_id"], newest).select(
+        *SESSION_COLUMNS, "_batch", F.current_timestamp().alias("_processed_at"))
+    store.upsert_partitioned(latest, SILVER, name, ["session_id"], F.to_date("event_timestamp"), EVENT_DATE, newest)
 
 
 def session_upsert_stream(
@@ -98,11 +96,16 @@ def read_session_state(store: TableStore, name: str = SESSION_STATE) -> DataFram
 
 
 def merge_hourly_batch(store: TableStore, batch: DataFrame, lateness: _dt.timedelta) -> None:
-    """Fold one micro-batch into the deduplicated sessions and re-aggregate only the hours it touches.
+    """Fold one micro-batch into the deduplicated sessions and re-aggregate only the dates it touches.
 
     Rows whose event hour is more than ``lateness`` before the latest event time
     seen in earlier micro-batches are dropped. A session seen again keeps its
-    latest event time; the hours of both its old and new row are recomputed.
+    latest event time. Sessions and hours are stored by event date, and only the
+    dates of a session's old and new row are read in full and rewritten.
+
+    The hours are written before the sessions that they come from: a batch that
+    stopped between two writes still finds the sessions' old dates when it runs
+    again, and ends in the same tables.
     """
     seen = store.read(GOLD, SEEN_TABLE)
     rows = clean_app_sessions(batch)
@@ -115,29 +118,15 @@ def merge_hourly_batch(store: TableStore, batch: DataFrame, lateness: _dt.timede
             .filter(F.col("event_timestamp").isNull() | (F.date_trunc("hour", "event_timestamp") >= F.col("_horizon")))
             .drop("_horizon")
         )
-    fresh = latest_per_key(rows, ["session_id"], [F.col("event_timestamp")])
-    state = store.read(SILVER, STREAM_SESSIONS)
-    if state is not None:
-        old = state.join(fresh.select("session_id"), "session_id", "left_semi").select(*fresh.columns)
-        fresh = latest_per_key(fresh.unionByName(old), ["session_id"], [F.col("event_timestamp")])
-        touched = old.unionByName(fresh)
-    else:
-        touched = fresh
-    store.write(upsert(state, fresh, ["session_id"]), SILVER, STREAM_SESSIONS)
-    sessions = store.read(SILVER, STREAM_SESSIONS)
-
-    hours = (
-        touched.filter(F.col("event_timestamp").isNotNull())
-        .select(F.col("app_name").alias("_app"), F.date_trunc("hour", "event_timestamp").alias("_ts"))
-        .distinct()
-    )
-    same_hour = F.col("app_name").eqNullSafe(F.col("_app")) & (F.col("timestamp") == F.col("_ts"))
-    in_touched = sessions.withColumn("timestamp", F.date_trunc("hour", "event_timestamp")).join(hours, same_hour, "left_semi")
-    recomputed = app_health_hourly(in_touched.drop("timestamp"))
-    hourly = store.read(GOLD, HOURLY_TABLE)
-    if hourly is not None:
-        recomputed = hourly.join(hours, same_hour, "left_anti").unionByName(recomputed)
-    store.write(recomputed, GOLD, HOURLY_TABLE)
+    newest = [F.col("event_timestamp")]
+    fresh = latest_per_key(rows, ["session_id"], newest)
+    sessions, dates = store.merged_partitions(
+        fresh, SILVER, STREAM_SESSIONS, ["session_id"], F.to_date("event_timestamp"), EVENT_DATE, newest)
+    sessions = sessions.persist()
+    hourly = app_health_hourly(sessions.drop(EVENT_DATE)).withColumn(EVENT_DATE, F.to_date("timestamp"))
+    store.replace_partitions(hourly, GOLD, HOURLY_TABLE, EVENT_DATE, dates)
+    store.replace_partitions(sessions.hint("rebalance", EVENT_DATE), SILVER, STREAM_SESSIONS, EVENT_DATE, dates)
+    sessions.unpersist()
 
     latest_event = rows.agg(F.max("event_timestamp").alias("max_event"))
     if seen is not None:

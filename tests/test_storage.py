@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import uuid
 
+import pytest
 from pyspark.sql import functions as F
 
 from opsmart.plans import queries as Q
@@ -100,18 +101,18 @@ def test_partitioned_upsert_rewrites_only_touched_days(spark):
     part = F.col("d")
     first = spark.createDataFrame([("a", 1, "2026-03-01"), ("b", 2, "2026-03-01"), ("c", 3, "2026-03-02")], "k string, v int, d string")
     store.upsert_partitioned(first, SILVER, "p", ["k"], part, "_day")
-    untouched_day = f"{store.location(SILVER, 'p')}/_day=2026-03-02"
-    jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(untouched_day)
-    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    before = sorted(str(f.getPath().getName()) for f in fs.listStatus(path))
+
+    def files_of_untouched_day():
+        return sorted(f for f in store.read(SILVER, "p").inputFiles() if "_day=2026-03-02" in f)
+
+    before = files_of_untouched_day()
     # "a" moves from 03-01 to 03-03; "d" is new on 03-03.
     batch = spark.createDataFrame([("a", 10, "2026-03-03"), ("d", 4, "2026-03-03")], "k string, v int, d string")
     n = store.upsert_partitioned(batch, SILVER, "p", ["k"], part, "_day")
     store.upsert_partitioned(batch, SILVER, "p", ["k"], part, "_day")
     out = sorted((r.k, r.v, r.d) for r in store.read(SILVER, "p").collect())
     assert n == 4 and out == [("a", 10, "2026-03-03"), ("b", 2, "2026-03-01"), ("c", 3, "2026-03-02"), ("d", 4, "2026-03-03")]
-    assert sorted(str(f.getPath().getName()) for f in fs.listStatus(path)) == before
+    assert before and files_of_untouched_day() == before
     assert "_day" not in store.read(SILVER, "p").columns
 
 
@@ -123,6 +124,24 @@ def test_partitioned_upsert_empties_a_partition(spark):
     assert sorted((r.k, r.v, r.d) for r in store.read(SILVER, "q").collect()) == [("a", 5, "y"), ("b", 2, "y")]
 
 
+def test_cut_off_partition_write_loses_no_row(spark, monkeypatch):
+    store = _store(spark)
+    first = spark.createDataFrame([("a", 1, "x"), ("b", 2, "x"), ("c", 3, None)], "k string, v int, d string")
+    batch = spark.createDataFrame([("a", 5, "y"), (None, 7, "y")], "k string, v int, d string")
+    store.upsert_partitioned(first, SILVER, "c", ["k"], F.col("d"), "_d")
+
+    def stop(*_):
+        raise OSError("stopped before the commit")
+
+    with monkeypatch.context() as patch:
+        patch.setattr(store, "_write_text", stop)
+        with pytest.raises(OSError):
+            store.upsert_partitioned(batch, SILVER, "c", ["k"], F.col("d"), "_d")
+    assert sorted((r.k, r.v) for r in store.read(SILVER, "c").collect()) == [("a", 1), ("b", 2), ("c", 3)]
+    assert store.upsert_partitioned(batch, SILVER, "c", ["k"], F.col("d"), "_d") == 3
+    assert sorted((r.k, r.v) for r in store.read(SILVER, "c").collect()) == [("a", 5), ("b", 2), ("c", 3)]
+
+
 def test_single_feed_refresh_leaves_other_tables_alone(spark, sf001):
     store = _store(spark)
     feeds = RF.parquet_feeds(sf001, RF.ENDPOINT_FEEDS + RF.NETWORK_FEEDS)
