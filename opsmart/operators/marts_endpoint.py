@@ -36,9 +36,12 @@ def app_health_from_sessions(
         F.percentile_approx("response_time_ms", [0.95, 0.99], PERCENTILE_ACCURACY).alias("_p"),
         F.round(pct_of_rows("is_crash"), 2).alias("crash_rate"),
         F.round(pct_of_rows("has_error"), 2).alias("error_rate"),
-        F.count_distinct("user_email").alias("active_user_count"),
         F.count(F.lit(1)).alias("total_session_count"),
     )
+    # Users are counted apart: beside percentiles, a distinct count would build and shuffle one sketch per user.
+    users = sessions.select(F.col("app_name").alias("_app"), "user_email").distinct().groupBy("_app").agg(
+        F.count("user_email").alias("active_user_count"))
+    g = g.join(users, F.col("app_name").eqNullSafe(F.col("_app")))
     score = F.col("experience_score")
     return g.select(
         "app_name",

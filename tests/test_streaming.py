@@ -5,6 +5,8 @@ from __future__ import annotations
 import datetime as dt
 import uuid
 
+import pytest
+
 from opsmart.operators import conform_endpoint as CE
 from opsmart.operators import marts_endpoint as ME
 from opsmart.sources.schemas import feed_schema
@@ -93,6 +95,31 @@ def test_hourly_stream_drops_only_rows_beyond_lateness(spark):
     assert dt.datetime(2026, 2, 28, 9) not in hours and dt.datetime(2026, 3, 1, 10) in hours
 
 
+@pytest.mark.parametrize("stopped", [SS.HOURLY_TABLE, SS.STREAM_SESSIONS, SS.SEEN_TABLE])
+def test_hourly_batch_repeated_after_a_stop_gives_the_batch_result(spark, monkeypatch, stopped):
+    store = TableStore(spark, f"{_root(spark)}/tables")
+    schema = feed_schema("app_sessions")
+    first, second = ([_session("a", f"2026-03-0{day}T1{day}:00:00Z", 80.0, f"0{day}")] for day in (1, 2))
+    first, second, both = (
+        spark.createDataFrame([tuple(r.get(f.name) for f in schema.fields) for r in rows], schema) for rows in (first, second, first + second))
+    SS.merge_hourly_batch(store, first, dt.timedelta(days=5))
+
+    def stopping(write):
+        def call(df, layer, name, *rest):
+            if name == stopped:
+                raise OSError("stopped")
+            return write(df, layer, name, *rest)
+        return call
+
+    with monkeypatch.context() as patch:
+        patch.setattr(store, "write", stopping(store.write))
+        patch.setattr(store, "replace_partitions", stopping(store.replace_partitions))
+        with pytest.raises(OSError):
+            SS.merge_hourly_batch(store, second, dt.timedelta(days=5))
+    SS.merge_hourly_batch(store, second, dt.timedelta(days=5))
+    assert _same(store.read(GOLD, SS.HOURLY_TABLE), ME.app_health_hourly(CE.conform_app_sessions(both)))
+
+
 def test_alarm_stream_keeps_newest_state(spark):
     root = _root(spark)
     store = TableStore(spark, f"{root}/tables")
