@@ -5,12 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from opsmart.llm.stored import stored
+
 
 def _relinked(edges: DataFrame) -> DataFrame:
     """One large-star and one small-star step. Edges run from the larger node `a` to the smaller node `b`."""
-    both = edges.union(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
+    both = edges.select(F.inline(F.array(F.struct("a", "b"), F.struct(F.col("b").alias("a"), F.col("a").alias("b")))))
     least = both.groupBy("a").agg(F.least("a", F.min("b")).alias("m"))
-    large = both.join(least, "a").where("b > a").select(F.col("b").alias("a"), F.col("m").alias("b")).distinct()
+    large = both.join(least, "a").where("b > a").select(F.col("b").alias("a"), F.col("m").alias("b"))
     least = large.groupBy("a").agg(F.min("b").alias("m"))
     return large.join(least, "a").where("b != m").select(F.col("b").alias("a"), F.col("m").alias("b")).union(
         least.select("a", F.col("m").alias("b"))).distinct()
@@ -20,13 +22,13 @@ def components(links: DataFrame) -> DataFrame:
     """Each node that has a link, with the smallest node that it reaches: node, component.
 
     links: columns a and b (long), in either direction. Every step halves long chains; the steps end when nothing
-    changes. Steps are cut off from their lineage by checkpoints.
+    changes. Each step's edges are written, which cuts their lineage.
     """
-    edges = links.where("a != b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct().checkpoint()
+    edges = stored(links.where("a != b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct())
     state = None
     while True:
         sums = edges.agg(F.count(F.lit(1)), F.sum(F.pmod(F.xxhash64("a", "b"), F.lit(1 << 40)))).first()
         if tuple(sums) == state:
             break
-        state, edges = tuple(sums), _relinked(edges).checkpoint()
+        state, edges = tuple(sums), stored(_relinked(edges))
     return edges.select(F.col("a").alias("node"), F.col("b").alias("component")).union(edges.select("b", "b").distinct())

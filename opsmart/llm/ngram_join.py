@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from opsmart.llm.components import components
 from opsmart.llm.idfilter import IdFilter
+from opsmart.llm.stored import stored
 from opsmart.llm.textarrays import mixed, shingle_sets
 
 FREQUENT_SHINGLES = 1 << 18
@@ -58,7 +59,7 @@ def frequent_shingles(docs: DataFrame, width: int, limit: int = FREQUENT_SHINGLE
             yield counts()
 
     total = docs.mapInArrow(counted, "shingle long, n long").groupBy("shingle").agg(F.sum("n").alias("n"))
-    ranked = total.select("shingle", F.floor(F.log2("n") * 16).cast("int").alias("rank")).checkpoint()
+    ranked = stored(total.select("shingle", F.floor(F.log2("n") * 16).cast("int").alias("rank")))
     sizes = ranked.groupBy("rank").count().orderBy(F.desc("rank")).collect()
     least, held = 1 << 30, 0
     for rank, count in sizes:
@@ -118,8 +119,10 @@ def verified_links(docs: DataFrame, pairs: DataFrame, width: int, percent: int)
     over several keys if they are many.
     """
     asked = pairs.groupBy("a").count().select("a", F.ceil(F.col("count") / MEMBERS_PER_TASK_KEY).cast("int").alias("keys"))
-    wanted = pairs.join(asked, "a").select("a", F.pmod(F.xxhash64("b"), F.col("keys")).cast("int").alias("key"), F.col("b").alias("doc_id"), F.lit(1).alias("part")).union(
-        asked.select("a", F.explode(F.sequence(F.lit(0), F.col("keys") - 1)), F.col("a"), F.lit(0))).checkpoint()
+    members = pairs.join(asked, "a").select(
+        "a", F.pmod(F.xxhash64("b"), F.col("keys")).cast("int").alias("key"), F.col("b").alias("doc_id"), F.lit(1).alias("part"))
+    centres = asked.select("a", F.explode(F.sequence(F.lit(0), F.col("keys") - 1)), F.col("a"), F.lit(0))
+    wanted = stored(members.union(centres))
     known = IdFilter.of(wanted, "doc_id")
 
     def compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -145,8 +148,8 @@ def verified_links(docs: DataFrame, pairs: DataFrame, width: int, percent: int)
                 ["doc_id", "size", "packed"])
 
     found = known.keep(docs, "doc_id").where("text is not null").mapInArrow(packed, "doc_id long, size long, packed binary").join(wanted, "doc_id")
-    return found.repartition("a", "key").sortWithinPartitions("a", "key", "part").select("a", "doc_id", "part", "size", "packed").mapInArrow(
-        compared, "a long, b long").checkpoint()
+    return stored(found.repartition("a", "key").sortWithinPartitions("a", "key", "part").select(
+        "a", "doc_id", "part", "size", "packed").mapInArrow(compared, "a long, b long"))
 
 
 def _centre_pairs(shared: DataFrame, turn: int, percent: int) -> DataFrame:
@@ -165,27 +168,27 @@ def similar_documents(docs: DataFrame, width: int = 5, percent: int = 80, doc_id
     Returns doc_id, n_shingles, component_id. Rows repeated in full are answered alike.
     """
     docs = _texts(docs, doc_id, text)
-    described = shingle_prefixes(docs, width, percent).checkpoint()
+    described = stored(shingle_prefixes(docs, width, percent))
     same = ["n", "first", "second"]
     classes = described.where("n > 0").groupBy(*same).agg(F.min("doc_id").alias("rep"), F.first("prefix").alias("prefix"))
-    classes = classes.select(*same, "rep", F.min("rep").over(Window.partitionBy("n", "prefix")).alias("group"), "prefix").checkpoint()
+    classes = stored(classes.select(*same, "rep", F.min("rep").over(Window.partitionBy("n", "prefix")).alias("group"), "prefix"))
 
     every = classes.select("rep", F.explode("prefix").alias("shingle")).repartition("shingle")
     shared = every.join(every.groupBy("shingle").agg(F.min("rep").alias("low"), F.max("rep").alias("high")).where("low < high"), "shingle", "left_semi")
-    shared = shared.join(classes.select("rep", "n", "group"), "rep").checkpoint()
+    shared = stored(shared.join(classes.select("rep", "n", "group"), "rep"))
     leading = shared.where("rep = group").select("shingle", F.col("rep").alias("doc_id"), "n", F.col("rep").alias("component"))
     members = classes.where("rep != group").select(F.col("group").alias("a"), F.col("rep").alias("b"))
-    done = _centre_pairs(leading, 0, percent).union(members).checkpoint()
+    done = stored(_centre_pairs(leading, 0, percent).union(members))
     links = verified_links(docs, done, width, percent)
     for turn in range(1, CENTRE_ROUNDS + 1):
         found = components(links).withColumnRenamed("node", "rep")
-        placed = shared.join(found, "rep", "left").select(
-            "shingle", F.col("rep").alias("doc_id"), "n", F.coalesce("component", "rep").alias("component")).checkpoint()
+        placed = stored(shared.join(found, "rep", "left").select(
+            "shingle", F.col("rep").alias("doc_id"), "n", F.coalesce("component", "rep").alias("component")))
         split = placed.groupBy("shingle").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
-        placed = placed.join(split, "shingle", "left_semi").checkpoint()
+        placed = stored(placed.join(split, "shingle", "left_semi"))
         pairs = _centre_pairs(placed, turn, percent) if turn < CENTRE_ROUNDS else _pairs_across(placed, percent)
         seen = done.union(done.select("b", "a"))
-        pairs = pairs.join(seen, ["a", "b"], "left_anti").checkpoint()
+        pairs = stored(pairs.join(seen, ["a", "b"], "left_anti"))
         done, links = done.union(pairs), links.union(verified_links(docs, pairs, width, percent))
     found = components(links).select(F.col("node").alias("rep"), "component")
     known = classes.select(*same, "rep").join(found, "rep", "left").select(*same, F.coalesce("component", "rep").alias("component"))
