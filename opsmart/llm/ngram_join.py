@@ -29,6 +29,14 @@ COUNTED_TOGETHER = 2_000_000
 LEAST_COUNT = 3
 CENTRE_ROUNDS = 2
 MEMBERS_PER_TASK_KEY = 256
+TEXTS_AT_ONCE = 256
+
+
+def _small(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The same rows in short batches, so that a task holds copies of few texts."""
+    for batch in batches:
+        for start in range(0, len(batch), TEXTS_AT_ONCE):
+            yield batch.slice(start, TEXTS_AT_ONCE)
 
 
 def _texts(docs: DataFrame, doc_id: str, text: str) -> DataFrame:
@@ -127,7 +135,7 @@ def verified_links(docs: DataFrame, pairs: DataFrame, width: int, percent: int)
 
     def compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         centre, own, codec = None, np.empty(0, np.uint64), pa.Codec("zstd")
-        for batch in batches:
+        for batch in _small(batches):
             links: list[tuple[int, int]] = []
             texts = pa.array([codec.decompress(x, n, asbytes=True) for x, n in zip(*(batch.column(k).to_pylist() for k in ("packed", "size")))], pa.binary())
             for a, doc_id, part, other in zip(*(batch.column(k).to_pylist() for k in ("a", "doc_id", "part")), shingle_sets(texts.cast(pa.string()), width)):
@@ -141,13 +149,14 @@ def verified_links(docs: DataFrame, pairs: DataFrame, width: int, percent: int)
 
     def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codec = pa.Codec("zstd")
-        for batch in batches:
+        for batch in _small(batches):
+            batch = batch.filter(pa.array(known.mask(batch.column(0).to_numpy())))
             texts = [x.encode() for x in batch.column(1).to_pylist()]
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array(map(len, texts), pa.int64()), pa.array([codec.compress(x, asbytes=True) for x in texts], pa.binary())],
                 ["doc_id", "size", "packed"])
 
-    found = known.keep(docs, "doc_id").where("text is not null").mapInArrow(packed, "doc_id long, size long, packed binary").join(wanted, "doc_id")
+    found = docs.where("doc_id is not null and text is not null").mapInArrow(packed, "doc_id long, size long, packed binary").join(wanted, "doc_id")
     return stored(found.repartition("a", "key").sortWithinPartitions("a", "key", "part").select(
         "a", "doc_id", "part", "size", "packed").mapInArrow(compared, "a long, b long"))
 
