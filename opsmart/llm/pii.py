@@ -2,9 +2,10 @@
 
 E-mail addresses, IP addresses, payment cards and phone numbers in their strict formats are always spans. Generators
 with a high recall propose further spans that may overlap: numbers run together, phone numbers without a country code,
-spelled-out addresses. Boosted trees score them by their format and context. They learn from the candidates that
-coincide with strict spans, and each kind's threshold is calibrated so that few others reach it. Everything runs as
-SQL expressions on the row that holds the text, so texts are never shuffled.
+spelled-out addresses. Boosted trees score them by their format and context. They learn from strict spans, from valid
+candidates after words such as "phone", and from invalid ones or those after words such as "invoice". Each kind's
+threshold is calibrated so that few of the latter reach it. Everything runs as SQL expressions on the row that holds
+the text, so texts are never shuffled.
 """
 
 from __future__ import annotations
@@ -34,9 +35,12 @@ LOOSE = {
     "card": r"(?<![0-9])[0-9]{4}(?:[\x20-]?[0-9]{4}){2}[\x20-]?[0-9]{1,4}(?![0-9])",
     "phone": r"(?<![0-9])(?:\+?[0-9]{1,3}[\x20.-]?)?(?:\([0-9]{3}\)|[0-9]{3})[\x20.-]?[0-9]{3}[\x20.-][0-9]{4}(?![0-9])",
 }
-CONTEXT = r"(?i)\b(?:tel|phone|mobile|fax|call|card|visa|mail|contact|telefon|teléfono|téléphone)\W{0,3}$"
-CONTEXT_CHARS = 16
-FEATURES = 9
+LINK = r"(?:\W{1,2}(?:no|nr|number|me|us|at|on|is)){0,2}\W{0,4}$"
+PERSONAL_WORD = rf"(?i)\b(?:tel|phone|mobile|fax|call|card|visa|e?mail|contact|telefon|teléfono|téléphone){LINK}"
+OTHER_WORD = rf"(?i)\b(?:order|invoice|isbn|item|part|serial|sku|ref|version){LINK}"
+CONTEXT_CHARS = 24
+FEATURES = 10
+VALID, MARKED, USUAL, ATTACHED, PERSONAL, OTHER = 2, 3, 4, 7, 8, 9
 MAX_FALSE_SHARE = 0.02
 
 SPAN = "struct<start:int,kind:int,end:int>"
@@ -54,6 +58,15 @@ def _valid(kind: str, match: Column) -> Column:
     return F.length(_digits(match)).between(9, 15) if kind == "phone" else F.lit(True)
 
 
+def _usual(kind: str, match: Column) -> Column:
+    """Whether a valid candidate also looks as most of its kind do, without any context."""
+    if kind == "email":
+        return match.rlike(r"^[A-Za-z0-9].*[.)\]]\x20?[A-Za-z]{2,}$") & ~match.rlike(r"\.\.")
+    if kind == "phone":
+        return F.startswith(match, F.lit("+")) | _digits(match).rlike("^1?[2-9][0-9]{2}[2-9][0-9]{6}$")
+    return F.length(_digits(match)).isin(15, 16) if kind == "card" else F.lit(True)
+
+
 def _found(text: Column, pattern: str) -> Column:
     """All matches as an array of (start, end, match), in code points."""
     matches = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
@@ -88,14 +101,15 @@ def _strict_spans(text: Column) -> Column:
 
 def _cell(text: Column, kind: str, found: Column) -> Column:
     """The candidate's yes-or-no features as the bits of one number."""
-    match, digits = found["match"], F.length(_digits(found["match"]))
+    match = found["match"]
     around = F.concat(F.substring(text, found["start"], F.when(found["start"] > 0, 1).otherwise(0)), F.lit(" "),
                       F.substring(text, found["end"] + 1, F.lit(1)))
     before = F.substring(text, F.greatest(found["start"] - CONTEXT_CHARS + 1, F.lit(1)), F.least(found["start"], F.lit(CONTEXT_CHARS)))
     bits = [
-        F.lit(kind in ("card", "ip")), F.lit(kind in ("card", "email")), _valid(kind, match), F.startswith(match, F.lit("+")),
-        F.contains(match, F.lit("(")), match.rlike(r"[0-9][\x20-][0-9]"), around.rlike(r"[\w=\"'/]"), before.rlike(CONTEXT),
-        F.contains(match, F.lit("@")) | digits.isin(10, 11, 16)]
+        F.lit(bool(KINDS.index(kind) & 1)), F.lit(bool(KINDS.index(kind) & 2)),
+        _valid(kind, match), F.startswith(match, F.lit("+")) | F.contains(match, F.lit("@")), _usual(kind, match),
+        F.contains(match, F.lit("(")) & F.lit(kind == "phone"), match.rlike(r"[0-9][\x20-][0-9]"), around.rlike(r"[\w=/-]"),
+        before.rlike(PERSONAL_WORD), before.rlike(OTHER_WORD)]
     assert len(bits) == FEATURES
     return sum((bit.cast("int") * (1 << i) for i, bit in enumerate(bits)), F.lit(0))
 
@@ -131,28 +145,45 @@ class SpanModel:
             F.try_element_at(done, F.lit(-1))["end"] > s["start"], done).otherwise(F.concat(done, F.array(s))))
 
 
+def _lessons(cells: np.ndarray, strict: np.ndarray, free: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Positive and all lessons of each feature combination, from its candidates that are strict spans or touch none.
+
+    Positive lessons count once more without '+', '@' and the word before, so that candidates that lack these are judged
+    by the rest. Free candidates that are valid and follow no telling word teach nothing. One lesson for each combination
+    says what its format suggests; it decides where a corpus has no others.
+    """
+    valid, usual, attached, personal, other = (cells >> i & 1 == 1 for i in (VALID, USUAL, ATTACHED, PERSONAL, OTHER))
+    positive = strict + free * (valid & personal & ~other)
+    negative = free * (~valid | other)
+    plain = cells & ~(1 << MARKED | 1 << PERSONAL | 1 << OTHER)
+    positive = positive + np.bincount(plain, positive, len(cells)) + (valid & ~other & (personal | usual & ~attached))
+    return positive, positive + negative + ~(valid & ~other & (personal | usual & ~attached))
+
+
 def fit_span_model(found: DataFrame) -> SpanModel:
-    """Boost trees on the counts of each feature combination; a candidate is positive where a strict span coincides.
+    """Boost trees on the counts of each feature combination.
 
     All documents count, and at most 2**FEATURES counts reach the driver. The threshold of each kind is the lowest at
-    which the candidates accepted beyond strict spans are at most MAX_FALSE_SHARE of all accepted ones.
+    which at most MAX_FALSE_SHARE of the accepted lessons are negative.
     """
     each = found.where(F.size("candidates") > 0).select("strict", F.explode("candidates").alias("c"))
     same = F.exists("strict", lambda s: (s["start"] == F.col("c.start")) & (s["end"] == F.col("c.end")) & (s["kind"] == F.col("c.kind")))
-    tally = each.select("c.cell", same.cast("long").alias("same")).groupBy("cell").agg(
-        F.sum("same").alias("positive"), F.count(F.lit(1)).alias("total")).toPandas()
+    free = ~F.exists("strict", lambda s: (s["start"] < F.col("c.end")) & (F.col("c.start") < s["end"]))
+    tally = each.select("c.cell", same.cast("long").alias("same"), free.cast("long").alias("free")).groupBy("cell").agg(
+        F.sum("same").alias("same"), F.sum("free").alias("free")).toPandas()
     cells = np.arange(1 << FEATURES)
-    bits = (cells[:, None] >> np.arange(FEATURES)) & 1
+    strict, others = np.zeros(len(cells)), np.zeros(len(cells))
     seen = tally["cell"].to_numpy(np.int64)
-    positive, total = np.zeros(len(cells)), np.zeros(len(cells))
-    positive[seen], total[seen] = tally["positive"], tally["total"]
-    score = fit_trees(bits[seen], positive[seen], total[seen]).score(bits)
+    strict[seen], others[seen] = tally["same"], tally["free"]
+    positive, total = _lessons(cells, strict, others)
+    bits = (cells[:, None] >> np.arange(FEATURES)) & 1
+    score = fit_trees(bits, positive, total).score(bits)
     accepted = np.zeros(len(cells), bool)
     for kind in range(len(KINDS)):
         own = np.flatnonzero((cells & 3) == kind)
         order = own[np.argsort(-score[own], kind="stable")]
-        false = (total - positive)[order].cumsum() / np.maximum(total[order].cumsum(), 1)
-        good = np.flatnonzero((false <= MAX_FALSE_SHARE) & (total[order].cumsum() > 0))
+        false = (total - positive)[order].cumsum() / total[order].cumsum()
+        good = np.flatnonzero(false <= MAX_FALSE_SHARE)
         if len(good):
             accepted[own] = score[own] >= max(score[order[good[-1]]], 0.5)
     return SpanModel(accepted.tolist())

@@ -89,6 +89,20 @@ def test_personal_data_is_found_and_replaced(spark, empty):
     assert pii.personal_data(empty).count() == 0
 
 
+@pytest.mark.parametrize("strict_documents", [0, 300])
+def test_local_numbers_and_spelled_out_addresses_are_personal_data(spark, strict_documents):
+    # Addresses and numbers are made up for this test.
+    cases = {1: ("so 509-555-6973 it is", "phone:3:15", "so [PHONE] it is"), 2: ("call me at (509) 555-6973.", "phone:11:25", "call me at [PHONE]."),
+             3: ("ask jo.doe (at) example (dot) org today", "email:4:33", "ask [EMAIL] today"), 4: ("jo[at]example.org", "email:0:17", "[EMAIL]"),
+             5: ("invoice no. 509-555-6973", "", None), 6: ("see x/509-555-6973-12", "", None), 7: ("part 4111 1111 1111 1112", "", None)}
+    others = [(100 + i, f"mail a{i}@example.com or +1 (509) 555-{1000 + i} from 10.0.0.{i % 256}", "x") for i in range(strict_documents)]
+    docs = spark.createDataFrame([(i, text, "x") for i, (text, *_) in cases.items()] + others, DOCS)
+    found, clean = rows_of(pii.personal_data(docs)), rows_of(pii.redact(docs))
+    for i, (text, spans, redacted) in cases.items():
+        assert (found[i].spans, clean[i].text) == (spans, redacted or text)
+        assert found[i].n_phone == found[i].n_email == 0
+
+
 @pytest.mark.parametrize("seed", range(6))
 def test_packing_plan_places_every_piece_without_gaps(seed):
     rng = random.Random(seed)
