@@ -37,9 +37,9 @@ def redacted_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def packed_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenize the documents and place them in sequences of 4096 tokens."""
+    """Tokenize the documents and place them, with their token ids, in sequences of 4096 tokens."""
     prepare(spark)
-    return packing.pack_documents(docs)
+    return packing.pack_documents(docs, with_ids=True)
 
 
 STAGES = [

@@ -12,6 +12,7 @@ from itertools import combinations
 import numpy as np
 import pytest
 
+import corpus_pipeline
 from opsmart.llm import exact_dedup, main_text, ngram_join, packing, pieces, pii, quality, repeats, url_rules, warc
 
 DOCS = "doc_id long, text string, keep_id string"  # one column's name clashes with a result's
@@ -140,6 +141,19 @@ def test_packed_pieces_hold_the_tokenizers_ids(docs, texts, empty):
     assert packing.pack_documents(empty).count() == 0
 
 
+def test_corpus_ends_in_sequences_of_token_ids(spark, docs, texts):
+    from tokenizers import Tokenizer
+
+    tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    sequences: dict[int, list[int]] = {}
+    for r in corpus_pipeline.packed_sequences(spark, docs, "").orderBy("sequence_id", "offset").collect():
+        assert r.offset == len(sequences.setdefault(r.sequence_id, []))
+        sequences[r.sequence_id] += r.ids
+    assert max(map(len, sequences.values())) <= packing.CAPACITY
+    expected = [x for text in texts for x in tokenizer.encode(text or "", add_special_tokens=False).ids + [1]]
+    assert sorted(x for ids in sequences.values() for x in ids) == sorted(expected)
+
+
 def test_pieces_equal_the_library_and_decode_to_the_text(docs, texts):
     from sentencepiece import SentencePieceProcessor
 
