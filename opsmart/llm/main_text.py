@@ -26,8 +26,10 @@ TAG = re.compile(r"""<(/?)([a-zA-Z][^\s/>]*)((?:"[^"]*"|'[^']*'|[^'">])*+)>|<(/?
 ATTRIBUTE = re.compile(r"""(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
 WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
-# Elements whose content is never text of the page.
-UNSEEN = frozenset("head script style noscript template title svg math iframe object canvas select textarea button audio video".split())
+# Elements whose content is never text of the page: up to their own end tag, or at most up to that of a block around them.
+RAW = frozenset("head script style noscript title iframe textarea".split())
+HIDDEN = frozenset("template svg math object canvas select button audio video".split())
+ENDED_BY_SAME = frozenset(("button", "select"))
 BLOCKS = frozenset("""address article aside blockquote body caption center dd details dialog div dl dt fieldset figcaption figure
     footer form h1 h2 h3 h4 h5 h6 header hr html li main menu nav ol p pre section summary table tbody td tfoot th thead tr ul""".split())
 FURNITURE_TAGS = frozenset("aside dialog footer form header menu nav".split())
@@ -66,14 +68,21 @@ def parse(page: str) -> tuple[list[Node], list[tuple[int, str]]]:
     """
     nodes, blocks, text = [Node("", 0, -1, 0)], [], []
     current, at, links = 0, 0, 0
+    hidden: list[str] = []  # the open hidden element and the elements open in it
 
     def add(raw: str) -> None:
-        if raw:
+        if raw and not hidden:
             text.append(raw)
             n = len(raw.strip())
             nodes[current].chars += n
             nodes[current].linked += n if links else 0
 
+    def is_open(name: str) -> bool:
+        up = current
+        while up > 0 and nodes[up].tag != name:
+            up = nodes[up].parent
+        return up > 0
+
     def flush() -> None:
         if text:
             own = " ".join(html_module.unescape("".join(text)).split())
@@ -91,7 +100,19 @@ def parse(page: str) -> tuple[list[Node], list[tuple[int, str]]]:
                 at = end + 3 if end >= 0 else len(page)
             continue
         name = name.lower()
-        if name in UNSEEN:
+        if hidden and name not in RAW:
+            if name in hidden and (closing or name in ENDED_BY_SAME):
+                del hidden[len(hidden) - 1 - hidden[::-1].index(name) :]
+                if closing:
+                    continue
+            elif closing and name in BLOCKS and is_open(name):
+                hidden.clear()
+        if name in HIDDEN or hidden and name in BLOCKS:
+            if not closing and not attributes.endswith("/"):
+                hidden.append(name)
+        elif hidden and name not in RAW:
+            continue
+        elif name in RAW:
             if not closing and not attributes.endswith("/"):
                 end = re.compile(rf"</{name}\s*>" if name != "head" else r"</head\s*>|<body\b|<article\b", re.I).search(page, at)
                 at = (end.start() if name == "head" and not end[0].startswith("</") else end.end()) if end else len(page)

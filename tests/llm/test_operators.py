@@ -221,6 +221,12 @@ def test_main_text_leaves_page_furniture(spark):
     assert found[20].text == found[21].text == found[23].text == ""
 
 
+@pytest.mark.parametrize("name", ["button", "select", "svg", "math", "object", "canvas", "audio", "video", "template"])
+def test_text_after_an_unclosed_element_stays(name):
+    page = f"<body><div>a<{name}><p>b</p>c</div><p>d <{name}>e</{name}>f</p><{name}><div>g</div></{name}>h</body>"
+    assert [text for _, text in main_text.parse(page)[1]] == ["a", "d f", "h"]
+
+
 def test_quality_model_rejects_junk_and_keeps_prose(spark, empty):
     good = [(i, prose(120), "x") for i in range(300)]
     junk = [(1000 + i, " ".join(w + "&&&" for w in prose(120).split(" ")), "x") for i in range(40)]
