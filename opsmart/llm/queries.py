@@ -11,7 +11,9 @@ from pyspark.sql import functions as F
 
 import opsmart
 
-from opsmart.llm import exact_dedup, main_text, ngram_join, packing, pieces, pii, quality, repeats, url_rules, warc
+from opsmart.llm import (
+    exact_dedup, filter_audit, language_id, main_text, ngram_join, packing, pieces, pii, quality, repeats, url_rules, warc,
+)
 from opsmart.session import scratch_root, storage_root
 
 CRAWL_RULES = [
@@ -92,3 +94,16 @@ def encoded_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
     """What is left of each document without byte strings of 200 bytes that occur elsewhere."""
     return repeats.without_repeats(table(spark, sf_dir, "documents")).drop("kept")
+
+
+def filter_interactions(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """What each corpus filter removes from each source, in every order of the filters."""
+    return filter_audit.audit_filters(table(spark, sf_dir, "documents"), table(spark, sf_dir, "labels"))
+
+
+def document_languages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's language, learnt from three quarters of the documents; held_out marks the others."""
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
+    docs = table(spark, sf_dir, "documents")
+    found = language_id.identify_languages(docs, language_id.fit_language_model(docs.where(~held_out)))
+    return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
