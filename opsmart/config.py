@@ -9,7 +9,8 @@ DEFAULT_AS_OF = _dt.datetime(2026, 4, 1, 0, 0, 0)
 
 ENDPOINT_FEEDS = ("app_sessions", "segment_samples", "endpoint_reports", "dns_log_lines", "tickets")
 NETWORK_FEEDS = ("alarms", "device_polls", "app_transactions", "throughput_samples", "inventory_records")
-ALL_FEEDS = ENDPOINT_FEEDS + NETWORK_FEEDS
+MONITORING_FEEDS = ("flows", "infra_alerts")
+ALL_FEEDS = ENDPOINT_FEEDS + NETWORK_FEEDS + MONITORING_FEEDS
 
 # Names under which the dashboards read the eight gold marts.
 DASHBOARD_MARTS = (

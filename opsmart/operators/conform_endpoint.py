@@ -18,6 +18,7 @@ from opsmart.functions.columns import (
     trim_ws,
     upper_trim,
 )
+from opsmart.functions.usable import usable
 from opsmart.operators.merge import latest_per_key
 
 
@@ -60,11 +61,7 @@ SESSION_COLUMNS = (
 
 def clean_app_sessions(sessions: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Filter and normalise session rows (no deduplication); ``keep`` passes extra columns."""
-    kept = sessions.filter(
-        F.col("experience_score").between(0, 100)
-        & (F.col("response_time_ms") > 0)
-        & F.col("session_id").isNotNull()
-    )
+    kept = sessions.filter(usable("app_sessions"))
     return kept.select(
         "session_id",
         parse_iso_ts("timestamp").alias("event_timestamp"),
@@ -125,9 +122,9 @@ SEGMENT_COLUMNS = (
 )
 
 
-def conform_segment_samples(samples: DataFrame, processed_at: Column | None = None) -> DataFrame:
-    """Usable segment samples with rounded loss/latency, health label and anomaly cause."""
-    kept = samples.filter(F.col("packet_loss_pct").isNotNull() & (F.col("latency_ms") > 0))
+def conform_segment_samples(samples: DataFrame, processed_at: Column | None = None, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Usable segment samples with rounded loss/latency, health label and anomaly cause; ``keep`` passes extra columns."""
+    kept = samples.filter(usable("segment_samples"))
     rounded = kept.select(
         parse_iso_ts("timestamp").alias("event_timestamp"),
         trim_ws("segment_id").alias("segment_id"),
@@ -145,12 +142,14 @@ def conform_segment_samples(samples: DataFrame, processed_at: Column | None = No
         "anomaly_flag",
         "anomaly_type",
         "data_source",
+        *keep,
     )
     return rounded.select(
         *SEGMENT_COLUMNS[:-2],
         loss_health(F.col("packet_loss_pct")).alias("health_status"),
         F.when(F.col("anomaly_flag"), F.col("anomaly_type")).otherwise(F.lit("NONE")).alias("root_cause"),
         _stamp(processed_at),
+        *keep,
     )
 
 
@@ -165,11 +164,9 @@ ENDPOINT_COLUMNS = (
 
 def clean_endpoints(reports: DataFrame, as_of=DEFAULT_AS_OF, keep: tuple[str, ...] = ()) -> DataFrame:
     """Normalised device snapshots with support, latest-version and check-in risk flags."""
-    kept = reports.filter(F.col("device_id").isNotNull())
+    kept = reports.filter(usable("endpoint_reports"))
     version = trim_ws("os_version")
-    last_check_in = parse_iso_ts("last_check_in")
-    days = F.datediff(as_of_date(as_of), F.to_date(last_check_in))
-    return kept.select(
+    rows = kept.select(
         "device_id",
         parse_iso_ts("timestamp").alias("event_timestamp"),
         "device_name",
@@ -177,7 +174,7 @@ def clean_endpoints(reports: DataFrame, as_of=DEFAULT_AS_OF, keep: tuple[str, ..
         trim_ws("os_name").alias("os_name"),
         version.alias("os_version"),
         upper_trim("compliance_state").alias("compliance_state"),
-        last_check_in.alias("last_check_in"),
+        parse_iso_ts("last_check_in").alias("last_check_in"),
         "assigned_user",
         "location",
         "encryption_enabled",
@@ -192,10 +189,15 @@ def clean_endpoints(reports: DataFrame, as_of=DEFAULT_AS_OF, keep: tuple[str, ..
         "data_source",
         (~version.isin(*R.UNSUPPORTED_OS_VERSIONS)).alias("is_os_supported"),
         version.isin(*R.LATEST_OS_VERSIONS).alias("is_os_latest"),
-        days.alias("days_since_checkin"),
-        checkin_risk(days).alias("checkin_risk"),
         *keep,
     )
+    return with_checkin_age(rows, as_of)
+
+
+def with_checkin_age(devices: DataFrame, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Devices with the days since their last check-in, and the risk of it, as of a time."""
+    days = F.datediff(as_of_date(as_of), F.to_date("last_check_in"))
+    return devices.withColumn("days_since_checkin", days).withColumn("checkin_risk", checkin_risk(F.col("days_since_checkin")))
 
 
 def conform_endpoints(reports: DataFrame, as_of=DEFAULT_AS_OF, processed_at: Column | None = None) -> DataFrame:
@@ -220,15 +222,10 @@ def suspicious_domain(domain: Column, words=R.SUSPICIOUS_DOMAIN_WORDS) -> Column
 
 
 def conform_dns_queries(
-    parsed: DataFrame, words=R.SUSPICIOUS_DOMAIN_WORDS, processed_at: Column | None = None
+    parsed: DataFrame, words=R.SUSPICIOUS_DOMAIN_WORDS, processed_at: Column | None = None, keep: tuple[str, ...] = ()
 ) -> DataFrame:
-    """Parsed DNS queries flagged as failed or suspicious, with the server's speed label."""
-    kept = parsed.filter(
-        F.col("dns_server").isNotNull()
-        & (F.col("dns_server") != "")
-        & F.col("query_domain").isNotNull()
-        & (F.col("query_domain") != "")
-    )
+    """Parsed DNS queries flagged as failed or suspicious, with the server's speed label; ``keep`` passes extra columns."""
+    kept = parsed.filter(usable("dns_queries"))
     return kept.select(
         *DNS_COLUMNS[:8],
         F.col("response_code").isin(*R.DNS_FAILURE_CODES).alias("is_failure"),
@@ -239,6 +236,7 @@ def conform_dns_queries(
             "HEALTHY",
         ).alias("server_health"),
         _stamp(processed_at),
+        *keep,
     )
 
 
@@ -251,12 +249,12 @@ TICKET_COLUMNS = (
 TICKET_TIME_FORMAT = "yyyy-MM-dd HH:mm:ss"
 
 
-def conform_tickets(tickets: DataFrame, processed_at: Column | None = None) -> DataFrame:
-    """Silver case table: one current row per case (latest export file, closed row first)."""
-    kept = tickets.filter(F.col("case_number").isNotNull())
+def clean_tickets(tickets: DataFrame) -> DataFrame:
+    """Normalised case rows with the date of their export file in ``_batch`` (no deduplication)."""
+    kept = tickets.filter(usable("tickets"))
     priority = upper_trim("priority")
     status = upper_trim("status")
-    rows = kept.select(
+    return kept.select(
         "case_number",
         "subject",
         "description",
@@ -283,10 +281,16 @@ def conform_tickets(tickets: DataFrame, processed_at: Column | None = None) -> D
         .alias("sla_threshold_minutes"),
         batch_date_of("source_file").alias("_batch"),
     )
-    latest = latest_per_key(
-        rows, ["case_number"], [F.col("_batch"), F.col("closed_ts").isNotNull()]
-    )
-    return latest.select(*TICKET_COLUMNS, _stamp(processed_at))
+
+
+def ticket_order() -> list[Column]:
+    """The latest export of a case wins; within one, a closed row."""
+    return [F.col("_batch"), F.col("closed_ts").isNotNull()]
+
+
+def conform_tickets(tickets: DataFrame, processed_at: Column | None = None) -> DataFrame:
+    """Silver case table: one current row per case (latest export file, closed row first)."""
+    return latest_per_key(clean_tickets(tickets), ["case_number"], ticket_order()).select(*TICKET_COLUMNS, _stamp(processed_at))
 
 
 INFRA_ALERT_COLUMNS = (
@@ -297,23 +301,25 @@ INFRA_ALERT_COLUMNS = (
 )
 
 
-def conform_infra_alerts(alerts: DataFrame, processed_at: Column | None = None) -> DataFrame:
-    """Threshold alerts with severity rank, above-threshold flag and percent of threshold.
+def severity_rank(severity: Column) -> Column:
+    """1 for the worst severity; labels count in any case and with spaces around them."""
+    ranks = {k: str(v) for k, v in R.SEVERITY_RANK.items()}
+    return lookup(upper_trim(severity), ranks, str(R.SEVERITY_RANK_DEFAULT)).cast("int")
 
-    One row per alert_id (latest event time wins), ready to upsert on alert_id.
-    """
-    kept = alerts.filter(F.col("alert_id").isNotNull())
-    severity = upper_trim("severity")
+
+def clean_infra_alerts(alerts: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Threshold alerts with severity rank, above-threshold flag and percent of threshold (no deduplication)."""
+    kept = alerts.filter(usable("infra_alerts"))
     value = F.col("metric_value")
     threshold = F.col("threshold_value")
-    rows = kept.select(
+    return kept.select(
         "alert_id",
         parse_iso_ts("timestamp").alias("event_timestamp"),
         "device_name",
         "device_ip",
         "device_type",
         "alert_message",
-        severity.alias("severity"),
+        upper_trim("severity").alias("severity"),
         "component",
         "metric_name",
         "metric_value",
@@ -323,11 +329,14 @@ def conform_infra_alerts(alerts: DataFrame, processed_at: Column | None = None)
         "assigned_team",
         "ticket_id",
         "data_source",
-        lookup(severity, {k: str(v) for k, v in R.SEVERITY_RANK.items()}, str(R.SEVERITY_RANK_DEFAULT))
-        .cast("int")
-        .alias("severity_rank"),
+        severity_rank(F.col("severity")).alias("severity_rank"),
         (value >= threshold).alias("is_above_threshold"),
         F.when(threshold > 0, F.round(value / threshold * 100, 1)).otherwise(F.lit(0.0)).alias("threshold_pct"),
+        *keep,
     )
-    latest = latest_per_key(rows, ["alert_id"], [F.col("event_timestamp")])
+
+
+def conform_infra_alerts(alerts: DataFrame, processed_at: Column | None = None) -> DataFrame:
+    """Silver alert table: one row per alert_id (latest event time wins)."""
+    latest = latest_per_key(clean_infra_alerts(alerts), ["alert_id"], [F.col("event_timestamp")])
     return latest.select(*INFRA_ALERT_COLUMNS, _stamp(processed_at))

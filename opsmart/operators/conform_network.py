@@ -16,6 +16,7 @@ from opsmart.functions.columns import (
     trim_ws,
     upper_trim,
 )
+from opsmart.functions.usable import usable
 from opsmart.operators.conform_endpoint import _stamp, score_health
 from opsmart.operators.merge import latest_per_key
 
@@ -30,11 +31,12 @@ ALARM_COLUMNS = (
 )
 
 
-def flatten_alarms(alarms: DataFrame) -> DataFrame:
-    """Alarm rows with flat fields (nested host fields as fallback), labels and second-precision times."""
-    kept = alarms.filter(
-        F.col("severity").isNotNull() & F.col("timestamp").isNotNull() & F.col("alert_key").isNotNull()
-    )
+def flatten_alarms(alarms: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Alarm rows with flat fields (nested host fields as fallback), labels and second-precision times.
+
+    ``keep`` passes extra columns.
+    """
+    kept = alarms.filter(usable("alarms"))
     return kept.select(
         parse_iso_ts("timestamp").alias("event_timestamp"),
         F.coalesce(F.col("node"), F.col("host.hostname")).alias("node"),
@@ -58,20 +60,24 @@ def flatten_alarms(alarms: DataFrame) -> DataFrame:
         epoch_ms_to_seconds_ts("first_occurrence").alias("first_occurrence"),
         epoch_ms_to_seconds_ts("last_occurrence").alias("last_occurrence"),
         F.col("event_action").isin("insert", "update").alias("is_active"),
+        *keep,
     )
 
 
+def alarm_order() -> list[Column]:
+    """The latest event of an alarm wins, then the latest occurrence."""
+    return [F.col("event_timestamp"), F.col("last_occurrence")]
+
+
 def conform_alarms(alarms: DataFrame, processed_at: Column | None = None) -> DataFrame:
     """Silver alarm table: one row per alert_key (latest event time, then latest last occurrence)."""
-    latest = latest_per_key(
-        flatten_alarms(alarms), ["alert_key"], [F.col("event_timestamp"), F.col("last_occurrence")]
-    )
+    latest = latest_per_key(flatten_alarms(alarms), ["alert_key"], alarm_order())
     return latest.select(*ALARM_COLUMNS, _stamp(processed_at))
 
 
-def conform_device_polls(polls: DataFrame, processed_at: Column | None = None) -> DataFrame:
-    """Flat device polls with one utilisation figure per poll and a health label."""
-    kept = polls.filter(F.col("timestamp").isNotNull())
+def conform_device_polls(polls: DataFrame, processed_at: Column | None = None, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Flat device polls with one utilisation figure per poll and a health label; ``keep`` passes extra columns."""
+    kept = polls.filter(usable("device_polls"))
     util = F.coalesce(F.col("metrics.utilization"), F.col("metrics.cpu_utilization_last_min")).cast("double")
     return kept.select(
         parse_iso_ts("timestamp").alias("event_timestamp"),
@@ -95,48 +101,55 @@ def conform_device_polls(polls: DataFrame, processed_at: Column | None = None) -
             util, ((">=", R.UTIL_CRITICAL_AT, "CRITICAL"), (">=", R.UTIL_DEGRADED_AT, "DEGRADED")), "HEALTHY"
         ).alias("health_status"),
         _stamp(processed_at),
+        *keep,
     )
 
 
-# Flow records arrive with flat dotted keys: (flat key, output name, type).
+# Flow fields that keep their value: (feed column, output name, type).
 FLOW_FIELDS = (
-    ("host.name", "host_name", "string"),
-    ("host.ip", "host_ip", "string"),
-    ("source.ip", "src_ip", "string"),
-    ("destination.ip", "dst_ip", "string"),
-    ("source.port", "src_port", "bigint"),
-    ("destination.port", "dst_port", "bigint"),
-    ("network.bytes", "network_bytes", "bigint"),
-    ("network.packets", "network_packets", "bigint"),
-    ("network.transport", "transport", "string"),
-    ("network.type", "network_type", "string"),
-    ("network.direction", "direction", "string"),
-    ("flow.locality", "locality", "string"),
-    ("flow.template.id", "template_id", "bigint"),
-    ("flow.export.version.name", "flow_version", "string"),
-    ("event.reason", "event_reason", "string"),
+    ("host_name", "host_name", "string"),
+    ("host_ip", "host_ip", "string"),
+    ("source_ip", "src_ip", "string"),
+    ("destination_ip", "dst_ip", "string"),
+    ("source_port", "src_port", "bigint"),
+    ("destination_port", "dst_port", "bigint"),
+    ("network_bytes", "network_bytes", "bigint"),
+    ("network_packets", "network_packets", "bigint"),
+    ("network_transport", "transport", "string"),
+    ("network_type", "network_type", "string"),
+    ("network_direction", "direction", "string"),
+    ("flow_locality", "locality", "string"),
+    ("flow_template_id", "template_id", "bigint"),
+    ("flow_export_version_name", "flow_version", "string"),
+    ("event_reason", "event_reason", "string"),
 )
 LARGE_FLOW_BYTES = 1_000_000
 
 
-def conform_flows(flows: DataFrame, large_flow_bytes: int = LARGE_FLOW_BYTES, processed_at: Column | None = None) -> DataFrame:
-    """Typed flows from records with dotted flat field names, with public and large-flow flags."""
-    kept = flows.filter(F.col("`event.created`").isNotNull())
-    typed = [F.col(f"`{src}`").try_cast(t).alias(dst) for src, dst, t in FLOW_FIELDS]
+def conform_flows(
+    flows: DataFrame, large_flow_bytes: int = LARGE_FLOW_BYTES, processed_at: Column | None = None, keep: tuple[str, ...] = ()
+) -> DataFrame:
+    """Typed flows with public and large-flow flags; ``keep`` passes extra columns.
+
+    The feed's types are found from its data, so each field is cast; a value that does not fit is NULL.
+    """
+    kept = flows.filter(usable("flows"))
+    typed = [F.col(src).try_cast(t).alias(dst) for src, dst, t in FLOW_FIELDS]
     return kept.select(
-        epoch_ms_to_seconds_ts(F.col("`event.created`")).alias("event_timestamp"),
+        epoch_ms_to_seconds_ts(F.col("event_created")).alias("event_timestamp"),
         *typed,
-        (F.col("`flow.locality`") == "public").alias("is_public"),
-        (F.col("`network.bytes`").try_cast("bigint") > large_flow_bytes).alias("is_large_flow"),
-        F.col("`observer.ingress.interface.id`").try_cast("bigint").alias("ingress_iface"),
-        F.col("`observer.egress.interface.id`").try_cast("bigint").alias("egress_iface"),
+        (F.col("flow_locality") == "public").alias("is_public"),
+        (F.col("network_bytes").try_cast("bigint") > large_flow_bytes).alias("is_large_flow"),
+        F.col("observer_ingress_interface_id").try_cast("bigint").alias("ingress_iface"),
+        F.col("observer_egress_interface_id").try_cast("bigint").alias("egress_iface"),
         _stamp(processed_at),
+        *keep,
     )
 
 
-def conform_app_transactions(tx: DataFrame, processed_at: Column | None = None) -> DataFrame:
-    """Per-interval response time, error and timeout rates and a derived experience score."""
-    kept = tx.filter(F.col("application_name").isNotNull() & F.col("timestamp").isNotNull())
+def conform_app_transactions(tx: DataFrame, processed_at: Column | None = None, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Per-interval response time, error and timeout rates and a derived experience score; ``keep`` passes extra columns."""
+    kept = tx.filter(usable("app_transactions"))
     zero = F.lit(0)
     ok = F.coalesce(F.col("successful_transactions"), zero)
     failed = F.coalesce(F.col("failed_transactions"), zero)
@@ -163,6 +176,7 @@ def conform_app_transactions(tx: DataFrame, processed_at: Column | None = None)
         .otherwise(F.lit(100.0) * failed / (ok + failed).cast("double"))
         .alias("error_rate"),
         F.when(ok == 0, F.lit(0.0)).otherwise(F.lit(100.0) * timeouts / ok.cast("double")).alias("timeout_rate"),
+        *keep,
     )
     penalty = ladder(F.col("avg_response_time_ms"), R.RESPONSE_PENALTY_STEPS, 0.0)
     raw_score = F.lit(100.0) - F.lit(2.0) * F.col("error_rate") - F.lit(3.0) * F.col("timeout_rate") - penalty
@@ -176,10 +190,11 @@ def conform_app_transactions(tx: DataFrame, processed_at: Column | None = None)
 
 
 def conform_throughput(
-    samples: DataFrame, congestion_peak_bytes: int = R.CONGESTION_PEAK_BYTES, processed_at: Column | None = None
+    samples: DataFrame, congestion_peak_bytes: int = R.CONGESTION_PEAK_BYTES, processed_at: Column | None = None,
+    keep: tuple[str, ...] = (),
 ) -> DataFrame:
-    """Interface throughput with in-plus-out totals and a congestion flag."""
-    kept = samples.filter(F.col("device_alias").isNotNull())
+    """Interface throughput with in-plus-out totals and a congestion flag; ``keep`` passes extra columns."""
+    kept = samples.filter(usable("throughput_samples"))
     return kept.select(
         parse_ts("timestamp", PROBE_TIME_FORMAT).alias("event_timestamp"),
         "device_alias",
@@ -196,32 +211,44 @@ def conform_throughput(
         (F.col("packets_in") + F.col("packets_out")).alias("total_packets"),
         (F.col("peak_bytes_out") > congestion_peak_bytes).alias("is_congested"),
         _stamp(processed_at),
+        *keep,
     )
 
 
-def conform_inventory(records: DataFrame, as_of=DEFAULT_AS_OF, processed_at: Column | None = None) -> DataFrame:
-    """Three-kind inventory with normalised statuses, defaults, age and a health score."""
-    kept = records.filter(F.col("device_name").isNotNull())
-    admin = upper_trim("admin_status")
-    op = F.coalesce(upper_trim("op_status"), F.lit("N/A"))
-    last_update = F.to_date(F.try_to_timestamp(F.col("last_update").cast("string"), F.lit("yyyyMMdd")))
-    days = F.datediff(as_of_date(as_of), last_update)
-    is_up = admin == "UP"
+def with_inventory_age(inventory: DataFrame, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Inventory with the days since each record's update and its health score as of a time."""
+    days = F.col("days_since_update")
     health = (
-        F.when(~is_up, F.lit(R.INVENTORY_DOWN_SCORE))
+        F.when(~F.col("is_up"), F.lit(R.INVENTORY_DOWN_SCORE))
         .when(days > R.INVENTORY_AGE_STEPS[0][1], F.lit(R.INVENTORY_AGE_STEPS[0][2]))
         .when(days > R.INVENTORY_AGE_STEPS[1][1], F.lit(R.INVENTORY_AGE_STEPS[1][2]))
         .otherwise(F.lit(R.INVENTORY_DEFAULT_SCORE))
     )
-    return kept.select(
+    return inventory.withColumn("days_since_update", F.datediff(as_of_date(as_of), "last_update")).withColumn("health_score", health)
+
+
+INVENTORY_COLUMNS = (
+    "device_name", "element", "admin_status", "op_status", "data_source", "last_update", "days_since_update", "is_up",
+    "is_operational", "version", "ip_address", "node_type", "bandwidth", "part_number", "description", "serial_number",
+    "hw_rev", "fw_rev", "health_score",
+)
+
+
+def conform_inventory(
+    records: DataFrame, as_of=DEFAULT_AS_OF, processed_at: Column | None = None, keep: tuple[str, ...] = ()
+) -> DataFrame:
+    """Three-kind inventory with normalised statuses, defaults, age and a health score; ``keep`` passes extra columns."""
+    kept = records.filter(usable("inventory_records"))
+    admin = upper_trim("admin_status")
+    op = F.coalesce(upper_trim("op_status"), F.lit("N/A"))
+    rows = kept.select(
         trim_ws("device_name").alias("device_name"),
         trim_ws("element").alias("element"),
         admin.alias("admin_status"),
         op.alias("op_status"),
         "data_source",
-        last_update.alias("last_update"),
-        days.alias("days_since_update"),
-        is_up.alias("is_up"),
+        F.to_date(F.try_to_timestamp(F.col("last_update").cast("string"), F.lit("yyyyMMdd"))).alias("last_update"),
+        (admin == "UP").alias("is_up"),
         (op == "O").alias("is_operational"),
         F.coalesce(F.col("version"), F.lit("UNKNOWN")).alias("version"),
         "ip_address",
@@ -232,6 +259,6 @@ def conform_inventory(records: DataFrame, as_of=DEFAULT_AS_OF, processed_at: Col
         F.col("serial_num").alias("serial_number"),
         "hw_rev",
         "fw_rev",
-        health.alias("health_score"),
-        _stamp(processed_at),
+        *keep,
     )
+    return with_inventory_age(rows, as_of).select(*INVENTORY_COLUMNS, _stamp(processed_at), *keep)

@@ -16,6 +16,8 @@ DataFrame operations that return the new table:
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -89,16 +91,46 @@ def employee_search(
     return (ordered.limit(limit) if limit is not None else ordered).select(*EMPLOYEE_COLUMNS)
 
 
+MEDIAN_BINS = 1024
+
+
+def exact_medians(rows: DataFrame, group: str, value: str) -> DataFrame:
+    """(_group, median) of a number column, the mean of the two middle values for an even count; NULLs are skipped.
+
+    Equal values are counted first. Running totals over a fixed number of value ranges tell in which range a group's
+    middle lies, and only the values of that range are put in order. So no task gathers a group.
+    """
+    v, in_group = F.col("_v"), F.col("_group").eqNullSafe(F.col("_g"))
+    counted = rows.where(F.col(value).isNotNull()).groupBy(F.col(group).alias("_group"), F.col(value).alias("_v")).agg(F.count(F.lit(1)).alias("_n"))
+    ends = counted.groupBy(F.col("_group").alias("_g")).agg(F.min(v).alias("_low"), F.max(v).alias("_high"), F.sum("_n").alias("_all"))
+    share = F.try_divide((v - F.col("_low")).cast("double"), (F.col("_high") - F.col("_low")).cast("double"))
+    binned = counted.join(ends, in_group).select(
+        "_group", "_v", "_n", F.floor((F.col("_all") - 1) / 2).alias("_first"), F.floor(F.col("_all") / 2).alias("_last"),
+        F.least(F.floor(F.coalesce(share, F.lit(0.0)) * MEDIAN_BINS), F.lit(MEDIAN_BINS - 1)).alias("_bin"))
+    before = F.sum("_n").over(Window.partitionBy("_g").orderBy("_b")) - F.col("_n")
+    middle = binned.groupBy(F.col("_group").alias("_g"), F.col("_bin").alias("_b"), "_first", "_last").agg(F.sum("_n").alias("_n")).select(
+        "_g", "_b", "_first", "_last", before.alias("_before"), "_n").where(
+        (F.col("_before") <= F.col("_last")) & (F.col("_before") + F.col("_n") > F.col("_first"))).select("_g", "_b", "_before")
+    upto = F.col("_before") + F.sum("_n").over(Window.partitionBy("_group", "_bin").orderBy("_v"))
+    placed = binned.join(middle, in_group & (F.col("_bin") == F.col("_b"))).select("_group", "_v", "_first", "_last", (upto - F.col("_n")).alias("_from"), upto.alias("_upto"))
+
+    def at(place: str) -> Column:
+        return F.max(F.when((F.col("_from") <= F.col(place)) & (F.col(place) < F.col("_upto")), v))
+
+    return placed.groupBy("_group").agg(((at("_first") + at("_last")) / 2).cast("double").alias("median"))
+
+
 def dept_salary_summary(employees: DataFrame) -> DataFrame:
     """Per department of active staff: headcount and salary average, total, max, min, median and avg/max."""
-    g = _active(employees).groupBy("department").agg(
+    active = _active(employees)
+    g = active.groupBy("department").agg(
         F.count(F.lit(1)).alias("headcount"),
         F.avg("salary").alias("_avg"),
         F.sum("salary").alias("_sum"),
         F.max("salary").alias("max_salary"),
         F.min("salary").alias("min_salary"),
-        F.median("salary").alias("median_salary"),
     )
+    g = g.join(exact_medians(active, "department", "salary"), F.col("department").eqNullSafe(F.col("_group")), "left")
     return g.select(
         "department",
         "headcount",
@@ -106,7 +138,7 @@ def dept_salary_summary(employees: DataFrame) -> DataFrame:
         F.coalesce(F.col("_sum"), F.lit(0)).cast("decimal(18,2)").alias("total_payroll"),
         F.col("max_salary").cast("decimal(18,2)").alias("max_salary"),
         F.col("min_salary").cast("decimal(18,2)").alias("min_salary"),
-        F.col("median_salary").cast("double").alias("median_salary"),
+        F.col("median").alias("median_salary"),
         F.try_divide(F.col("_avg").cast("double") * F.lit(100.0), F.col("max_salary").cast("double")).alias(
             "avg_salary_pct_of_max"
         ),
@@ -168,8 +200,8 @@ def workforce_summary(dept_summary: DataFrame, locations: DataFrame) -> DataFram
 
 # Request preparation ----------------------------------------------------------
 
-def normalize_requests(requests: DataFrame) -> DataFrame:
-    """Stored form of employee requests: recomputed band, default full name and default status."""
+def normalize_requests(requests: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Stored form of employee requests: recomputed band, default full name and default status; ``keep`` passes extra columns."""
     rows = requests.filter(F.col("kind").isin(*EMPLOYEE_KINDS))
     return rows.select(
         "seq",
@@ -184,6 +216,7 @@ def normalize_requests(requests: DataFrame) -> DataFrame:
         "hire_date",
         "location",
         F.coalesce(F.col("status"), F.lit("ACTIVE")).alias("status"),
+        *keep,
     )
 
 
@@ -282,9 +315,7 @@ def upsert_employees(employees: DataFrame, requests: DataFrame, processed_at: Co
 
 def create_employees(employees: DataFrame, requests: DataFrame, processed_at: Column | None = None) -> DataFrame:
     """Valid creates inserted as ACTIVE under a new content-derived id."""
-    reqs = _valid(requests, "create")
-    norm = normalize_requests(reqs.select("*")).join(reqs.select("seq", "batch_ref"), "seq")
-    created = norm.select(
+    created = normalize_requests(_valid(requests, "create"), ("batch_ref",)).select(
         _content_id("create").alias("employee_id"),
         *[F.lit("ACTIVE").alias(c) if c == "status" else F.col(c) for c in FIELDS],
         _now(processed_at).alias("_processed_at"),
@@ -338,20 +369,35 @@ def deactivate_not_found(employees: DataFrame, requests: DataFrame) -> DataFrame
     )
 
 
-def _accepted_batch_rows(requests: DataFrame) -> DataFrame:
-    rows = requests.filter((F.col("kind") == "batch") & F.col("first_name").isNotNull() & F.col("salary").isNotNull())
-    norm = normalize_requests(rows).drop("employee_id")
-    return rows.select("seq", "batch_ref", "employee_id").join(norm, "seq")
+def with_positions(requests: DataFrame) -> DataFrame:
+    """Requests with ``_pos``, their place in the log: the rows of an upload apply at its first seq, in their own order."""
+    rows = requests.filter(F.col("kind") == "batch")
+    # One small row for each upload, joined back.
+    starts = rows.groupBy(F.col("batch_ref").alias("_ref")).agg(F.min("seq").alias("_pos"))
+    placed = rows.join(starts, F.col("batch_ref").eqNullSafe(F.col("_ref"))).drop("_ref")
+    return placed.unionByName(requests.filter(F.col("kind") != "batch").withColumn("_pos", F.col("seq")))
+
+
+def _place() -> Column:
+    return F.struct("_pos", "seq")
+
+
+def _accepted() -> Column:
+    return F.col("first_name").isNotNull() & F.col("salary").isNotNull()
+
+
+def _accepted_batch_rows(requests: DataFrame, keep: tuple[str, ...] = ("batch_ref",)) -> DataFrame:
+    return normalize_requests(requests.filter((F.col("kind") == "batch") & _accepted()), keep)
 
 
 def batch_upsert_employees(employees: DataFrame, requests: DataFrame, processed_at: Column | None = None) -> DataFrame:
-    """Apply batch uploads: rows without id become new ACTIVE employees; matched ids get
-    new title, pay, band and status; new ids are inserted by their first row."""
-    rows = _accepted_batch_rows(requests)
+    """Apply batch uploads, one after another in the order of their first rows: rows without id become new ACTIVE
+    employees; matched ids get new title, pay, band and status; new ids are inserted by their first row."""
+    rows = _accepted_batch_rows(with_positions(requests), ("batch_ref", "_pos"))
     with_id = rows.filter(F.col("employee_id").isNotNull())
     per_id = with_id.groupBy("employee_id").agg(
-        F.max_by(F.struct(*BATCH_SET), "seq").alias("last"),
-        F.min_by(F.struct(*FIELDS), "seq").alias("first"),
+        F.max_by(F.struct(*BATCH_SET), _place()).alias("last"),
+        F.min_by(F.struct(*FIELDS), _place()).alias("first"),
     )
     updates = {c: F.col(f"last.{c}") for c in BATCH_SET}
     inserts = {**{c: F.col(f"first.{c}") for c in FIELDS}, **updates}
@@ -370,20 +416,26 @@ REJECTED_BATCH_ROW = "row {seq}: first_name and salary are required"
 
 def batch_upload_report(employees: DataFrame, requests: DataFrame) -> DataFrame:
     """Per batch_ref: rows submitted, inserted, updated and rejected, with one message per rejected row."""
-    rows = requests.filter(F.col("kind") == "batch").select("seq", "batch_ref", "employee_id", "first_name", "salary")
-    accepted = F.col("first_name").isNotNull() & F.col("salary").isNotNull()
+    rows = with_positions(requests.filter(F.col("kind") == "batch"))
     firsts = (
-        rows.filter(accepted & F.col("employee_id").isNotNull())
+        rows.filter(_accepted() & F.col("employee_id").isNotNull())
         .groupBy("employee_id")
-        .agg(F.min("seq").alias("_first"))
+        .agg(F.min(_place())["seq"].alias("_first"))
         .join(employees.select("employee_id"), "employee_id", "left_anti")
     )
-    marked = rows.join(firsts, "employee_id", "left").select(
-        "batch_ref",
-        "seq",
-        accepted.alias("_ok"),
-        (accepted & (F.col("employee_id").isNull() | F.coalesce(F.col("seq") == F.col("_first"), F.lit(False)))).alias("_ins"),
-    )
+    marked = rows.join(firsts, "employee_id", "left").withColumn(
+        "inserted", F.col("employee_id").isNull() | F.coalesce(F.col("seq") == F.col("_first"), F.lit(False)))
+    return _upload_counts(marked)
+
+
+def upload_report_of(requests: DataFrame, outcomes: DataFrame) -> DataFrame:
+    """The same report from what the rows did when the whole log was applied (see ``apply_request_log``)."""
+    rows = requests.filter(F.col("kind") == "batch")
+    return _upload_counts(rows.join(outcomes.select("seq", "inserted"), "seq"))
+
+
+def _upload_counts(rows: DataFrame) -> DataFrame:
+    marked = rows.select("batch_ref", "seq", _accepted().alias("_ok"), (_accepted() & F.col("inserted")).alias("_ins"))
     g = marked.groupBy("batch_ref").agg(
         F.count(F.lit(1)).alias("submitted"),
         F.count_if(F.col("_ins")).alias("inserted"),
@@ -415,19 +467,7 @@ def _keyed_requests(requests: DataFrame) -> DataFrame:
     A batch applies at the position of its first row; its rows keep their own order.
     """
     errors = request_errors(requests)
-    # One small row per upload, joined back: the position of every batch row is its batch's first seq.
-    starts = (
-        requests.filter(F.col("kind") == "batch")
-        .groupBy(F.col("batch_ref").alias("_ref"))
-        .agg(F.min("seq").alias("_pos"))
-    )
-    batch_rows = (
-        requests.filter(F.col("kind") == "batch")
-        .join(starts, F.col("batch_ref").eqNullSafe(F.col("_ref")), "left")
-        .drop("_ref")
-    )
-    others = requests.filter(F.col("kind") != "batch").select("*", F.col("seq").alias("_pos"))
-    rows = batch_rows.unionByName(others)
+    rows = with_positions(requests)
     kind = F.col("kind")
     band = salary_band(F.col("salary"))
     full_name = F.coalesce(F.col("full_name"), F.concat_ws(" ", F.col("first_name"), F.col("last_name")))
@@ -451,64 +491,6 @@ def _keyed_requests(requests: DataFrame) -> DataFrame:
     ).filter(F.col("employee_id").isNotNull() & (kind != "create"))
 
 
-def _initial_state(prefix: str = "e_") -> Column:
-    exists = F.col("employee_id_found").isNotNull()
-    return F.struct(
-        exists.alias("exists"),
-        *[F.col(f"{prefix}{c}").cast(t).alias(c) for c, t in _STATE_TYPES.items()],
-        F.lit(False).alias("changed"),
-        F.array().cast("array<bigint>").alias("applied"),
-        F.array().cast("array<bigint>").alias("inserted"),
-    )
-
-
-def _step(acc: Column, x: Column) -> Column:
-    kind = x["kind"]
-    ok = x["ok"]
-    exists = acc["exists"]
-    active = exists & F.coalesce(acc["status"] == "ACTIVE", F.lit(False))
-    set8 = ok & kind.isin("upsert", "update") & exists
-    insert = ok & kind.isin("upsert", "batch") & ~exists
-    set4 = ok & (kind == "batch") & exists
-    deactivate = (kind == "deactivate") & active
-    transfer = ok & (kind == "transfer") & active & F.coalesce(acc["department"] == x["from_dept"], F.lit(False))
-    applied = set8 | insert | set4 | deactivate | transfer
-
-    def pick(c: str) -> Column:
-        expr = F.when(insert, x[c])
-        if c in UPSERT_SET:
-            expr = expr.when(set8, x[c])
-        if c in BATCH_SET:
-            expr = expr.when(set4, x[c])
-        if c == "status":
-            expr = expr.when(deactivate, F.lit("INACTIVE"))
-        if c == "department":
-            expr = expr.when(transfer, x["to_dept"])
-        return expr.otherwise(acc[c])
-
-    return F.struct(
-        (exists | insert).alias("exists"),
-        *[pick(c).alias(c) for c in _STATE_TYPES],
-        (acc["changed"] | applied).alias("changed"),
-        F.when(applied, F.concat(acc["applied"], F.array(x["seq"]))).otherwise(acc["applied"]).alias("applied"),
-        F.when(insert, F.concat(acc["inserted"], F.array(x["seq"]))).otherwise(acc["inserted"]).alias("inserted"),
-    )
-
-
-def _simple_fold(employees: DataFrame, keyed: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Fold each employee's whole request list in one array (small logs, and the test baseline)."""
-    per_id = keyed.groupBy("employee_id").agg(F.array_sort(F.collect_list("r")).alias("log"))
-    joined = per_id.join(_state_table(employees), "employee_id", "left")
-    folded = joined.select(
-        "employee_id",
-        F.aggregate("log", _initial_state(), _step).alias("state"),
-        F.col("e__processed_at").alias("_processed_at"),
-    )
-    applied = folded.select(F.explode("state.applied").alias("seq"), F.lit(True).alias("_applied"))
-    inserted = folded.select(F.explode("state.inserted").alias("seq"), F.lit(True).alias("_inserted"))
-    return folded, applied.join(inserted, "seq", "left")
-
-
 def _state_table(employees: DataFrame) -> DataFrame:
     return employees.select(
         "employee_id",
@@ -517,6 +499,9 @@ def _state_table(employees: DataFrame) -> DataFrame:
     )
 
 
+# Stores an intermediate table under a name and returns it as read back.
+Keep = Callable[[DataFrame, str], DataFrame]
+
 # Requests per bucket of the globally ordered log; bounds what one group holds.
 DEFAULT_BUCKET_SIZE = 4096
 
@@ -638,23 +623,27 @@ def _chain_step(acc: Column, b: Column) -> Column:
     )
 
 
-def _bucketed_fold(employees: DataFrame, keyed: DataFrame, bucket_size: int) -> tuple[DataFrame, DataFrame]:
+def _as_is(df: DataFrame, name: str) -> DataFrame:
+    return df
+
+
+def _bucketed_fold(employees: DataFrame, keyed: DataFrame, bucket_size: int, keep: Keep = _as_is) -> tuple[DataFrame, DataFrame]:
     """Fold the log in bounded buckets, then chain each employee's bucket summaries.
 
     The chain holds one small summary per bucket, so an employee named by n
     requests contributes n / bucket_size entries to its single task.
     """
-    buckets = _bucket_summaries(keyed, bucket_size)
+    buckets = keep(_bucket_summaries(keyed, bucket_size), "buckets")
     chains = buckets.groupBy("employee_id").agg(
         F.array_sort(F.collect_list(F.struct("bucket", "froms", "results"))).alias("chain")
     )
     joined = chains.join(_state_table(employees), "employee_id", "left")
-    folded = joined.select(
+    folded = keep(joined.select(
         "employee_id",
         F.transform("chain", lambda b: b["bucket"]).alias("_buckets"),
         F.aggregate("chain", _chain_init(), _chain_step).alias("state"),
         F.col("e__processed_at").alias("_processed_at"),
-    )
+    ), "states")
     chosen = folded.select(
         "employee_id", F.explode(F.arrays_zip(F.col("_buckets").alias("bucket"), F.col("state.choices").alias("idx"))).alias("z")
     ).select("employee_id", F.col("z.bucket").alias("bucket"), F.col("z.idx").alias("idx"))
@@ -667,40 +656,37 @@ def _bucketed_fold(employees: DataFrame, keyed: DataFrame, bucket_size: int) ->
 
 
 def fold_request_log(
-    employees: DataFrame, requests: DataFrame, bucket_size: int | None = DEFAULT_BUCKET_SIZE
+    employees: DataFrame, requests: DataFrame, bucket_size: int = DEFAULT_BUCKET_SIZE, keep: Keep = _as_is
 ) -> tuple[DataFrame, DataFrame]:
     """State of every employee named by a request after applying the log in order, and per-request outcomes.
 
     Returns (employee_id, ``state`` (exists, fields, changed), stored ``_processed_at``) and
-    (seq, _applied, _inserted) for requests that applied. ``bucket_size=None`` folds each
-    employee's requests in one array instead of in bounded buckets.
+    (seq, _applied, _inserted) for requests that applied.
     """
-    keyed = _keyed_requests(requests).filter(F.col("r.ok"))
-    if bucket_size is None:
-        return _simple_fold(employees, keyed)
-    return _bucketed_fold(employees, keyed, bucket_size)
+    return _bucketed_fold(employees, _keyed_requests(requests).filter(F.col("r.ok")), bucket_size, keep)
 
 
 def apply_request_log(
     employees: DataFrame,
     requests: DataFrame,
     processed_at: Column | None = None,
-    bucket_size: int | None = DEFAULT_BUCKET_SIZE,
+    bucket_size: int = DEFAULT_BUCKET_SIZE,
+    keep: Keep = _as_is,
 ) -> tuple[DataFrame, DataFrame]:
     """Apply the whole request log in order; returns (new employee table, per-request outcomes).
 
-    Outcomes have seq, kind, employee_id (the new id for created rows), applied and inserted.
+    Outcomes have seq, kind, employee_id (the new id for created rows), applied and inserted. ``keep`` may store the
+    two intermediate tables that both results read, so that the log is folded once.
     """
     now = _now(processed_at)
-    folded, keyed_outcomes = fold_request_log(employees, requests, bucket_size)
+    folded, keyed_outcomes = fold_request_log(employees, requests, bucket_size, keep)
     touched = folded.filter(F.col("state.exists")).select(
         "employee_id",
         *[F.col(f"state.{c}").alias(c) for c in FIELDS],
         F.when(F.col("state.changed"), now).otherwise(F.col("_processed_at")).alias("_processed_at"),
     )
     untouched = employees.join(folded.select("employee_id"), "employee_id", "left_anti").select(*EMPLOYEE_COLUMNS)
-    creates = _valid(requests, "create")
-    created = normalize_requests(creates).drop("employee_id").join(creates.select("seq", "batch_ref"), "seq").select(
+    created = normalize_requests(_valid(requests, "create"), ("batch_ref",)).select(
         "seq",
         _content_id("create").alias("employee_id"),
         *[F.lit("ACTIVE").alias(c) if c == "status" else F.col(c) for c in FIELDS],

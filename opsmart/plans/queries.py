@@ -12,17 +12,20 @@ import functools
 
 from pyspark.sql import DataFrame, SparkSession
 
-from opsmart.config import DEFAULT_AS_OF
+from opsmart.config import ALL_FEEDS, DEFAULT_AS_OF
 from opsmart.operators import conform_endpoint as CE
 from opsmart.operators import conform_network as CN
+from opsmart.operators import correlate as C
+from opsmart.operators import feed_quality as FQ
+from opsmart.operators import history as H
 from opsmart.operators import kpis as K
 from opsmart.operators import marts_endpoint as ME
 from opsmart.operators import marts_network as MN
 from opsmart.operators import workforce as W
 from opsmart.plans import refresh as RF
-from opsmart.plans.workforce_job import EMPLOYEES, apply_employee_changes
+from opsmart.plans.workforce_job import EMPLOYEES, apply_employee_changes, payroll_overview
 from opsmart.session import apply_settings, scratch_root
-from opsmart.sources.tables import SILVER, TableStore
+from opsmart.sources.tables import GOLD, SILVER, TableStore
 from opsmart.sources.feeds import ingest, parse_dns_log, read_parquet_feed
 from opsmart.sources.schemas import employee_schema, request_schema
 
@@ -89,6 +92,11 @@ def ingest_inventory_records(spark, data_dir):
     return ingest(feed(spark, data_dir, "inventory_records"))
 
 
+@query
+def ingest_infra_alerts(spark, data_dir):
+    return ingest(feed(spark, data_dir, "infra_alerts"))
+
+
 @query
 def parse_dns_log_lines(spark, data_dir):
     return parse_dns_log(feed(spark, data_dir, "dns_log_lines"))
@@ -146,6 +154,16 @@ def conform_inventory(spark, data_dir, as_of=DEFAULT_AS_OF):
     return CN.conform_inventory(feed(spark, data_dir, "inventory_records"), as_of)
 
 
+@query
+def conform_flows(spark, data_dir):
+    return CN.conform_flows(feed(spark, data_dir, "flows"))
+
+
+@query
+def conform_infra_alerts(spark, data_dir):
+    return CE.conform_infra_alerts(feed(spark, data_dir, "infra_alerts"))
+
+
 # Gold: endpoint family ---------------------------------------------------------
 
 # Session columns the session marts read; the deduplication carries only these.
@@ -273,6 +291,52 @@ def version_sprawl_from_inventory(spark, data_dir, as_of=DEFAULT_AS_OF):
     return MN.version_sprawl_from_inventory(conform_inventory(spark, data_dir, as_of), as_of)
 
 
+@query
+def flow_summary(spark, data_dir):
+    return MN.flow_summary(conform_flows(spark, data_dir))
+
+
+# Reports over several feeds ------------------------------------------------------
+
+@query
+def app_network_impact(spark, data_dir):
+    columns = ("app_name", "user_email", "has_error", "experience_score", "response_time_ms", "network_segment")
+    sessions = CE.conform_app_sessions(feed(spark, data_dir, "app_sessions"), columns=columns)
+    return C.app_network_impact(sessions, conform_segment_samples(spark, data_dir))
+
+
+@query
+def alert_ticket_lead_time(spark, data_dir):
+    return C.alert_ticket_lead_time(feed(spark, data_dir, "infra_alerts"), feed(spark, data_dir, "tickets"))
+
+
+@query
+def device_compliance_history(spark, data_dir):
+    """The history as stored: one row for each day."""
+    store = TableStore(spark, scratch_root(spark, "device-history"))
+    store.write(H.device_compliance_history(feed(spark, data_dir, "endpoint_reports")), GOLD, "device_compliance_history")
+    return store.read(GOLD, "device_compliance_history")
+
+
+@query
+def feed_quality_report(spark, data_dir):
+    """The report over all feeds; each record is judged once, and the rejected ones land in a quarantine table."""
+    store = TableStore(spark, scratch_root(spark, "feed-quality"))
+    parts = [FQ.judge_records(feed(spark, data_dir, name), name) for name in ALL_FEEDS]
+    store.write(functools.reduce(DataFrame.unionByName, parts), SILVER, "judged_records")
+    judged = store.read(SILVER, "judged_records")
+    store.write(FQ.quarantine(judged), SILVER, "quarantine")
+    return FQ.feed_quality_report(judged)
+
+
+@query
+def recent_health_comparison(spark, data_dir, as_of=DEFAULT_AS_OF, lookbacks=H.LOOKBACK_HOURS):
+    """Recent hours against the usual ones, from the hourly marts that a refresh of the two feeds stores."""
+    store = TableStore(spark, scratch_root(spark, "recent-health"))
+    RF.refresh_hours(spark, store, RF.parquet_feeds(data_dir, ("app_sessions", "segment_samples")), as_of)
+    return H.recent_health_comparison(store.read(GOLD, "app_health_hourly"), store.read(GOLD, "segment_health_hourly"), as_of, lookbacks)
+
+
 # KPI queries -------------------------------------------------------------------
 
 @query
@@ -544,6 +608,14 @@ def employee_change_batch(spark, data_dir):
     return store.read(SILVER, EMPLOYEES)
 
 
+@query
+def workforce_refresh(spark, data_dir):
+    """The payroll tables as rebuilt after the request log was applied and stored."""
+    store = TableStore(spark, scratch_root(spark, "workforce"))
+    apply_employee_changes(spark, store, employee_requests_table(spark, data_dir), employees_table(spark, data_dir))
+    return payroll_overview(store)
+
+
 # Whole jobs ------------------------------------------------------------------------
 # Each run writes into a fresh folder under the session's shared checkpoint dir.
 

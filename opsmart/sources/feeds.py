@@ -23,8 +23,12 @@ DNS_FIELDS = ("syslog_timestamp", "dns_server", "client_ip", "query_domain", "qu
 DNS_DATA_SOURCE = "DNS_LOG"
 
 
+# Feeds whose types are found from the data.
+INFERRED_FEEDS = ("flows",)
+
+
 def _with_file_name(df: DataFrame) -> DataFrame:
-    return df.withColumn("source_file", F.col("_metadata.file_name"))
+    return df if "source_file" in df.columns else df.withColumn("source_file", F.col("_metadata.file_name"))
 
 
 def read_parquet_feed(spark: SparkSession, path: str, feed: str) -> DataFrame:
@@ -42,10 +46,17 @@ def read_jsonl_typed(spark: SparkSession, path: str, feed: str) -> DataFrame:
     return _with_file_name(df)
 
 
-def read_jsonl_inferred(spark: SparkSession, path: str, sampling_ratio: float = 1.0) -> DataFrame:
-    """JSON-lines files with an inferred (possibly nested) schema; field names keep their symbols."""
-    df = spark.read.option("samplingRatio", sampling_ratio).json(path)
-    return _with_file_name(df)
+def read_jsonl_inferred(spark: SparkSession, path: str, feed: str | None = None) -> DataFrame:
+    """JSON-lines files without a declared schema: types come from all lines of all files.
+
+    Flat field names with dots stay flat, with an underscore for each dot. The known fields of ``feed`` come first;
+    those that no line holds are NULL. Folders named ``source_file=<name>`` give the file name, else the files do.
+    """
+    found = _with_file_name(spark.read.option("samplingRatio", 1.0).json(path))
+    flat = found.select(*(F.col(f"`{name}`").alias(name.replace(".", "_")) for name in found.columns))
+    known = feed_schema(feed) if feed else []
+    first = [F.col(f.name) if f.name in flat.columns else F.lit(None).cast(f.dataType).alias(f.name) for f in known]
+    return flat.select(*first, *(c for c in flat.columns if c not in {f.name for f in known}))
 
 
 def read_csv_typed(spark: SparkSession, path: str, feed: str, multiline: bool = False) -> DataFrame:
@@ -78,11 +89,11 @@ def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_feed(spark: SparkSession, path: str, feed: str, fmt: str = "parquet") -> DataFrame:
-    """Read one feed in the given format with its declared schema."""
+    """Read one feed in the given format with its declared schema (JSON flow files: with the types found in them)."""
     if fmt == "parquet":
         return read_parquet_feed(spark, path, feed)
     if fmt == "json":
-        return read_jsonl_typed(spark, path, feed)
+        return read_jsonl_inferred(spark, path, feed) if feed in INFERRED_FEEDS else read_jsonl_typed(spark, path, feed)
     if fmt == "csv":
         return read_csv_typed(spark, path, feed, multiline=(feed == "tickets"))
     if fmt == "text":
@@ -106,15 +117,19 @@ def ingest(df: DataFrame, ingested_at: Column | None = None) -> DataFrame:
     return add_audit_columns(df, ingested_at)
 
 
+def dns_fields() -> list[Column]:
+    """The text fields of a DNS query line; all are empty if the line is none."""
+    return [F.regexp_extract("line", DNS_LINE_PATTERN, i + 1).alias(name) for i, name in enumerate(DNS_FIELDS)]
+
+
 def parse_dns_log(lines: DataFrame, ingested_at: Column | None = None) -> DataFrame:
     """Parse DNS query lines into seven fields; lines that do not match are dropped.
 
     The latency becomes a double, NULL when it is not a number (such as ``n/a``).
     """
     line = F.col("line")
-    fields = [F.regexp_extract(line, DNS_LINE_PATTERN, i + 1).alias(name) for i, name in enumerate(DNS_FIELDS)]
     parsed = lines.select(
-        *fields,
+        *dns_fields(),
         F.regexp_extract(line, DNS_LINE_PATTERN, 7).try_cast("double").alias("response_ms"),
         line.alias("raw_log"),
         F.lit(DNS_DATA_SOURCE).alias("data_source"),

@@ -67,6 +67,20 @@ FEED_DDL = {
         "ip_address string, version string, node_type string, bandwidth string, part_num string, "
         "serial_num string, fw_rev string, hw_rev string, description string, data_source string"
     ),
+    "infra_alerts": (
+        "alert_id string, timestamp string, device_name string, device_ip string, device_type string, "
+        "alert_message string, severity string, component string, metric_name string, metric_value double, "
+        "threshold_value double, acknowledged boolean, location string, assigned_team string, ticket_id string, "
+        "data_source string"
+    ),
+    # Flow files are read without a declared schema; these are the fields that a table has even if no file holds them.
+    "flows": (
+        "event_created bigint, event_start string, event_reason string, host_name string, host_ip string, "
+        "source_ip string, destination_ip string, source_port bigint, destination_port bigint, network_bytes bigint, "
+        "network_packets bigint, network_transport string, network_type string, network_direction string, "
+        "flow_locality string, flow_template_id bigint, flow_export_version_name string, "
+        "observer_ingress_interface_id bigint, observer_egress_interface_id bigint, tcp_flags_tags array<string>"
+    ),
 }
 
 EMPLOYEE_DDL = (

@@ -1,27 +1,22 @@
-"""Table storage under one root folder, without a table format.
-
-* Bronze tables and large keyed tables are stored by partition. A write puts
-  the partitions that it replaces into a folder of its own and then commits a
-  manifest, a small file that names the folder holding each partition. Readers
-  follow the newest manifest, so a cut-off write is never visible, other
-  partitions keep their files, and running the write again completes it.
-* Bronze tables are partitioned by ``_batch_date``: re-ingesting a day replaces
-  that day. New columns are allowed; older batches read them as NULL.
-* The other silver and gold tables are written as immutable versions
-  (``<table>/v<millis>-<id>/``). A version counts only once its job has
-  committed (the ``_SUCCESS`` marker), and readers take the newest committed
-  version.
-* A run log records which tables a run has completed, so a restarted run
-  can skip them.
+"""Bronze, silver and gold tables as plain Parquet folders that Spark's own writer fills.
+
+Every write of a table goes to a folder of its own (``load=<number>-<run>``) and counts once Spark has marked it
+complete, so a write that stops half-way is never seen and can simply run again.
+
+* A snapshot table is its newest load.
+* A table stored by date takes each date from the newest load that holds it. Writing some dates leaves the files of
+  all others alone. Its columns are kept as an empty Parquet file beside the loads; new ones may join, and older
+  dates read them as NULL.
+
+One job at a time writes a table. Older loads stay for readers that still use them; a retention job may remove loads
+that no date is taken from.
 """
 
 from __future__ import annotations
 
-import json
-import time
 import uuid
 from collections.abc import Iterable, Sequence
-from urllib.parse import unquote
+from urllib.parse import quote, unquote
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -32,230 +27,175 @@ from opsmart.operators.merge import latest_per_key, reject_null_keys, upsert
 BRONZE = "bronze"
 SILVER = "silver"
 GOLD = "gold"
-COMMIT_MARKER = "_SUCCESS"
-# Manifests of a table stored by partition, numbered from 1, beside the folders of its writes.
-MANIFESTS = "_manifests"
-WRITE_COLUMN = "_write"
 BATCH_DATE = "_batch_date"
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
-def _partition_value(folder: str) -> str | None:
-    """The value in a partition folder's name (column=value), as text."""
-    value = unquote(folder.partition("=")[2])
-    return None if value == NULL_PARTITION else value
+def new_run() -> str:
+    return uuid.uuid4().hex[:12]
 
 
 class TableStore:
-    """Bronze, silver and gold tables under ``root`` (any Hadoop-compatible path)."""
+    """Tables under ``root`` (any path that Spark can write)."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
 
-    # File system access ------------------------------------------------------
-
-    def _path(self, path: str):
-        jvm = self.spark.sparkContext._jvm
-        return jvm.org.apache.hadoop.fs.Path(path)
-
-    def _fs(self, path: str):
-        conf = self.spark.sparkContext._jsc.hadoopConfiguration()
-        return self._path(path).getFileSystem(conf)
-
-    def _exists(self, path: str) -> bool:
-        return bool(self._fs(path).exists(self._path(path)))
-
-    def _children(self, path: str) -> list[str]:
-        if not self._exists(path):
-            return []
-        return [str(s.getPath().getName()) for s in self._fs(path).listStatus(self._path(path))]
-
-    def _write_text(self, path: str, text: str) -> bool:
-        """Write a small file in one step. False if it already exists."""
-        fs = self._fs(path)
-        tmp = f"{path}.{uuid.uuid4().hex}.tmp"
-        out = fs.create(self._path(tmp), True)
-        out.write(bytearray(text.encode("utf-8")))
-        out.close()
-        if not self._exists(path) and fs.rename(self._path(tmp), self._path(path)):
-            return True
-        fs.delete(self._path(tmp), False)
-        return False
-
-    def _read_text(self, path: str) -> str:
-        fs = self._fs(path)
-        stream = fs.open(self._path(path))
-        reader = self.spark.sparkContext._jvm.java.io.BufferedReader(
-            self.spark.sparkContext._jvm.java.io.InputStreamReader(stream, "UTF-8")
-        )
-        lines = []
-        line = reader.readLine()
-        while line is not None:
-            lines.append(line)
-            line = reader.readLine()
-        reader.close()
-        return "\n".join(lines)
-
     def location(self, layer: str, name: str) -> str:
         return f"{self.root}/{layer}/{name}"
 
-    # Tables stored by partition --------------------------------------------------
+    # What is stored ----------------------------------------------------------------
 
-    def _manifest(self, layer: str, name: str) -> dict | None:
-        """The newest manifest: its number, the table's schema, and each partition folder's write and row count."""
-        base = f"{self.location(layer, name)}/{MANIFESTS}"
-        numbers = [int(c.removesuffix(".json")) for c in self._children(base) if c.endswith(".json")]
-        if not numbers:
-            return None
-        return json.loads(self._read_text(f"{base}/{max(numbers)}.json")) | {"number": max(numbers)}
+    def _hadoop(self, path: str):
+        path = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+        return path, path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
 
-    def replace_partitions(
-        self, df: DataFrame, layer: str, name: str, part_name: str, replaced: Iterable = (), schema: StructType | None = None
-    ) -> int:
-        """Make the rows of ``df`` the whole content of their partitions; returns the table's row count.
+    def _complete(self, layer: str, name: str, kind: str = "load") -> list[str]:
+        """The table's complete loads, oldest first."""
+        pattern, files = self._hadoop(f"{self.location(layer, name)}/{kind}=*/_SUCCESS")
+        return sorted(str(f.getPath().getParent().getName()) for f in files.globStatus(pattern) or ())
 
-        ``part_name`` is a date or text column. Partitions in ``replaced`` without rows in ``df`` become empty.
-        ``schema`` is the table's, if it has more columns than ``df``.
-        """
-        base = self.location(layer, name)
-        old = self._manifest(layer, name) or {"number": 0, "partitions": {}}
-        own = StructType([f for f in df.schema.fields if f.name != part_name] + [df.schema[part_name]])
-        write = f"w{uuid.uuid4().hex[:12]}"
-        path = f"{base}/{WRITE_COLUMN}={write}"
-        df.write.partitionBy(part_name).parquet(path)
-        # Only footers are read to count: the partition's value comes from the folder name.
-        rows = dict(map(tuple, self.spark.read.schema(own).parquet(path).groupBy(F.col(part_name).cast("string")).count().collect()))
-        gone = {None if v is None else str(v) for v in replaced}
-        partitions = {folder: held for folder, held in old["partitions"].items() if _partition_value(folder) not in gone}
-        for folder in self._children(path):
-            if folder.startswith(f"{part_name}="):
-                partitions[folder] = [write, rows[_partition_value(folder)]]
-        manifest = {"schema": json.loads((schema or own).json()), "partitions": partitions}
-        if not self._write_text(f"{base}/{MANIFESTS}/{old['number'] + 1}.json", json.dumps(manifest)):
-            raise RuntimeError(f"{layer}.{name} was changed by another write at the same time; run this one again")
-        return sum(n for _, n in partitions.values())
-
-    def read_partitioned(self, layer: str, name: str, keep_partition: bool = False) -> DataFrame | None:
-        """The table as of its newest manifest; the partition column comes last or is left out."""
-        manifest = self._manifest(layer, name)
-        if manifest is None:
-            return None
-        schema = StructType.fromJson(manifest["schema"])
-        base = self.location(layer, name)
-        paths = [f"{base}/{WRITE_COLUMN}={write}/{folder}" for folder, (write, _) in manifest["partitions"].items()]
-        if paths:
-            df = self.spark.read.schema(schema).option("basePath", base).parquet(*paths)
-        else:
-            df = self.spark.createDataFrame([], schema)
-        return df.select(*(schema.names if keep_partition else schema.names[:-1]))
+    def _dates(self, layer: str, name: str) -> dict[str, str]:
+        """For each partition folder, the newest complete load that holds it."""
+        pattern, files = self._hadoop(f"{self.location(layer, name)}/load=*/*=*")
+        complete = set(self._complete(layer, name))
+        found = sorted((str(f.getPath().getParent().getName()), str(f.getPath().getName())) for f in files.globStatus(pattern) or ())
+        return {folder: load for load, folder in found if load in complete}
 
-    def merged_partitions(
-        self, df: DataFrame, layer: str, name: str, keys: list[str], partition: Column, part_name: str, newest: Sequence[Column] = ()
-    ) -> tuple[DataFrame, list]:
-        """What a merge of ``df`` (one row per key) makes of the partitions that it touches: their rows, and their values.
+    def written_by(self, layer: str, name: str, run_id: str) -> bool:
+        """Whether a run has completed its write of the table."""
+        return any(load.endswith(f"-{run_id}") for load in self._complete(layer, name))
 
-        Matched keys are found with a scan of the key and partition columns only. A matched row takes the values in
-        ``df`` or, with ``newest``, those of the row that comes last in this order. Rows with a NULL key are left out.
-        """
-        batch = reject_null_keys(df, keys).withColumn(part_name, partition)
-        current = self.read_partitioned(layer, name, keep_partition=True)
-        if current is None:
-            return batch, []
-        batch = batch.select(*current.columns)
-        matched = current.select(*keys, part_name).join(batch.select(*keys), keys, "left_semi").select(part_name)
-        touched = [r[0] for r in matched.union(batch.select(part_name)).distinct().collect()]
-        in_touched = F.col(part_name).isin(*[t for t in touched if t is not None])
-        if None in touched:
-            in_touched = in_touched | F.col(part_name).isNull()
-        stored = current.filter(in_touched)
-        kept = stored.join(batch.select(*keys), keys, "left_anti")
-        if newest:
-            batch = latest_per_key(batch.unionByName(stored.join(batch.select(*keys), keys, "left_semi")), keys, newest)
-        return batch.unionByName(kept), touched
+    def exists(self, layer: str, name: str) -> bool:
+        return bool(self._complete(layer, name))
 
-    def upsert_partitioned(
-        self, df: DataFrame, layer: str, name: str, keys: list[str], partition: Column, part_name: str, newest: Sequence[Column] = ()
-    ) -> int:
-        """Merge ``df`` into a table stored by ``partition``, rewriting only the partitions that gain or lose rows.
+    def row_count(self, layer: str, name: str) -> int:
+        """The table's rows, from the footers of its files."""
+        return self.read(layer, name).count()
 
-        See ``merged_partitions`` for which row wins. Returns the table's row count.
-        """
-        merged, touched = self.merged_partitions(df, layer, name, keys, partition, part_name, newest)
-        # Rebalance on the partition: adaptive execution sizes tasks per date (splitting a large
-        # date), so a shuffled input does not write one small file per task and date.
-        return self.replace_partitions(merged.hint("rebalance", part_name), layer, name, part_name, touched)
+    # Reading -------------------------------------------------------------------------
 
-    # Bronze --------------------------------------------------------------------
+    def _columns(self, layer: str, name: str) -> StructType | None:
+        """The columns of a table stored by date, the date last; None for other tables."""
+        known = self._complete(layer, name, "columns")
+        return self.spark.read.parquet(f"{self.location(layer, name)}/{known[-1]}").schema if known else None
 
-    def write_bronze(self, df: DataFrame, name: str) -> int:
-        """Write batches into a bronze table, replacing only the batch dates present in ``df``.
+    def read(self, layer: str, name: str, keep_partition: bool | None = None, run_id: str | None = None) -> DataFrame | None:
+        """The table as last written, or None. With ``run_id``, as this run wrote it (only its dates, if stored by date).
 
-        Columns new to the table are added to its schema (older batches read them as NULL); an existing
-        column keeps its type. Returns the table's row count.
+        The column that a table is stored by comes last in bronze tables and is left out of others, unless asked for.
         """
-        manifest = self._manifest(BRONZE, name)
-        old = StructType.fromJson(manifest["schema"]).fields[:-1] if manifest else []
-        known = {f.name for f in old} | {BATCH_DATE}
-        schema = StructType(old + [f for f in df.schema.fields if f.name not in known] + [StructField(BATCH_DATE, StringType(), True)])
-        # No shuffle before the write: a daily feed's input splits each carry one to a few batch
-        # dates, so every task writes a few split-sized files.
-        return self.replace_partitions(df.withColumn(BATCH_DATE, F.col(BATCH_DATE).cast("string")), BRONZE, name, BATCH_DATE, schema=schema)
-
-    def read_bronze(self, name: str) -> DataFrame | None:
-        """The bronze table with the union of all batches' columns (NULL where a batch lacks one)."""
-        return self.read_partitioned(BRONZE, name, keep_partition=True)
+        base, columns = self.location(layer, name), self._columns(layer, name)
+        if columns is None:
+            loads = [load for load in self._complete(layer, name) if run_id is None or load.endswith(f"-{run_id}")]
+            return self.spark.read.parquet(f"{base}/{loads[-1]}") if loads else None
+        dates = self._dates(layer, name)
+        if not dates and not self.exists(layer, name):
+            return None
+        paths = [f"{base}/{load}/{folder}" for folder, load in dates.items() if run_id is None or load.endswith(f"-{run_id}")]
+        if paths:
+            df = self.spark.read.schema(columns).option("basePath", base).parquet(*paths)
+        else:
+            df = self.spark.createDataFrame([], columns)
+        keep = layer == BRONZE if keep_partition is None else keep_partition
+        return df.select(*(columns.names if keep else columns.names[:-1]))
+
+    def dates(self, layer: str, name: str, run_id: str | None = None, replaced: bool = False) -> list[str | None]:
+        """The dates that a table is stored by; with ``run_id``, those that this run wrote (or replaced, if asked for)."""
+        pattern, files = self._hadoop(f"{self.location(layer, name)}/load=*/*=*")
+        found = [(str(f.getPath().getParent().getName()), str(f.getPath().getName())) for f in files.globStatus(pattern) or ()]
+        own = {folder for load, folder in found if run_id is None or load.endswith(f"-{run_id}")}
+        if replaced:
+            own &= {folder for load, folder in found if not load.endswith(f"-{run_id}")}
+        values = [unquote(folder.partition("=")[2]) for folder in sorted(own)]
+        return [None if value == NULL_PARTITION else value for value in values]
+
+    # Writing -------------------------------------------------------------------------
+
+    def _next(self, layer: str, name: str, run_id: str | None) -> str:
+        pattern, files = self._hadoop(f"{self.location(layer, name)}/load=*")
+        last = max((int(str(f.getPath().getName())[5:13]) for f in files.globStatus(pattern) or ()), default=0)
+        return f"{self.location(layer, name)}/load={last + 1:08d}-{run_id or new_run()}"
+
+    def write(self, df: DataFrame, layer: str, name: str, run_id: str | None = None) -> int:
+        """Make ``df`` the whole table; returns its row count."""
+        rows = Observation(f"rows_{uuid.uuid4().hex[:8]}")
+        df.observe(rows, F.count(F.lit(1)).alias("rows")).write.parquet(self._next(layer, name, run_id))
+        return int(rows.get["rows"])
 
-    # Versioned tables ------------------------------------------------------------
+    def replace_partitions(
+        self, df: DataFrame, layer: str, name: str, part_name: str, replaced: Iterable = (), run_id: str | None = None
+    ) -> int:
+        """Make the rows of ``df`` the whole content of their dates; returns the table's row count.
 
-    def current_version(self, layer: str, name: str) -> str | None:
-        base = self.location(layer, name)
-        committed = [
-            v for v in sorted(self._children(base), reverse=True)
-            if v.startswith("v") and self._exists(f"{base}/{v}/{COMMIT_MARKER}")
-        ]
-        return f"{base}/{committed[0]}" if committed else None
+        ``part_name`` is a date or text column. Dates in ``replaced`` without rows in ``df`` become empty. Columns new to
+        the table join it; known ones keep their type.
+        """
+        known = self._columns(layer, name)
+        old = known.fields[:-1] if known else []
+        names = {f.name for f in old} | {part_name}
+        columns = StructType([*old, *(StructField(f.name, f.dataType) for f in df.schema.fields if f.name not in names),
+                              StructField(part_name, df.schema[part_name].dataType)])
+        if known is None or known.names != columns.names:
+            number = len(self._complete(layer, name, "columns")) + 1
+            self.spark.createDataFrame([], columns).coalesce(1).write.mode("overwrite").parquet(
+                f"{self.location(layer, name)}/columns={number:08d}")
+        load = self._next(layer, name, run_id)
+        for value in replaced:
+            folder, files = self._hadoop(f"{load}/{part_name}={NULL_PARTITION if value is None else quote(str(value))}")
+            files.mkdirs(folder)
+        df.write.mode("append").partitionBy(part_name).parquet(load)
+        return self.row_count(layer, name)
+
+    def write_bronze(self, df: DataFrame, name: str, run_id: str | None = None, replaced: Iterable[str] = ()) -> int:
+        """Store feed records by batch date; a date that is there already is replaced. Returns the table's row count.
+
+        Dates in ``replaced`` without records become empty.
+
+        Nothing is shuffled: a daily feed's splits carry one to a few dates each, so tasks write few, split-sized files.
+        """
+        return self.replace_partitions(df.withColumn(BATCH_DATE, F.col(BATCH_DATE).cast(StringType())), BRONZE, name, BATCH_DATE, replaced, run_id)
 
-    def exists(self, layer: str, name: str) -> bool:
-        return self._manifest(layer, name) is not None or self.current_version(layer, name) is not None
-
-    def read(self, layer: str, name: str) -> DataFrame | None:
-        if layer == BRONZE:
-            return self.read_bronze(name)
-        df = self.read_partitioned(layer, name)
-        if df is not None:
-            return df
-        path = self.current_version(layer, name)
-        return self.spark.read.parquet(path) if path else None
-
-    def write(self, df: DataFrame, layer: str, name: str) -> int:
-        """Write ``df`` as the table's new version; returns its row count."""
-        version = f"{self.location(layer, name)}/v{int(time.time() * 1000):013d}-{uuid.uuid4().hex[:8]}"
-        obs = Observation(f"rows_{layer}_{name}_{uuid.uuid4().hex[:6]}")
-        df.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("errorifexists").parquet(version)
-        return int(obs.get["rows"])
+    def read_bronze(self, name: str) -> DataFrame | None:
+        return self.read(BRONZE, name)
 
     def upsert(self, df: DataFrame, layer: str, name: str, keys: list[str]) -> int:
-        """Merge ``df`` into the table on ``keys`` (creating it when absent) as a new version."""
+        """Merge ``df`` into a snapshot table: matched keys take its rows, new keys join, others stay."""
         return self.write(upsert(self.read(layer, name), df, keys), layer, name)
 
-    # Run log ----------------------------------------------------------------------
-
-    def _run_dir(self, run_id: str) -> str:
-        return f"{self.root}/_runs/{run_id}"
+    def merged_partitions(
+        self, df: DataFrame, layer: str, name: str, keys: list[str], partition: Column, part_name: str,
+        newest: Sequence[Column], forget: Column | None = None,
+    ) -> tuple[DataFrame, list]:
+        """What merging ``df`` (one row per key) makes of the dates that it touches: their rows, and the dates.
 
-    def mark_done(self, run_id: str, layer: str, name: str, rows: int) -> None:
-        record = {"layer": layer, "table_name": name, "row_count": rows}
-        self._write_text(f"{self._run_dir(run_id)}/{layer}__{name}.json", json.dumps(record))
+        Of a stored and a new row of one key, the last in the order ``newest`` stays. Stored rows for which ``forget``
+        holds go first. Which dates are touched is found from the key and date columns; only those are read whole.
+        Rows with a NULL key are left out.
+        """
+        batch = reject_null_keys(df, keys).withColumn(part_name, partition)
+        current = self.read(layer, name, keep_partition=True)
+        if current is None:
+            return batch, []
+        batch = batch.select(*current.columns)
+        moved = current.join(batch.select(*keys), keys, "left_semi").select(part_name).union(batch.select(part_name))
+        if forget is not None:
+            moved = moved.union(current.where(forget).select(part_name))
+        touched = [r[0] for r in moved.distinct().collect()]
+        stored = current.where(F.col(part_name).isin([t for t in touched if t is not None]) | (F.col(part_name).isNull() & F.lit(None in touched)))
+        if forget is not None:
+            stored = stored.where(~F.coalesce(forget, F.lit(False)))
+        return latest_per_key(batch.unionByName(stored), keys, newest), touched
 
-    def completed(self, run_id: str) -> dict[tuple[str, str], int]:
-        out = {}
-        base = self._run_dir(run_id)
-        for child in self._children(base):
-            if child.endswith(".json"):
-                rec = json.loads(self._read_text(f"{base}/{child}"))
-                out[(rec["layer"], rec["table_name"])] = int(rec["row_count"])
-        return out
+    def upsert_partitioned(
+        self, df: DataFrame, layer: str, name: str, keys: list[str], partition: Column, part_name: str,
+        newest: Sequence[Column], forget: Column | None = None, run_id: str | None = None,
+    ) -> int:
+        """Merge ``df`` into a table stored by date, rewriting only the dates that gain or lose rows."""
+        merged, touched = self.merged_partitions(df, layer, name, keys, partition, part_name, newest, forget)
+        # Rebalanced by date, so that a shuffled input does not write one small file for each task and date.
+        return self.replace_partitions(merged.hint("rebalance", part_name), layer, name, part_name, touched, run_id)
 
 
 def append_evolving(store: TableStore, batches: DataFrame, name: str) -> int:
@@ -264,10 +204,10 @@ def append_evolving(store: TableStore, batches: DataFrame, name: str) -> int:
 
 
 def overwrite_snapshot(store: TableStore, df: DataFrame, layer: str, name: str) -> int:
-    """Replace a silver or gold table with ``df`` (as a new committed version)."""
+    """Replace a silver or gold table with ``df``."""
     return store.write(df, layer, name)
 
 
 def scan_table(store: TableStore, layer: str, name: str) -> DataFrame | None:
-    """Read a table by layer and name (the newest committed version; bronze with all batches)."""
+    """Read a table by layer and name."""
     return store.read(layer, name)

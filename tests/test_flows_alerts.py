@@ -1,4 +1,4 @@
-"""Flow records with dotted flat names, the flow summary, and threshold alerts, on made-up rows."""
+"""Flow records, the flow summary, and threshold alerts, on made-up rows."""
 
 from __future__ import annotations
 
@@ -7,11 +7,11 @@ from opsmart.operators import conform_network as CN
 from opsmart.operators import marts_network as MN
 
 FLOW_DDL = (
-    "`event.created` bigint, `event.reason` string, `host.name` string, `host.ip` string, `source.ip` string, "
-    "`destination.ip` string, `source.port` bigint, `destination.port` bigint, `network.bytes` bigint, "
-    "`network.packets` bigint, `network.transport` string, `network.type` string, `network.direction` string, "
-    "`flow.locality` string, `flow.template.id` bigint, `flow.export.version.name` string, "
-    "`observer.ingress.interface.id` bigint, `observer.egress.interface.id` bigint"
+    "event_created bigint, event_reason string, host_name string, host_ip string, source_ip string, "
+    "destination_ip string, source_port bigint, destination_port bigint, network_bytes bigint, "
+    "network_packets bigint, network_transport string, network_type string, network_direction string, "
+    "flow_locality string, flow_template_id bigint, flow_export_version_name string, "
+    "observer_ingress_interface_id bigint, observer_egress_interface_id bigint"
 )
 
 

@@ -122,9 +122,11 @@ def test_transfer_audit_and_upload_report_equal_sequential_counts(spark, scale):
 
     known = {e["employee_id"] for e in emps}
     report = {}
+    first_seq = {}
     for r in reqs:
-        if r["kind"] != "batch":
-            continue
+        if r["kind"] == "batch":
+            first_seq.setdefault(r["batch_ref"], r["seq"])
+    for r in sorted((r for r in reqs if r["kind"] == "batch"), key=lambda r: (first_seq[r["batch_ref"]], r["seq"])):
         counts = report.setdefault(r["batch_ref"], [0, 0, 0, 0])
         counts[0] += 1
         if r["first_name"] is None or r["salary"] is None:

@@ -41,13 +41,19 @@ def test_new_column_reads_null_in_old_batches(spark, sf001):
         batches.filter("_batch_date >= '20260301'").select("client_os")).count() == 0
 
 
-def test_uncommitted_version_is_invisible(spark):
+def _stops(df):
+    """The same rows, on the last of which the job fails."""
+    return df.withColumn("v", F.when(F.col("v") == df.agg(F.max("v")).first()[0], F.raise_error(F.lit("stopped"))).otherwise(F.col("v")).cast("int"))
+
+
+def test_write_that_stops_is_invisible(spark):
     store = _store(spark)
-    store.write(spark.range(3), SILVER, "t")
-    jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(f"{store.location(SILVER, 't')}/v9999999999999-cut")
-    path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).mkdirs(path)
+    rows = spark.range(3).selectExpr("cast(id as int) v").repartition(3)
+    store.write(rows, SILVER, "t", run_id="first")
+    with pytest.raises(Exception, match="stopped"):
+        store.write(_stops(rows), SILVER, "t", run_id="second")
     assert store.read(SILVER, "t").count() == 3
+    assert store.written_by(SILVER, "t", "first") and not store.written_by(SILVER, "t", "second")
 
 
 def test_upsert_creates_then_merges(spark):
@@ -100,7 +106,7 @@ def test_partitioned_upsert_rewrites_only_touched_days(spark):
     store = _store(spark)
     part = F.col("d")
     first = spark.createDataFrame([("a", 1, "2026-03-01"), ("b", 2, "2026-03-01"), ("c", 3, "2026-03-02")], "k string, v int, d string")
-    store.upsert_partitioned(first, SILVER, "p", ["k"], part, "_day")
+    store.upsert_partitioned(first, SILVER, "p", ["k"], part, "_day", [part])
 
     def files_of_untouched_day():
         return sorted(f for f in store.read(SILVER, "p").inputFiles() if "_day=2026-03-02" in f)
@@ -108,8 +114,8 @@ def test_partitioned_upsert_rewrites_only_touched_days(spark):
     before = files_of_untouched_day()
     # "a" moves from 03-01 to 03-03; "d" is new on 03-03.
     batch = spark.createDataFrame([("a", 10, "2026-03-03"), ("d", 4, "2026-03-03")], "k string, v int, d string")
-    n = store.upsert_partitioned(batch, SILVER, "p", ["k"], part, "_day")
-    store.upsert_partitioned(batch, SILVER, "p", ["k"], part, "_day")
+    n = store.upsert_partitioned(batch, SILVER, "p", ["k"], part, "_day", [part])
+    store.upsert_partitioned(batch, SILVER, "p", ["k"], part, "_day", [part])
     out = sorted((r.k, r.v, r.d) for r in store.read(SILVER, "p").collect())
     assert n == 4 and out == [("a", 10, "2026-03-03"), ("b", 2, "2026-03-01"), ("c", 3, "2026-03-02"), ("d", 4, "2026-03-03")]
     assert before and files_of_untouched_day() == before
@@ -119,26 +125,21 @@ def test_partitioned_upsert_rewrites_only_touched_days(spark):
 def test_partitioned_upsert_empties_a_partition(spark):
     store = _store(spark)
     part = F.col("d")
-    store.upsert_partitioned(spark.createDataFrame([("a", 1, "x"), ("b", 2, "y")], "k string, v int, d string"), SILVER, "q", ["k"], part, "_d")
-    store.upsert_partitioned(spark.createDataFrame([("a", 5, "y")], "k string, v int, d string"), SILVER, "q", ["k"], part, "_d")
+    store.upsert_partitioned(spark.createDataFrame([("a", 1, "x"), ("b", 2, "y")], "k string, v int, d string"), SILVER, "q", ["k"], part, "_d", [part])
+    store.upsert_partitioned(spark.createDataFrame([("a", 5, "y")], "k string, v int, d string"), SILVER, "q", ["k"], part, "_d", [part])
     assert sorted((r.k, r.v, r.d) for r in store.read(SILVER, "q").collect()) == [("a", 5, "y"), ("b", 2, "y")]
 
 
-def test_cut_off_partition_write_loses_no_row(spark, monkeypatch):
+def test_cut_off_partition_write_loses_no_row(spark):
     store = _store(spark)
     first = spark.createDataFrame([("a", 1, "x"), ("b", 2, "x"), ("c", 3, None)], "k string, v int, d string")
     batch = spark.createDataFrame([("a", 5, "y"), (None, 7, "y")], "k string, v int, d string")
-    store.upsert_partitioned(first, SILVER, "c", ["k"], F.col("d"), "_d")
-
-    def stop(*_):
-        raise OSError("stopped before the commit")
-
-    with monkeypatch.context() as patch:
-        patch.setattr(store, "_write_text", stop)
-        with pytest.raises(OSError):
-            store.upsert_partitioned(batch, SILVER, "c", ["k"], F.col("d"), "_d")
+    how = (SILVER, "c", ["k"], F.col("d"), "_d", [F.col("d")])
+    store.upsert_partitioned(first, *how)
+    with pytest.raises(Exception, match="stopped"):
+        store.upsert_partitioned(_stops(batch.where("k is not null")), *how)
     assert sorted((r.k, r.v) for r in store.read(SILVER, "c").collect()) == [("a", 1), ("b", 2), ("c", 3)]
-    assert store.upsert_partitioned(batch, SILVER, "c", ["k"], F.col("d"), "_d") == 3
+    assert store.upsert_partitioned(batch, *how) == 3
     assert sorted((r.k, r.v) for r in store.read(SILVER, "c").collect()) == [("a", 5), ("b", 2), ("c", 3)]
 
 
@@ -146,14 +147,14 @@ def test_single_feed_refresh_leaves_other_tables_alone(spark, sf001):
     store = _store(spark)
     feeds = RF.parquet_feeds(sf001, RF.ENDPOINT_FEEDS + RF.NETWORK_FEEDS)
     RF.endpoint_refresh(spark, store, feeds, resume=False)
-    before = {name: store.current_version(layer, name) for layer, name in
+    before = {name: sorted(store.read(layer, name).inputFiles()) for layer, name in
               (("silver", "conform_tickets"), ("gold", "issues_from_tickets"), ("gold", "app_health_from_sessions"))}
     written = RF.refresh_source(spark, store, feeds, "segment_samples")
     assert [t for _, t, _ in written] == [
         "ingest_segment_samples", "conform_segment_samples", "segment_health_from_samples",
         "root_cause_from_anomalies", "segment_health_hourly", "ingestion_status",
     ]
-    after = {name: store.current_version(layer, name) for layer, name in
+    after = {name: sorted(store.read(layer, name).inputFiles()) for layer, name in
              (("silver", "conform_tickets"), ("gold", "issues_from_tickets"), ("gold", "app_health_from_sessions"))}
     assert after == before
 

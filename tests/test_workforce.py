@@ -5,11 +5,13 @@ from __future__ import annotations
 import datetime as dt
 import decimal
 
+import pytest
 from pyspark.sql import functions as F
 
 from opsmart.operators import workforce as W
 from opsmart.plans import queries as Q
 from opsmart.sources.schemas import employee_schema, request_schema
+from tests.folding import simple_fold
 
 T0 = dt.datetime(2026, 1, 1)
 
@@ -144,10 +146,12 @@ def test_search_keeps_like_wildcards(spark):
     assert W.employee_search(e, None, department="HR").count() == 0
 
 
-def test_bucketed_fold_equals_one_array_fold(spark, sf001):
+def test_bucketed_fold_equals_one_array_fold(spark, sf001, monkeypatch):
     employees = Q.employees_table(spark, sf001)
     requests = Q.employee_requests_table(spark, sf001)
-    base_table, base_outcomes = W.apply_request_log(employees, requests, bucket_size=None)
+    with monkeypatch.context() as patch:
+        patch.setattr(W, "_bucketed_fold", simple_fold)
+        base_table, base_outcomes = W.apply_request_log(employees, requests)
     for size in (1, 3):
         table, outcomes = W.apply_request_log(employees, requests, bucket_size=size)
         assert _same_table(table, base_table)
@@ -171,19 +175,74 @@ def test_chained_transfers_across_buckets(spark):
         assert {o.seq: o.applied for o in outcomes.collect()} == {1: True, 2: True, 3: False, 4: True, 5: True, 6: True}
 
 
-def test_change_job_stores_table_audit_reports_and_rejections(spark, sf001):
+def _upload(seq, ref, eid, title, salary=decimal.Decimal(60000)):
+    return _req(seq, "batch", eid, batch_ref=ref, job_title=title, salary=salary)
+
+
+def test_interleaved_uploads_apply_one_after_another(spark):
+    # Upload U1 begins first, so all of it comes before U2, also its row with the highest seq.
+    reqs = [_upload(1, "U1", "e1", "First"), _upload(2, "U2", "e1", "Second"), _upload(3, "U1", "e1", "Third"),
+            _upload(4, "U2", "n1", "New by U2"), _upload(5, "U1", "n1", "New by U1")]
+    e, r = _frames(spark, [_emp(1)], reqs)
+    titles = {x.employee_id: x.job_title for x in W.batch_upsert_employees(e, r).collect()}
+    assert titles == {"e1": "Second", "n1": "New by U2"}
+    report = {x.batch_ref: (x.inserted, x.updated) for x in W.batch_upload_report(e, r).collect()}
+    assert report == {"U1": (1, 2), "U2": (0, 2)}
+    _, outcomes = W.apply_request_log(e, r)
+    assert {x.batch_ref: (x.inserted, x.updated) for x in W.upload_report_of(r, outcomes).collect()} == report
+
+
+def test_medians_equal_sorting(spark):
+    import random
+    import statistics
+
+    rng = random.Random(2)
+    rows = [(rng.choice(["a", "b", None]), rng.choice([None, 10.25, rng.randint(1, 9_000) / 4])) for _ in range(400)] + [("one", 5.0), ("none", None), ("far", 1.0), ("far", 1e15), ("far", 2.0), ("far", 3.0)]
+    found = {r._group: r.median for r in W.exact_medians(spark.createDataFrame(rows, "d string, v double"), "d", "v").collect()}
+    groups = {d for d, v in rows if v is not None}
+    assert found == {d: statistics.median(v for g, v in rows if g == d and v is not None) for d in groups}
+
+
+JOB_TABLES = (("silver", "employees"), ("silver", "department_transfers"), ("gold", "batch_upload_reports"), ("gold", "rejected_requests"),
+              ("gold", "dept_salary_summary"), ("gold", "location_headcount"), ("gold", "salary_band_distribution"))
+
+
+def _stored(store):
+    return {t: sorted(str(tuple(r)) for r in store.read(*t).drop("_processed_at").collect()) for t in JOB_TABLES}
+
+
+def test_change_job_stopped_anywhere_ends_in_the_same_tables(spark, sf001, monkeypatch):
     import uuid
 
     from opsmart.plans.workforce_job import apply_employee_changes
     from opsmart.sources.tables import TableStore
 
-    store = TableStore(spark, f"{spark.conf.get('spark.checkpoint.dir')}/wf-{uuid.uuid4().hex[:8]}")
     employees = Q.employees_table(spark, sf001)
     requests = Q.employee_requests_table(spark, sf001)
-    first = dict(((l, t), n) for l, t, n in apply_employee_changes(spark, store, requests, employees=employees))
-    again = dict(((l, t), n) for l, t, n in apply_employee_changes(spark, store, requests, employees=employees))
-    assert first == again
-    transfers = requests.filter("kind = 'transfer'").count()
-    assert first[("silver", "department_transfers")] <= transfers
+
+    def store():
+        return TableStore(spark, f"{spark.conf.get('spark.checkpoint.dir')}/wf-{uuid.uuid4().hex[:8]}")
+
+    clean = store()
+    first = dict(((l, t), n) for l, t, n in apply_employee_changes(spark, clean, requests, employees))
+    expected = _stored(clean)
     assert first[("silver", "employees")] == W.apply_request_log(employees, requests)[0].count()
     assert first[("gold", "batch_upload_reports")] == requests.filter("kind = 'batch'").select("batch_ref").distinct().count()
+    assert sum(r.headcount for r in clean.read("gold", "dept_salary_summary").collect()) == clean.read("silver", "employees").where("status = 'ACTIVE'").count()
+
+    assert dict(((l, t), n) for l, t, n in apply_employee_changes(spark, clean, requests)) == first  # from the stored table
+    assert _stored(clean) == expected
+
+    stopped, write = store(), TableStore.write
+    for stop in ("employees", "batch_upload_reports", "salary_band_distribution"):  # one run stops before each of these writes
+        def until(self, df, layer, name, run_id=None, stop=stop):
+            if name == stop:
+                raise OSError("stopped")
+            return write(self, df, layer, name, run_id)
+
+        with monkeypatch.context() as patch:
+            patch.setattr(TableStore, "write", until)
+            with pytest.raises(OSError):
+                apply_employee_changes(spark, stopped, requests, employees)
+    apply_employee_changes(spark, stopped, requests, employees)
+    assert _stored(stopped) == expected
