@@ -1,13 +1,15 @@
 """Near-duplicate documents by the exact Jaccard similarity of their word n-gram sets: a grouped prefix join.
 
-Two sets can only be similar enough if they share one of their rarest shingles, the prefix. Documents with equal sets
-count once. Those with identical prefixes and sizes form a group, and groups meet on shared prefix shingles. Pairs that
-pass the size filter are expanded to documents and verified on the whole sets.
-
-Not every pair of a large group of copies is compared. First each shared shingle's documents are compared with one of
-them only; the links found join documents into components. Later rounds take only shingles whose documents still lie in
-different components: once more with other centres, then all remaining pairs across components. So no link
-between components is lost, and a group of near copies costs about as many comparisons as it has documents.
+Two sets can only be similar enough if they share one of the first shingles, the prefix, in an order that holds for all
+documents. Here shingles with small hashes come first, and of these the ones that fewest documents have. So only the
+shingles with small hashes are counted, a fixed share of all, and a document whose prefix no other document touches is
+done. The few others do the same again with all of their shingles. Documents with equal sets count once. Those with identical prefixes and sizes form a group, and groups meet on
+shared prefix shingles. Pairs that pass the size filter are expanded to documents and verified on the whole sets.
+
+Not every pair of a large group of copies is compared. First each document is compared with a few that serve as centres
+of its shingles; the links found join documents into components. Later rounds take only shingles whose documents still
+lie in different components: again with other centres, then all remaining pairs across components. So no link between
+components is lost, and a group of near copies costs about as many comparisons as it has documents.
 """
 
 from __future__ import annotations
@@ -16,7 +18,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from opsmart.llm.components import components
@@ -24,10 +26,10 @@ from opsmart.llm.idfilter import IdFilter
 from opsmart.llm.stored import stored
 from opsmart.llm.textarrays import mixed, shingle_sets
 
-FREQUENT_SHINGLES = 1 << 18
-COUNTED_TOGETHER = 2_000_000
-LEAST_COUNT = 3
+# Shingles that are counted, for each one that a prefix holds.
+COUNTED_PER_PREFIX = 2.5
 CENTRE_ROUNDS = 2
+CENTRES_PER_DOCUMENT = 4
 MEMBERS_PER_TASK_KEY = 256
 TEXTS_AT_ONCE = 256
 
@@ -43,81 +45,61 @@ def _texts(docs: DataFrame, doc_id: str, text: str) -> DataFrame:
     return docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text"))
 
 
-def frequent_shingles(docs: DataFrame, width: int, limit: int = FREQUENT_SHINGLES) -> tuple[np.ndarray, np.ndarray]:
-    """At most `limit` shingles that occur in most documents, sorted, and a rank that grows with their number.
-
-    They only decide which shingles come last in every document's order. Any order gives the same result; this one
-    keeps common phrases out of the prefixes.
-    """
-    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: list[np.ndarray] = []
-
-        def counts() -> pa.RecordBatch:
-            found, n = np.unique(np.concatenate(held), return_counts=True)
-            often = n >= LEAST_COUNT
-            return pa.RecordBatch.from_arrays([pa.array(found[often].view(np.int64)), pa.array(n[often])], ["shingle", "n"])
-
-        for batch in batches:
-            for own in shingle_sets(batch.column(1), width):
-                held.append(own)
-                if len(held) % 256 == 0 and sum(map(len, held)) > COUNTED_TOGETHER:
-                    yield counts()
-                    held.clear()
-        if held:
-            yield counts()
-
-    total = docs.mapInArrow(counted, "shingle long, n long").groupBy("shingle").agg(F.sum("n").alias("n"))
-    ranked = stored(total.select("shingle", F.floor(F.log2("n") * 16).cast("int").alias("rank")))
-    sizes = ranked.groupBy("rank").count().orderBy(F.desc("rank")).collect()
-    least, held = 1 << 30, 0
-    for rank, count in sizes:
-        if (held := held + count) > limit:
-            break
-        least = rank
-    top = ranked.where(F.col("rank") >= least).toPandas()
-    order = np.argsort(top["shingle"].to_numpy(np.int64).view(np.uint64))
-    return top["shingle"].to_numpy(np.int64).view(np.uint64)[order], top["rank"].to_numpy(np.int32)[order]
-
-
 def _shared_at_least(size: int, percent: int) -> int:
     """Of a set of this size, how many shingles a similar enough set must have too."""
     return -(-size * percent // 100)
 
 
-def shingle_prefixes(docs: DataFrame, width: int, percent: int) -> DataFrame:
-    """Each document's number of shingles, a 128-bit digest of the set, and its prefix."""
-    frequent = docs.sparkSession.sparkContext.broadcast(frequent_shingles(docs, width))
+def low_shingles(docs: DataFrame, width: int, percent: int, share: float = 1.0) -> DataFrame:
+    """Each document's number of shingles, a 128-bit digest of the set, and the given share of all shingles.
 
-    def prefix(own: np.ndarray) -> np.ndarray:
-        common, rank = frequent.value
-        size = len(own) - _shared_at_least(len(own), percent) + 1
-        if not len(common):
-            return own[:size]
-        at = np.minimum(np.searchsorted(common, own), len(common) - 1)
-        known = common[at] == own
-        if len(own) - known.sum() >= size:
-            return own[~known][:size]
-        return np.sort(own[np.lexsort((own, np.where(known, rank[at], 0)))[:size]])
+    These are the ones with the smallest hashes, and as many more as the document's prefix needs.
+    """
+    bound = np.uint64(min(2**64 - 1, int(2**64 * share)))
 
     def described(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            n, first, second, prefixes = [], [], [], []
+            n, first, second, low = [], [], [], []
             for own in shingle_sets(batch.column(1), width):
                 n.append(len(own))
                 first.append(own.sum(dtype=np.uint64))
                 second.append(mixed(own).sum(dtype=np.uint64))
-                prefixes.append(prefix(own) if len(own) else own)
-            ends = np.cumsum([0, *map(len, prefixes)]).astype(np.int32)
-            values = np.concatenate(prefixes) if prefixes else np.empty(0, np.uint64)
+                low.append(own[: max(int(np.searchsorted(own, bound)), len(own) - _shared_at_least(len(own), percent) + 1)])
+            ends = np.cumsum([0, *map(len, low)]).astype(np.int32)
+            values = np.concatenate(low) if low else np.empty(0, np.uint64)
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array(n, pa.int64()), *(pa.array(np.array(x, np.uint64).view(np.int64)) for x in (first, second)),
-                 pa.ListArray.from_arrays(ends, pa.array(values.view(np.int64)))], ["doc_id", "n", "first", "second", "prefix"])
+                 pa.ListArray.from_arrays(ends, pa.array(values.view(np.int64)))], ["doc_id", "n", "first", "second", "low"])
 
-    return docs.mapInArrow(described, "doc_id long, n long, first long, second long, prefix array<long>")
+    return docs.mapInArrow(described, "doc_id long, n long, first long, second long, low array<long>")
 
 
-def _sizes_fit(a: Column, b: Column, percent: int) -> Column:
-    return F.least(a, b) * 100 >= F.greatest(a, b) * percent
+def shared_prefixes(classes: DataFrame, percent: int) -> DataFrame:
+    """rep, n and the prefix shingles that other documents have too, of the documents (rep, n, low) with such ones.
+
+    Shingles that one document alone has come first in its order, so they need not be sent back to it; `alone` is their
+    number.
+    """
+    single = classes.select("rep", F.explode("low").alias("shingle"))
+    counts = single.groupBy("shingle").agg(F.count(F.lit(1)).alias("times")).where("times > 1")
+    found = single.join(counts, "shingle").groupBy("rep").agg(F.sort_array(F.collect_list(F.struct("times", "shingle"))).alias("known"))
+    length = F.col("n") - F.ceil(F.col("n") * percent / 100) + 1
+    alone = F.size("low") - F.size("known")
+    left = (length - alone).cast("int")
+    return found.join(classes, "rep").where(left > 0).select(
+        "rep", "n", alone.alias("alone"), F.transform(F.slice("known", 1, F.greatest(left, F.lit(0))), lambda x: x["shingle"]).alias("prefix"))
+
+
+def _in_several(prefixes: DataFrame) -> DataFrame:
+    """The rows (rep, shingle, ...) of shingles that stand in the prefixes of several documents."""
+    several = prefixes.groupBy("shingle").agg(F.min("rep").alias("low"), F.max("rep").alias("high")).where("low < high")
+    return prefixes.join(several, "shingle", "left_semi")
+
+
+def _may_link(a: str, b: str, percent: int) -> Column:
+    """Whether two sets can be similar enough, by their sizes and by the shingles that each has alone."""
+    shared = F.least(*(F.col(f"{x}n") - F.col(f"{x}alone") for x in (a, b)))
+    return shared * 100 >= (F.col(f"{a}n") + F.col(f"{b}n") - shared) * percent
 
 
 def verified_links(docs: DataFrame, pairs: DataFrame, width: int, percent: int) -> DataFrame:
@@ -162,11 +144,16 @@ def verified_links(docs: DataFrame, pairs: DataFrame, width: int, percent: int)
 
 
 def _centre_pairs(shared: DataFrame, turn: int, percent: int) -> DataFrame:
-    """Each document of a shingle (shingle, doc_id, n, component) with one document as the shingle's centre."""
-    rank = F.struct(F.xxhash64("doc_id", F.lit(turn)).alias("r"), "doc_id", "n", "component")
+    """Each document of a shingle (shingle, doc_id, n, alone, component) with a few of its shingles' centres.
+
+    A shingle's centre is the document with the fewest shingles of its own, which the others most likely resemble: of a
+    text and its changed copies, the text. Ties are broken in an order drawn for this turn.
+    """
+    rank = F.struct((F.col("alone") / F.col("n")).alias("share"), F.xxhash64("doc_id", F.lit(turn)).alias("r"), "doc_id", "n", "alone", "component")
     centre = shared.groupBy("shingle").agg(F.min(rank).alias("c"))
-    return shared.join(centre, "shingle").where((F.col("component") != F.col("c.component")) & _sizes_fit(F.col("n"), F.col("c.n"), percent)).select(
-        F.col("c.doc_id").alias("a"), F.col("doc_id").alias("b")).distinct()
+    fit = (F.col("component") != F.col("c.component")) & _may_link("", "c.", percent)
+    near = shared.join(centre, "shingle").where(fit).groupBy(F.col("doc_id").alias("b")).agg(F.sort_array(F.collect_set("c")).alias("c"))
+    return near.select(F.explode(F.transform(F.slice("c", 1, CENTRES_PER_DOCUMENT), lambda c: c["doc_id"])).alias("a"), "b")
 
 
 def similar_documents(docs: DataFrame, width: int = 5, percent: int = 80, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
@@ -177,22 +164,26 @@ def similar_documents(docs: DataFrame, width: int = 5, percent: int = 80, doc_id
     Returns doc_id, n_shingles, component_id. Rows repeated in full are answered alike.
     """
     docs = _texts(docs, doc_id, text)
-    described = stored(shingle_prefixes(docs, width, percent))
+    described = stored(low_shingles(docs, width, percent, COUNTED_PER_PREFIX * (100 - percent) / 100))
     same = ["n", "first", "second"]
-    classes = described.where("n > 0").groupBy(*same).agg(F.min("doc_id").alias("rep"), F.first("prefix").alias("prefix"))
-    classes = stored(classes.select(*same, "rep", F.min("rep").over(Window.partitionBy("n", "prefix")).alias("group"), "prefix"))
-
-    every = classes.select("rep", F.explode("prefix").alias("shingle")).repartition("shingle")
-    shared = every.join(every.groupBy("shingle").agg(F.min("rep").alias("low"), F.max("rep").alias("high")).where("low < high"), "shingle", "left_semi")
-    shared = stored(shared.join(classes.select("rep", "n", "group"), "rep"))
-    leading = shared.where("rep = group").select("shingle", F.col("rep").alias("doc_id"), "n", F.col("rep").alias("component"))
+    sets = stored(described.where("n > 0").groupBy(*same).agg(F.min("doc_id").alias("rep"), F.first("low").alias("low")))
+    touched = stored(_in_several(shared_prefixes(sets.select("rep", "n", "low"), percent).select("rep", F.explode("prefix").alias("shingle"))).select(
+        F.col("rep").alias("doc_id")).distinct())
+    again = IdFilter.of(touched, "doc_id").keep(docs.where("doc_id is not null"), "doc_id")
+    whole = stored(low_shingles(again, width, percent).join(touched, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(
+        F.col("doc_id").alias("rep"), "n", "low"))
+    prefixes = stored(shared_prefixes(whole, percent))
+    classes = stored(prefixes.join(prefixes.groupBy("n", "prefix").agg(F.min("rep").alias("group")), ["n", "prefix"]))
+
+    shared = stored(_in_several(classes.select("rep", "n", "alone", "group", F.explode("prefix").alias("shingle"))))
+    leading = shared.where("rep = group").select("shingle", F.col("rep").alias("doc_id"), "n", "alone", F.col("rep").alias("component"))
     members = classes.where("rep != group").select(F.col("group").alias("a"), F.col("rep").alias("b"))
     done = stored(_centre_pairs(leading, 0, percent).union(members))
     links = verified_links(docs, done, width, percent)
     for turn in range(1, CENTRE_ROUNDS + 1):
         found = components(links).withColumnRenamed("node", "rep")
         placed = stored(shared.join(found, "rep", "left").select(
-            "shingle", F.col("rep").alias("doc_id"), "n", F.coalesce("component", "rep").alias("component")))
+            "shingle", F.col("rep").alias("doc_id"), "n", "alone", F.coalesce("component", "rep").alias("component")))
         split = placed.groupBy("shingle").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
         placed = stored(placed.join(split, "shingle", "left_semi"))
         pairs = _centre_pairs(placed, turn, percent) if turn < CENTRE_ROUNDS else _pairs_across(placed, percent)
@@ -200,17 +191,17 @@ def similar_documents(docs: DataFrame, width: int = 5, percent: int = 80, doc_id
         pairs = stored(pairs.join(seen, ["a", "b"], "left_anti"))
         done, links = done.union(pairs), links.union(verified_links(docs, pairs, width, percent))
     found = components(links).select(F.col("node").alias("rep"), "component")
-    known = classes.select(*same, "rep").join(found, "rep", "left").select(*same, F.coalesce("component", "rep").alias("component"))
+    known = sets.select(*same, "rep").join(found, "rep", "left").select(*same, F.coalesce("component", "rep").alias("component"))
     return described.select("doc_id", *same).join(known, same, "left").select(
         "doc_id", F.col("n").alias("n_shingles"), F.coalesce("component", "doc_id").alias("component_id"))
 
 
 def _pairs_across(shared: DataFrame, percent: int) -> DataFrame:
-    """All pairs of a shingle's documents that lie in different components and whose sizes fit."""
-    left, right = (shared.select("shingle", *[F.col(c).alias(f"{c}_{side}") for c in ("doc_id", "n", "component")]) for side in "ab")
+    """All pairs of a shingle's documents that lie in different components and may be similar enough."""
+    left, right = (shared.select("shingle", *[F.col(c).alias(f"{side}_{c}") for c in ("doc_id", "n", "alone", "component")]) for side in "ab")
     return left.join(right, "shingle").where(
-        (F.col("doc_id_a") < F.col("doc_id_b")) & (F.col("component_a") != F.col("component_b")) & _sizes_fit(F.col("n_a"), F.col("n_b"), percent)
-    ).select(F.col("doc_id_a").alias("a"), F.col("doc_id_b").alias("b")).distinct()
+        (F.col("a_doc_id") < F.col("b_doc_id")) & (F.col("a_component") != F.col("b_component")) & _may_link("a_", "b_", percent)
+    ).select(F.col("a_doc_id").alias("a"), F.col("b_doc_id").alias("b")).distinct()
 
 
 def one_of_each_group(docs: DataFrame, width: int = 5, percent: int = 80, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
