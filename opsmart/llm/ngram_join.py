@@ -97,7 +97,10 @@ def _in_several(prefixes: DataFrame) -> DataFrame:
 
 
 def _may_link(a: str, b: str, percent: int) -> Column:
-    """Whether two sets can be similar enough, by their sizes and by the shingles that each has alone."""
+    """Whether two sets whose first common shingle this is can be similar enough.
+
+    `alone` counts the shingles before it in each document's order, which the other document lacks.
+    """
     shared = F.least(*(F.col(f"{x}n") - F.col(f"{x}alone") for x in (a, b)))
     return shared * 100 >= (F.col(f"{a}n") + F.col(f"{b}n") - shared) * percent
 
@@ -146,7 +149,7 @@ def verified_links(docs: DataFrame, pairs: DataFrame, width: int, percent: int)
 def _centre_pairs(shared: DataFrame, turn: int, percent: int) -> DataFrame:
     """Each document of a shingle (shingle, doc_id, n, alone, component) with a few of its shingles' centres.
 
-    A shingle's centre is the document with the fewest shingles of its own, which the others most likely resemble: of a
+    A shingle's centre is the document with the fewest shingles before it, which the others most likely resemble: of a
     text and its changed copies, the text. Ties are broken in an order drawn for this turn.
     """
     rank = F.struct((F.col("alone") / F.col("n")).alias("share"), F.xxhash64("doc_id", F.lit(turn)).alias("r"), "doc_id", "n", "alone", "component")
@@ -175,7 +178,8 @@ def similar_documents(docs: DataFrame, width: int = 5, percent: int = 80, doc_id
     prefixes = stored(shared_prefixes(whole, percent))
     classes = stored(prefixes.join(prefixes.groupBy("n", "prefix").agg(F.min("rep").alias("group")), ["n", "prefix"]))
 
-    shared = stored(_in_several(classes.select("rep", "n", "alone", "group", F.explode("prefix").alias("shingle"))))
+    placed = classes.select("rep", "n", "alone", "group", F.posexplode("prefix").alias("at", "shingle"))
+    shared = stored(_in_several(placed.withColumn("alone", F.col("alone") + F.col("at")).drop("at")))
     leading = shared.where("rep = group").select("shingle", F.col("rep").alias("doc_id"), "n", "alone", F.col("rep").alias("component"))
     members = classes.where("rep != group").select(F.col("group").alias("a"), F.col("rep").alias("b"))
     done = stored(_centre_pairs(leading, 0, percent).union(members))
