@@ -27,7 +27,7 @@ from opsmart.llm.stored import stored
 from opsmart.llm.textarrays import mixed, shingle_sets
 
 # Shingles that are counted, for each one that a prefix holds.
-COUNTED_PER_PREFIX = 2.5
+COUNTED_PER_PREFIX = 1.3
 CENTRE_ROUNDS = 2
 CENTRES_PER_DOCUMENT = 4
 MEMBERS_PER_TASK_KEY = 256
