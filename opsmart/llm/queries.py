@@ -87,7 +87,7 @@ def page_texts(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def encoded_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document's SentencePiece ids, with the digest of the text that they decode to."""
-    return pieces.decode(pieces.encode(table(spark, sf_dir, "documents"))).select(
+    return pieces.encode(table(spark, sf_dir, "documents"), with_text=True).select(
         "doc_id", "ids", F.size("ids").cast("long").alias("n_ids"), F.sha2("text", 256).alias("text_sha256"))
 
 

@@ -162,6 +162,20 @@ def test_pieces_equal_the_library_and_decode_to_the_text(docs, texts):
     for i, text in enumerate(texts):
         assert found[i].text == text
         assert found[i].ids == (None if text is None else model.encode(text))
+    again = rows_of(pieces.encode(docs, with_text=True))
+    assert all(again[i] == found[i] for i in range(len(texts)))
+
+
+def test_pieces_keep_characters_of_all_kinds(spark, empty):
+    from sentencepiece import SentencePieceProcessor
+
+    texts = ["a\0b \0", "\0", "  two  spaces ", "日本語 \U0001f600\U0001f600 ñandú", "x" * 5000, "ab" * 3000 + " end", "\n\n", "\u2581 mark"]
+    model = SentencePieceProcessor(model_file=os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+    found = rows_of(pieces.encode(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), with_text=True))
+    for i, text in enumerate(texts):
+        assert found[i].ids == model.encode(text)
+        assert found[i].text == text.replace("\u2581", " ")
+    assert pieces.encode(empty, with_text=True).count() == 0
 
 
 @pytest.mark.parametrize("width, percent", [(3, 90), (5, 80)])
