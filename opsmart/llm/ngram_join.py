@@ -50,15 +50,18 @@ def _shared_at_least(size: int, percent: int) -> int:
     return -(-size * percent // 100)
 
 
-def low_shingles(docs: DataFrame, width: int, percent: int, share: float = 1.0) -> DataFrame:
+def low_shingles(docs: DataFrame, width: int, percent: int, share: float = 1.0, among: IdFilter | None = None) -> DataFrame:
     """Each document's number of shingles, a 128-bit digest of the set, and the given share of all shingles.
 
-    These are the ones with the smallest hashes, and as many more as the document's prefix needs.
+    These are the ones with the smallest hashes, and as many more as the document's prefix needs. among: leave out documents
+    whose id this filter doesn't pass.
     """
     bound = np.uint64(min(2**64 - 1, int(2**64 * share)))
 
     def described(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
+            if among:
+                batch = batch.filter(pa.array(among.mask(batch.column(0).to_numpy())))
             n, first, second, low = [], [], [], []
             for own in shingle_sets(batch.column(1), width):
                 n.append(len(own))
@@ -172,8 +175,8 @@ def similar_documents(docs: DataFrame, width: int = 5, percent: int = 80, doc_id
     sets = stored(described.where("n > 0").groupBy(*same).agg(F.min("doc_id").alias("rep"), F.first("low").alias("low")))
     touched = stored(_in_several(shared_prefixes(sets.select("rep", "n", "low"), percent).select("rep", F.explode("prefix").alias("shingle"))).select(
         F.col("rep").alias("doc_id")).distinct())
-    again = IdFilter.of(touched, "doc_id").keep(docs.where("doc_id is not null"), "doc_id")
-    whole = stored(low_shingles(again, width, percent).join(touched, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(
+    again = low_shingles(docs.where("doc_id is not null"), width, percent, among=IdFilter.of(touched, "doc_id"))
+    whole = stored(again.join(touched, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(
         F.col("doc_id").alias("rep"), "n", "low"))
     prefixes = stored(shared_prefixes(whole, percent))
     classes = stored(prefixes.join(prefixes.groupBy("n", "prefix").agg(F.min("rep").alias("group")), ["n", "prefix"]))
