@@ -25,6 +25,7 @@ from opsmart.llm.components import components
 from opsmart.llm.idfilter import IdFilter
 from opsmart.llm.stored import stored
 from opsmart.llm.textarrays import mixed, shingle_sets
+from opsmart.llm.workermemory import free_kept_memory
 
 # Shingles that are counted, for each one that a prefix holds.
 COUNTED_PER_PREFIX = 1.3
@@ -59,6 +60,7 @@ def low_shingles(docs: DataFrame, width: int, percent: int, share: float = 1.0,
     bound = np.uint64(min(2**64 - 1, int(2**64 * share)))
 
     def described(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        free_kept_memory()
         for batch in batches:
             if among:
                 batch = batch.filter(pa.array(among.mask(batch.column(0).to_numpy())))

@@ -13,7 +13,6 @@ import os
 import zlib
 from bisect import bisect_left, insort
 from collections.abc import Iterator
-from functools import lru_cache
 from itertools import chain
 
 import numpy as np
@@ -21,6 +20,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from opsmart.llm.workermemory import kept_in_worker
+
 CAPACITY = 4096
 END_ID = 1
 CACHE_WORDS = 500_000
@@ -78,7 +79,7 @@ class WordIds(dict):
             yield b"".join(map(self.__getitem__, words))
 
 
-@lru_cache(maxsize=1)
+@kept_in_worker
 def _word_ids(path: str) -> WordIds:
     return WordIds(path)
 

@@ -11,7 +11,6 @@ from __future__ import annotations
 import os
 import re
 from collections.abc import Iterable, Iterator
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -19,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from opsmart.llm.textarrays import text_slices
+from opsmart.llm.workermemory import kept_in_worker
 
 SPACE = "▁"
 WORD = re.compile(rf"\n|{SPACE}+[^{SPACE}\n]*|[^{SPACE}\n]+")
@@ -191,7 +191,7 @@ class Encoder(dict):
                 del self[w]
 
 
-@lru_cache(maxsize=1)
+@kept_in_worker
 def _encoder(path: str) -> Encoder:
     return Encoder(path)
 
