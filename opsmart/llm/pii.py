@@ -204,7 +204,11 @@ def personal_data(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -
     """
     found = find_candidates(docs, doc_id, text).checkpoint()
     model = fit_span_model(found)
-    counts = [F.size(F.filter("strict", lambda s, i=i: s["kind"] == i)).cast("long").alias(f"n_{kind}") for i, kind in enumerate(KINDS)]
+
+    def count(number: int) -> Column:
+        return F.size(F.filter("strict", lambda s: s["kind"] == number)).cast("long")
+
+    counts = [count(i).alias(f"n_{kind}") for i, kind in enumerate(KINDS)]
     return found.select("doc_id", *counts, F.sha2(_listed(F.col("strict")), 256).alias("base_sha256"), _listed(
         F.array_sort(F.concat("strict", model.added(F.col("strict"), F.col("candidates"))))).alias("spans"))
 

@@ -90,6 +90,15 @@ def test_personal_data_is_found_and_replaced(spark, empty):
     assert pii.personal_data(empty).count() == 0
 
 
+def test_personal_data_is_counted_by_kind(spark):
+    # Addresses and numbers are made up for this test.
+    cases = {1: ("a@example.com, b@example.com, c@example.com", (3, 0, 0, 0)), 2: ("1.2.3.4 and 4111 1111 1111 1111", (0, 1, 1, 0)),
+             3: ("+1 509 555 6973, then d@example.com from 10.0.0.1", (1, 1, 0, 1)), 4: (None, (0, 0, 0, 0))}
+    found = rows_of(pii.personal_data(spark.createDataFrame([(i, text, "x") for i, (text, _) in cases.items()], DOCS)))
+    for i, (_, counts) in cases.items():
+        assert (found[i].n_email, found[i].n_ip, found[i].n_card, found[i].n_phone) == counts
+
+
 @pytest.mark.parametrize("strict_documents", [0, 300])
 def test_local_numbers_and_spelled_out_addresses_are_personal_data(spark, strict_documents):
     # Addresses and numbers are made up for this test.
