@@ -7,10 +7,12 @@ import re
 from itertools import permutations
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from opsmart.llm import filter_audit, hard_negatives, language_id
+from opsmart.llm.stored import stored
 
 RNG = random.Random(11)
 DOCS = "doc_id long, text string, source string, part string, fails int"  # the last two clash with inner names
@@ -78,9 +80,10 @@ def mined(rows, positives=5, negatives=5):
     return out
 
 
-@pytest.mark.parametrize("rows_in_block", [7, 4096])
-def test_hard_negatives_equal_all_pairs(spark, monkeypatch, rows_in_block):
+@pytest.mark.parametrize("rows_in_block, rows_kept", [(7, 1 << 18), (7, 20), (4096, 1 << 18)])
+def test_hard_negatives_equal_all_pairs(spark, monkeypatch, rows_in_block, rows_kept):
     monkeypatch.setattr(hard_negatives, "ROWS_IN_BLOCK", rows_in_block)
+    monkeypatch.setattr(hard_negatives, "ROWS_KEPT", rows_kept)
     rng = np.random.default_rng(3)
     centre = rng.normal(size=20)
     rows = [(i, [float(x) for x in np.round(centre + rng.normal(size=20), 1)], int(rng.integers(3))) for i in range(200)]
@@ -95,6 +98,19 @@ def test_hard_negatives_equal_all_pairs(spark, monkeypatch, rows_in_block):
     assert hard_negatives.hard_negatives(table.limit(0), F.col("vec_id") % 10 == 0).count() == 0
 
 
+def test_best_rows_of_each_group():
+    rows = np.array([[1, 2, 1, 1, 2], [0, 0, 0, 1, 0], [7, 8, 5, 6, 9], [3, 4, 3, 1, 9]])
+    assert sorted(hard_negatives._first_of_groups(rows, 1).T.tolist()) == [[1, 0, 5, 3], [1, 1, 6, 1], [2, 0, 9, 9]]
+    assert hard_negatives._first_of_groups(rows[:, :0], 1).shape == (4, 0)
+
+
+def test_large_records_are_stored_a_few_together(spark):
+    block = F.expr("cast(array_join(transform(sequence(1, 8000), x -> sha2(concat(id, '-', x), 512)), '') as binary)")
+    table = stored(spark.range(0, 64, 1, 1).select("id", block.alias("block")), large_records=True)
+    groups = [pq.ParquetFile(path.removeprefix("file:").replace("///", "/")).metadata for path in table.inputFiles()]
+    assert max(g.row_group(i).num_rows for g in groups for i in range(g.num_row_groups)) < 40 and table.count() == 64
+
+
 def test_languages_of_texts_not_learnt_from(spark):
     rows = [(i, prose(lang, RNG.choice([3, 30, 400])), lang) for i, lang in enumerate(RNG.choices(list(SYLLABLES), k=240))]
     odd = [(900, None, "xa"), (901, "", None), (902, "12 – 34 !", "xb"), (903, prose("xb", 400_000).upper(), None)]
