@@ -13,7 +13,7 @@ from opsmart.operators.marts_endpoint import app_health_hourly
 from opsmart.operators.merge import latest_per_key
 from opsmart.sources.feeds import add_audit_columns
 from opsmart.sources.schemas import feed_schema
-from opsmart.sources.tables import GOLD, SILVER, TableStore
+from opsmart.sources.tables import GOLD, SILVER, TableStore, new_run
 
 SESSION_STATE = "conform_app_sessions"
 HOURLY_TABLE = "app_health_hourly"
@@ -95,6 +95,12 @@ def read_session_state(store: TableStore, name: str = SESSION_STATE) -> DataFram
     return None if df is None else df.select(*SESSION_COLUMNS, "_processed_at")
 
 
+def _write_hours(store: TableStore, run: str) -> None:
+    """Aggregate the hours of all dates whose sessions this run, the last one, has written."""
+    hourly = app_health_hourly(store.read(SILVER, STREAM_SESSIONS, run_id=run)).withColumn(EVENT_DATE, F.to_date("timestamp"))
+    store.replace_partitions(hourly, GOLD, HOURLY_TABLE, EVENT_DATE, store.dates(SILVER, STREAM_SESSIONS, run), run, False)
+
+
 def merge_hourly_batch(store: TableStore, batch: DataFrame, lateness: _dt.timedelta) -> None:
     """Fold one micro-batch into the deduplicated sessions and re-aggregate only the dates it touches.
 
@@ -103,10 +109,13 @@ def merge_hourly_batch(store: TableStore, batch: DataFrame, lateness: _dt.timede
     latest event time. Sessions and hours are stored by event date, and only the
     dates of a session's old and new row are read in full and rewritten.
 
-    The hours are written before the sessions that they come from: a batch that
-    stopped between two writes still finds the sessions' old dates when it runs
-    again, and ends in the same tables.
+    The hours are aggregated from the dates that the batch wrote, under the same run
+    id. So a batch that stopped between the two writes is noticed by the next one,
+    which first writes the hours that are missing.
     """
+    last = store.last_run(SILVER, STREAM_SESSIONS)
+    if last and not store.written_by(GOLD, HOURLY_TABLE, last):
+        _write_hours(store, last)
     seen = store.read(GOLD, SEEN_TABLE)
     rows = clean_app_sessions(batch)
     if seen is not None:
@@ -118,15 +127,11 @@ def merge_hourly_batch(store: TableStore, batch: DataFrame, lateness: _dt.timede
             .filter(F.col("event_timestamp").isNull() | (F.date_trunc("hour", "event_timestamp") >= F.col("_horizon")))
             .drop("_horizon")
         )
-    newest = [F.col("event_timestamp")]
-    fresh = latest_per_key(rows, ["session_id"], newest)
     sessions, dates = store.merged_partitions(
-        fresh, SILVER, STREAM_SESSIONS, ["session_id"], F.to_date("event_timestamp"), EVENT_DATE, newest)
-    sessions = sessions.persist()
-    hourly = app_health_hourly(sessions.drop(EVENT_DATE)).withColumn(EVENT_DATE, F.to_date("timestamp"))
-    store.replace_partitions(hourly, GOLD, HOURLY_TABLE, EVENT_DATE, dates)
-    store.replace_partitions(sessions.hint("rebalance", EVENT_DATE), SILVER, STREAM_SESSIONS, EVENT_DATE, dates)
-    sessions.unpersist()
+        rows, SILVER, STREAM_SESSIONS, ["session_id"], F.to_date("event_timestamp"), EVENT_DATE, [F.col("event_timestamp")])
+    run = new_run()
+    store.replace_partitions(sessions.hint("rebalance", EVENT_DATE), SILVER, STREAM_SESSIONS, EVENT_DATE, dates, run, False)
+    _write_hours(store, run)
 
     latest_event = rows.agg(F.max("event_timestamp").alias("max_event"))
     if seen is not None:

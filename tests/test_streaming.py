@@ -120,6 +120,29 @@ def test_hourly_batch_repeated_after_a_stop_gives_the_batch_result(spark, monkey
     assert _same(store.read(GOLD, SS.HOURLY_TABLE), ME.app_health_hourly(CE.conform_app_sessions(both)))
 
 
+def _session_rows(spark, *rows):
+    schema = feed_schema("app_sessions")
+    return spark.createDataFrame([tuple(r.get(f.name) for f in schema.fields) for r in rows], schema)
+
+
+def test_hourly_batch_runs_no_more_tasks_than_its_rows_need(spark):
+    store = TableStore(spark, f"{_root(spark)}/tables")
+    partitions = spark.conf.get("spark.sql.shuffle.partitions")
+    group = uuid.uuid4().hex
+    SS.merge_hourly_batch(store, _session_rows(spark, _session("a", "2026-03-01T10:00:00Z", 80.0, "01")), dt.timedelta(days=5))
+    spark.conf.set("spark.sql.shuffle.partitions", "61")
+    spark.sparkContext.setJobGroup(group, "a micro-batch")
+    try:
+        SS.merge_hourly_batch(store, _session_rows(spark, _session("a", "2026-03-02T10:00:00Z", 60.0, "02")), dt.timedelta(days=5))
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", partitions)
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    tracker = spark.sparkContext.statusTracker()
+    stages = [tracker.getStageInfo(s) for job in tracker.getJobIdsForGroup(group) for s in tracker.getJobInfo(job).stageIds]
+    assert stages and max(s.numTasks for s in stages if s) < 61
+    assert [r.timestamp for r in store.read(GOLD, SS.HOURLY_TABLE).collect()] == [dt.datetime(2026, 3, 2, 10)]
+
+
 def test_alarm_stream_keeps_newest_state(spark):
     root = _root(spark)
     store = TableStore(spark, f"{root}/tables")
