@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from opsmart.functions.columns import batch_date_of
 from opsmart.operators.conform_endpoint import SESSION_COLUMNS, clean_app_sessions
 from opsmart.operators.marts_endpoint import app_health_hourly
-from opsmart.operators.merge import latest_per_key
 from opsmart.sources.feeds import add_audit_columns
 from opsmart.sources.schemas import feed_schema
 from opsmart.sources.tables import GOLD, SILVER, TableStore, new_run
@@ -72,9 +71,9 @@ def merge_session_batch(store: TableStore, batch: DataFrame, name: str = SESSION
     """
     newest = [F.col("_batch"), F.col("event_timestamp")]
     rows = clean_app_sessions(batch, keep=(batch_date_of("source_file").alias("_batch"),))
-    latest = latest_per_key(rows, ["session_id"], newest).select(
-        *SESSION_COLUMNS, "_batch", F.current_timestamp().alias("_processed_at"))
-    store.upsert_partitioned(latest, SILVER, name, ["session_id"], F.to_date("event_timestamp"), EVENT_DATE, newest)
+    rows = rows.select(*SESSION_COLUMNS, "_batch", F.current_timestamp().alias("_processed_at"))
+    store.upsert_partitioned(rows, SILVER, name, ["session_id"], F.to_date("event_timestamp"), EVENT_DATE, newest,
+                             counted=False)
 
 
 def session_upsert_stream(

@@ -143,6 +143,16 @@ def test_hourly_batch_runs_no_more_tasks_than_its_rows_need(spark):
     assert [r.timestamp for r in store.read(GOLD, SS.HOURLY_TABLE).collect()] == [dt.datetime(2026, 3, 2, 10)]
 
 
+def test_session_batch_is_merged_without_counting_the_table(spark, monkeypatch):
+    store = TableStore(spark, f"{_root(spark)}/tables")
+    monkeypatch.setattr(store, "row_count", lambda *_: pytest.fail("counted"))
+    first = [_session("a", "2026-03-01T10:00:00Z", 80.0, "01"), _session("a", "2026-03-01T09:00:00Z", 70.0, "01")]
+    second = [_session("a", "2026-02-28T09:00:00Z", 60.0, "02"), _session("a", "2026-02-27T09:00:00Z", 50.0, "02")]
+    for rows in (first, second):
+        SS.merge_session_batch(store, _session_rows(spark, *rows))
+    assert [r.experience_score for r in SS.read_session_state(store).collect()] == [60.0]
+
+
 def test_alarm_stream_keeps_newest_state(spark):
     root = _root(spark)
     store = TableStore(spark, f"{root}/tables")
