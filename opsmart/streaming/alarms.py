@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from opsmart.operators.conform_network import ALARM_COLUMNS, flatten_alarms
-from opsmart.operators.merge import latest_per_key
 from opsmart.sources.schemas import feed_schema
 from opsmart.sources.tables import SILVER, TableStore
 
@@ -30,8 +29,8 @@ def merge_alarm_batch(store: TableStore, batch: DataFrame, name: str = ALARM_STA
     """
     rows = flatten_alarms(batch).select(*ALARM_COLUMNS, F.current_timestamp().alias("_processed_at"))
     order = [F.col(c) for c in ALARM_ORDER]
-    best = latest_per_key(rows, ["alert_key"], order)
-    store.upsert_partitioned(best, SILVER, name, ["alert_key"], F.to_date("event_timestamp"), "_event_date", order)
+    store.upsert_partitioned(rows, SILVER, name, ["alert_key"], F.to_date("event_timestamp"), "_event_date", order,
+                             counted=False)
 
 
 def alarm_state_stream(

@@ -153,6 +153,17 @@ def test_session_batch_is_merged_without_counting_the_table(spark, monkeypatch):
     assert [r.experience_score for r in SS.read_session_state(store).collect()] == [60.0]
 
 
+def test_alarm_batch_is_merged_without_counting_the_table(spark, monkeypatch):
+    store = TableStore(spark, f"{_root(spark)}/tables")
+    monkeypatch.setattr(store, "row_count", lambda *_: pytest.fail("counted"))
+    schema = feed_schema("alarms")
+    # Made-up alarm events for the test.
+    alarms = [{"timestamp": f"2026-03-0{day}T00:00:00Z", "severity": 4, "alert_key": "k", "summary": str(day)} for day in (2, 3, 1)]
+    for rows in (alarms[:2], alarms[2:]):
+        SA.merge_alarm_batch(store, spark.createDataFrame([tuple(r.get(f.name) for f in schema.fields) for r in rows], schema))
+    assert [r.summary for r in SA.read_alarm_state(store).collect()] == ["3"]
+
+
 def test_alarm_stream_keeps_newest_state(spark):
     root = _root(spark)
     store = TableStore(spark, f"{root}/tables")
