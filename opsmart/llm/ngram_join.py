@@ -3,7 +3,7 @@
 Two sets can only be similar enough if they share one of the first shingles, the prefix, in an order that holds for all
 documents. Here shingles with small hashes come first, and of these the ones that fewest documents have. So only the
 shingles with small hashes are counted, a fixed share of all, and a document whose prefix no other document touches is
-done. The few others do the same again with all of their shingles. Documents with equal sets count once. Those with identical prefixes and sizes form a group, and groups meet on
+done. The others do the same again with a larger share, so that their prefixes hold rarer shingles. Documents with equal sets count once. Those with identical prefixes and sizes form a group, and groups meet on
 shared prefix shingles. Pairs that pass the size filter are expanded to documents and verified on the whole sets.
 
 Not every pair of a large group of copies is compared. First each document is compared with a few that serve as centres
@@ -27,8 +27,9 @@ from opsmart.llm.stored import stored
 from opsmart.llm.textarrays import mixed, shingle_sets
 from opsmart.llm.workermemory import free_kept_memory
 
-# Shingles that are counted, for each one that a prefix holds.
+# Shingles that are counted, for each one that a prefix holds: of all documents, and of those that share some there.
 COUNTED_PER_PREFIX = 1.3
+COUNTED_AGAIN_PER_PREFIX = 3.0
 CENTRE_ROUNDS = 2
 CENTRES_PER_DOCUMENT = 4
 MEMBERS_PER_TASK_KEY = 256
@@ -177,7 +178,8 @@ def similar_documents(docs: DataFrame, width: int = 5, percent: int = 80, doc_id
     sets = stored(described.where("n > 0").groupBy(*same).agg(F.min("doc_id").alias("rep"), F.first("low").alias("low")))
     touched = stored(_in_several(shared_prefixes(sets.select("rep", "n", "low"), percent).select("rep", F.explode("prefix").alias("shingle"))).select(
         F.col("rep").alias("doc_id")).distinct())
-    again = low_shingles(docs.where("doc_id is not null"), width, percent, among=IdFilter.of(touched, "doc_id"))
+    again = low_shingles(docs.where("doc_id is not null"), width, percent, COUNTED_AGAIN_PER_PREFIX * (100 - percent) / 100,
+                         among=IdFilter.of(touched, "doc_id"))
     whole = stored(again.join(touched, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(
         F.col("doc_id").alias("rep"), "n", "low"))
     prefixes = stored(shared_prefixes(whole, percent))
