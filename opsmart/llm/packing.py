@@ -12,8 +12,8 @@ from __future__ import annotations
 import os
 import zlib
 from bisect import bisect_left, insort
-from collections.abc import Iterator
-from itertools import chain
+from collections.abc import Iterable, Iterator
+from itertools import chain, filterfalse
 
 import numpy as np
 import pyarrow as pa
@@ -51,30 +51,29 @@ class WordIds(dict):
         if ids is None:
             ids = np.array(self._tokenizer.encode(word, add_special_tokens=False).ids, "<u4").tobytes()
         if len(word) <= LONGEST_KEPT_WORD:
-            self._keep(word, ids)
+            self._keep([(word, ids)])
         return ids
 
-    def _keep(self, word: str, ids: bytes) -> None:
+    def _keep(self, known: Iterable[tuple[str, bytes]]) -> None:
         if len(self) >= CACHE_WORDS:
             self._older = dict(self)
             self.clear()
-        self[word] = ids
+        self.update(known)
 
     def _learn(self, words: list[str]) -> None:
         """Tokenize many new words in one call each; a token belongs to the word in which it starts."""
         for at in range(0, len(words), WORDS_PER_CALL):
             part = words[at : at + WORDS_PER_CALL]
             found = self._tokenizer.encode(" ".join(part), add_special_tokens=False)
-            ends = np.cumsum([len(w) + 1 for w in part])
-            cuts = np.searchsorted(np.array([start for start, _ in found.offsets], np.int64), ends) * 4
-            ids, start = np.array(found.ids, "<u4").tobytes(), 0
-            for word, end in zip(part, cuts.tolist()):
-                self._keep(word, ids[start:end])
-                start = end
+            starts = np.fromiter(chain.from_iterable(found.offsets), np.int64)[::2]
+            cuts = (np.searchsorted(starts, np.cumsum([len(w) + 1 for w in part])) * 4).tolist()
+            ids = np.array(found.ids, "<u4").tobytes()
+            self._keep(zip(part, map(ids.__getitem__, map(slice, [0, *cuts], cuts))))
 
     def of(self, texts: list[str]) -> Iterator[bytes]:
         split = [text.replace("\n", " ").split(" ") for text in texts]
-        self._learn([w for w in set(chain.from_iterable(split)) if w not in self and w not in self._older and len(w) <= LONGEST_KEPT_WORD])
+        new = filterfalse(self._older.__contains__, filterfalse(self.__contains__, set(chain.from_iterable(split))))
+        self._learn([w for w in new if len(w) <= LONGEST_KEPT_WORD])
         for words in split:
             yield b"".join(map(self.__getitem__, words))
 
