@@ -7,9 +7,11 @@ done. The others do the same again with a larger share, so that their prefixes h
 shared prefix shingles. Pairs that pass the size filter are expanded to documents and verified on the whole sets.
 
 Not every pair of a large group of copies is compared. First each document is compared with a few that serve as centres
-of its shingles; the links found join documents into components. Later rounds take only shingles whose documents still
-lie in different components: again with other centres, then all remaining pairs across components. So no link between
-components is lost, and a group of near copies costs about as many comparisons as it has documents.
+of its shingles; the links found join documents into components. Later rounds take only documents that share shingles
+across components, and put all their shingles in order, the rarest first. What was changed in a copy then comes before what
+its group has in common, so the place of the first common shingle rules out most pairs that are too different. These rounds
+compare with centres again, then all remaining pairs across components. So no link between components is lost, and a group
+of near copies costs about as many comparisons as it has documents.
 """
 
 from __future__ import annotations
@@ -96,12 +98,32 @@ def shared_prefixes(classes: DataFrame, percent: int) -> DataFrame:
         "rep", "n", alone.alias("alone"), F.transform(F.slice("known", 1, F.greatest(left, F.lit(0))), lambda x: x["shingle"]).alias("prefix"))
 
 
+def _sets_of(docs: DataFrame, wanted: DataFrame, width: int, percent: int, share: float = 1.0) -> DataFrame:
+    """rep, n and the given share of all shingles of the documents whose doc_id is wanted."""
+    found = low_shingles(docs.where("doc_id is not null"), width, percent, share, among=IdFilter.of(wanted, "doc_id"))
+    return stored(found.join(wanted, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(F.col("doc_id").alias("rep"), "n", "low"))
+
+
 def _in_several(prefixes: DataFrame) -> DataFrame:
     """The rows (rep, shingle, ...) of shingles that stand in the prefixes of several documents."""
     several = prefixes.groupBy("shingle").agg(F.min("rep").alias("low"), F.max("rep").alias("high")).where("low < high")
     return prefixes.join(several, "shingle", "left_semi")
 
 
+def _placed_shingles(prefixes: DataFrame) -> DataFrame:
+    """A row for each shingle that stands in several prefixes; `alone` now counts all shingles before it in its document."""
+    each = prefixes.select("*", F.posexplode("prefix").alias("at", "shingle"))
+    return stored(_in_several(each.withColumn("alone", F.col("alone") + F.col("at")).drop("at", "prefix")))
+
+
+def _across_components(shared: DataFrame, found: DataFrame) -> DataFrame:
+    """The rows (shingle, doc_id, n, alone, component) of shingles whose documents lie in different components."""
+    placed = stored(shared.join(found.withColumnRenamed("node", "rep"), "rep", "left").select(
+        "shingle", F.col("rep").alias("doc_id"), "n", "alone", F.coalesce("component", "rep").alias("component")))
+    split = placed.groupBy("shingle").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
+    return stored(placed.join(split, "shingle", "left_semi"))
+
+
 def _may_link(a: str, b: str, percent: int) -> Column:
     """Whether two sets whose first common shingle this is can be similar enough.
 
@@ -178,31 +200,26 @@ def similar_documents(docs: DataFrame, width: int = 5, percent: int = 80, doc_id
     sets = stored(described.where("n > 0").groupBy(*same).agg(F.min("doc_id").alias("rep"), F.first("low").alias("low")))
     touched = stored(_in_several(shared_prefixes(sets.select("rep", "n", "low"), percent).select("rep", F.explode("prefix").alias("shingle"))).select(
         F.col("rep").alias("doc_id")).distinct())
-    again = low_shingles(docs.where("doc_id is not null"), width, percent, COUNTED_AGAIN_PER_PREFIX * (100 - percent) / 100,
-                         among=IdFilter.of(touched, "doc_id"))
-    whole = stored(again.join(touched, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(
-        F.col("doc_id").alias("rep"), "n", "low"))
+    whole = _sets_of(docs, touched, width, percent, COUNTED_AGAIN_PER_PREFIX * (100 - percent) / 100)
     prefixes = stored(shared_prefixes(whole, percent))
     classes = stored(prefixes.join(prefixes.groupBy("n", "prefix").agg(F.min("rep").alias("group")), ["n", "prefix"]))
 
-    placed = classes.select("rep", "n", "alone", "group", F.posexplode("prefix").alias("at", "shingle"))
-    shared = stored(_in_several(placed.withColumn("alone", F.col("alone") + F.col("at")).drop("at")))
+    shared = _placed_shingles(classes)
     leading = shared.where("rep = group").select("shingle", F.col("rep").alias("doc_id"), "n", "alone", F.col("rep").alias("component"))
     members = classes.where("rep != group").select(F.col("group").alias("a"), F.col("rep").alias("b"))
     done = stored(_centre_pairs(leading, 0, percent).union(members))
     links = verified_links(docs, done, width, percent)
+    found = components(links)
+    apart = stored(_across_components(shared, found).select("doc_id").distinct())
+    shared = _placed_shingles(shared_prefixes(_sets_of(docs, apart, width, percent), percent))
     for turn in range(1, CENTRE_ROUNDS + 1):
-        found = components(links).withColumnRenamed("node", "rep")
-        placed = stored(shared.join(found, "rep", "left").select(
-            "shingle", F.col("rep").alias("doc_id"), "n", "alone", F.coalesce("component", "rep").alias("component")))
-        split = placed.groupBy("shingle").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
-        placed = stored(placed.join(split, "shingle", "left_semi"))
+        placed = _across_components(shared, found)
         pairs = _centre_pairs(placed, turn, percent) if turn < CENTRE_ROUNDS else _pairs_across(placed, percent)
         seen = done.union(done.select("b", "a"))
         pairs = stored(pairs.join(seen, ["a", "b"], "left_anti"))
         done, links = done.union(pairs), links.union(verified_links(docs, pairs, width, percent))
-    found = components(links).select(F.col("node").alias("rep"), "component")
-    known = sets.select(*same, "rep").join(found, "rep", "left").select(*same, F.coalesce("component", "rep").alias("component"))
+        found = components(links)
+    known = sets.select(*same, "rep").join(found.withColumnRenamed("node", "rep"), "rep", "left").select(*same, F.coalesce("component", "rep").alias("component"))
     return described.select("doc_id", *same).join(known, same, "left").select(
         "doc_id", F.col("n").alias("n_shingles"), F.coalesce("component", "doc_id").alias("component_id"))
 

@@ -203,6 +203,28 @@ def test_similar_documents_equal_all_pairs(docs, texts, empty, width, percent):
     assert ngram_join.similar_documents(empty).count() == 0
 
 
+def test_copies_with_changes_of_their_own_are_not_all_compared(spark, monkeypatch):
+    """A large group of texts that share most words, half of them changed too much to be linked."""
+    rng, copies = random.Random(3), 400
+    base = rng.choices(VOCABULARY, k=150)
+    texts = [" ".join(base)]
+    for i in range(copies):
+        words = list(base)
+        for k in range(2 + i % 2):
+            words[rng.randrange(5 + 50 * k, 45 + 50 * k)] = f"own{i}x{k}"
+        texts.append(" ".join(words))
+    compared, verified_links = [], ngram_join.verified_links
+
+    def counted(docs, pairs, width, percent):
+        compared.append(pairs.count())
+        return verified_links(docs, pairs, width, percent)
+
+    monkeypatch.setattr(ngram_join, "verified_links", counted)
+    found = rows_of(ngram_join.similar_documents(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), 3, 90))
+    assert [found[i].component_id for i in range(len(texts))] == [0] + [0 if i % 2 else i for i in range(1, copies + 1)]
+    assert sum(compared) < 10 * copies
+
+
 def test_archives_are_read_in_ranges_as_written(spark, tmp_path):
     page = "<p>" + prose(60) + "</p>"
     rows = [(i, f"http://a.org/{i}", t) for i, t in enumerate([None, "", "short", "short", page, page, prose(4000), page])]
