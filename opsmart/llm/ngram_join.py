@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from opsmart.llm.components import components
 from opsmart.llm.idfilter import IdFilter
 from opsmart.llm.stored import stored
-from opsmart.llm.textarrays import mixed, shingle_sets
+from opsmart.llm.textarrays import mixed, shingle_sets, short_batches
 from opsmart.llm.workermemory import free_kept_memory
 
 # Shingles that are counted, for each one that a prefix holds: of all documents, and of those that share some there.
@@ -35,14 +35,6 @@ COUNTED_AGAIN_PER_PREFIX = 3.0
 CENTRE_ROUNDS = 2
 CENTRES_PER_DOCUMENT = 4
 MEMBERS_PER_TASK_KEY = 256
-TEXTS_AT_ONCE = 256
-
-
-def _small(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The same rows in short batches, so that a task holds copies of few texts."""
-    for batch in batches:
-        for start in range(0, len(batch), TEXTS_AT_ONCE):
-            yield batch.slice(start, TEXTS_AT_ONCE)
 
 
 def _texts(docs: DataFrame, doc_id: str, text: str) -> DataFrame:
@@ -64,7 +56,7 @@ def low_shingles(docs: DataFrame, width: int, percent: int, share: float = 1.0,
 
     def described(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         free_kept_memory()
-        for batch in batches:
+        for batch in short_batches(batches):
             if among:
                 batch = batch.filter(pa.array(among.mask(batch.column(0).to_numpy())))
             n, first, second, low = [], [], [], []
@@ -148,7 +140,7 @@ def verified_links(docs: DataFrame, pairs: DataFrame, width: int, percent: int)
 
     def compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         centre, own, codec = None, np.empty(0, np.uint64), pa.Codec("zstd")
-        for batch in _small(batches):
+        for batch in short_batches(batches):
             links: list[tuple[int, int]] = []
             texts = pa.array([codec.decompress(x, n, asbytes=True) for x, n in zip(*(batch.column(k).to_pylist() for k in ("packed", "size")))], pa.binary())
             for a, doc_id, part, other in zip(*(batch.column(k).to_pylist() for k in ("a", "doc_id", "part")), shingle_sets(texts.cast(pa.string()), width)):
@@ -162,7 +154,7 @@ def verified_links(docs: DataFrame, pairs: DataFrame, width: int, percent: int)
 
     def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codec = pa.Codec("zstd")
-        for batch in _small(batches):
+        for batch in short_batches(batches):
             batch = batch.filter(pa.array(known.mask(batch.column(0).to_numpy())))
             texts = [x.encode() for x in batch.column(1).to_pylist()]
             yield pa.RecordBatch.from_arrays(

@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from opsmart.llm.textarrays import RollingHash, mixed, per_text, text_slices, windows, words
+from opsmart.llm.textarrays import RollingHash, mixed, per_text, short_batches, text_slices, windows, words
 
 MIN_WORDS = 50
 MAX_REPEATED_PERCENT = 50
@@ -188,7 +188,7 @@ def keep_good_documents(docs: DataFrame, labels: DataFrame, doc_id: str = "doc_i
     model = fit_quality_model(document_statistics(docs, doc_id, text).checkpoint(), labels)
 
     def kept(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in short_batches(batches):
             yield batch.filter(pa.array(model.judge(text_counts(batch.column(text)))[2]))
 
     return docs.mapInArrow(kept, docs.schema)

@@ -15,7 +15,9 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-SLICE_BYTES = 2 << 20
+# Arrays over a slice take eight bytes for each of its bytes, and several are held at once.
+SLICE_BYTES = 256 << 10
+TEXTS_AT_ONCE = 256
 BASE = 0xD1342543DE82EF93  # odd, so that it has an inverse modulo 2**64
 
 SPACE = np.zeros(256, bool)
@@ -34,6 +36,13 @@ class TextSlice(NamedTuple):
     offsets: np.ndarray
 
 
+def short_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The same rows in short batches, so that a task holds copies and results of few texts."""
+    for batch in batches:
+        for start in range(0, len(batch), TEXTS_AT_ONCE):
+            yield batch.slice(start, TEXTS_AT_ONCE)
+
+
 def text_slices(column: pa.Array, max_bytes: int = SLICE_BYTES) -> Iterator[TextSlice]:
     """Cut a string column into slices of about max_bytes; a longer text is a slice of its own. NULL is empty."""
     if not len(column):
@@ -70,7 +79,7 @@ class RollingHash:
     """64-bit hashes of any byte ranges of one slice, from one running sum."""
 
     def __init__(self, data: np.ndarray, values: np.ndarray = SYMBOL_VALUES):
-        up, self._down = _powers(1 << max(21, int(len(data) + 1).bit_length()))
+        up, self._down = _powers(1 << max(SLICE_BYTES.bit_length(), int(len(data) + 1).bit_length()))
         self._sums = np.zeros(len(data) + 1, np.uint64)
         np.cumsum(values[data] * up[: len(data)], out=self._sums[1:])
 

@@ -6,14 +6,16 @@ import hashlib
 import io
 import os
 import random
+import tracemalloc
 import zlib
 from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 import corpus_pipeline
-from opsmart.llm import exact_dedup, main_text, ngram_join, packing, pieces, pii, quality, repeats, url_rules, warc
+from opsmart.llm import exact_dedup, main_text, ngram_join, packing, pieces, pii, quality, repeats, textarrays, url_rules, warc
 
 DOCS = "doc_id long, text string, keep_id string"  # one column's name clashes with a result's
 RNG = random.Random(5)
@@ -303,3 +305,14 @@ def test_repeated_strings_are_removed_as_by_brute_force(docs, texts, batches):
                 gone[at : at + 200] = b"\1" * 200
         kept = bytes(b for b, g in zip(d, gone) if not g)
         assert (found[i].n_removed, bytes(found[i].kept)) == (sum(gone), kept), i
+
+
+@pytest.mark.parametrize("work", [quality.text_counts, lambda column: sum(map(len, textarrays.shingle_sets(column, 5)))])
+def test_many_texts_are_read_in_little_memory(work):
+    column = pa.array([prose(500) for _ in range(2000)])
+    textarrays._powers.cache_clear()
+    tracemalloc.start()
+    work(column)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 32 << 20
